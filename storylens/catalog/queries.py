@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.functions import host_only_url
-from storylens.operators import stories
+from storylens.operators import attribution, stories, totals
+from storylens.operators import events as events_ops
 from storylens.operators.events import day_window
 from storylens.sources import tables
 
@@ -74,3 +75,74 @@ def story_report_host_only_urls(spark: SparkSession, folder: str, run_date: dt.d
 def metadata_variant_counts(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Per story over 30 days: number of variants and how dominant the top one is."""
     return stories.metadata_variant_counts(story_variants(spark, folder, run_date, 30))
+
+
+# ---------------------------------------------------------------- attribution
+
+
+def _path_date(spark, folder, run_date):
+    return run_date if run_date is not None else default_path_date(spark, folder)
+
+
+def flatten_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event row with its parameter bag as typed, raw columns."""
+    return events_ops.flatten_events(tables.web_events(spark, folder))
+
+
+def purchase_events_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase: day, subscriber id, session key, browser and time."""
+    return events_ops.purchase_events(tables.web_events(spark, folder))
+
+
+def purchase_paths_daily(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Yesterday's purchases paired with the buyers' earlier article views."""
+    return attribution.purchase_paths(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def enrich_paths_daily(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Yesterday's stored paths with metadata from the year-to-date story report."""
+    d = _path_date(spark, folder, run_date)
+    stories_ytd = stories.story_report_ytd(tables.web_events(spark, folder), d, ordered=False)
+    paths = attribution.paths_of_day(tables.path_loads(spark, folder), d - dt.timedelta(days=1))
+    return attribution.enrich_paths(paths, stories_ytd)
+
+
+def _story_delta(spark, folder, d):
+    stories_day = stories.story_report_yesterday(tables.web_events(spark, folder), d, ordered=False)
+    paths = attribution.paths_of_day(tables.path_loads(spark, folder), d - dt.timedelta(days=1))
+    return attribution.story_delta(stories_day, paths)
+
+
+def story_delta_daily(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per story: yesterday's sessions and distinct buyers, the totals' increment."""
+    return _story_delta(spark, folder, _path_date(spark, folder, run_date))
+
+
+def running_totals_merge(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """The previous totals snapshot plus yesterday's story delta, as a new snapshot."""
+    d = _path_date(spark, folder, run_date)
+    yesterday = d - dt.timedelta(days=1)
+    previous = attribution.latest_snapshot_before(tables.path_totals(spark, folder), yesterday)
+    return attribution.merge_running_totals(previous, _story_delta(spark, folder, d), yesterday)
+
+
+def totals_as_of(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
+    """The running totals as they stood on ``day`` (default: the newest export day)."""
+    if day is None:
+        day = tables.latest_value(tables.web_events(spark, folder), "event_day")
+    return totals.totals_as_of(tables.path_totals(spark, folder), day)
+
+
+def totals_drift(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Summed daily buyers in a snapshot (default: the newest) versus lifetime buyers."""
+    snaps = tables.path_totals(spark, folder)
+    if as_of is None:
+        as_of = tables.latest_value(snaps, "as_of_date")
+    return totals.totals_drift(snaps, tables.path_loads(spark, folder), as_of)
+
+
+def totals_metadata_gaps(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Stories stored in the totals without metadata, with the year-to-date report's."""
+    d = _report_date(spark, folder, run_date)
+    stories_ytd = stories.story_report_ytd(tables.web_events(spark, folder), d, ordered=False)
+    return totals.totals_metadata_gaps(tables.path_totals(spark, folder), stories_ytd, d)

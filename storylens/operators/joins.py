@@ -1,0 +1,22 @@
+"""Join helpers whose physical strategy depends on a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fits_broadcast(df: DataFrame, row_limit: int) -> bool:
+    """True when ``df`` has at most ``row_limit`` rows.
+
+    Counts at most ``row_limit + 1`` rows, so the check stops early on a
+    large input instead of counting all of it.
+    """
+    return df.limit(row_limit + 1).count() <= row_limit
+
+
+def maybe_broadcast(df: DataFrame, row_limit: int | None) -> DataFrame:
+    """``df`` marked for broadcast when its row count is proven small."""
+    if row_limit is not None and row_limit > 0 and fits_broadcast(df, row_limit):
+        return F.broadcast(df)
+    return df
