@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylens.functions import host_only_url
-from storylens.operators import attribution, stories, totals
+from storylens.functions import host_only_url, iso_text_to_date
+from storylens.operators import attribution, history, readiness, stories, totals
 from storylens.operators import events as events_ops
 from storylens.operators.events import day_window
-from storylens.sources import tables
+from storylens.plans import jobs
+from storylens.sources import export_load, tables
 
 
 def default_report_date(spark: SparkSession, folder: str) -> dt.date:
@@ -146,3 +147,135 @@ def totals_metadata_gaps(spark: SparkSession, folder: str, run_date: dt.date | N
     d = _report_date(spark, folder, run_date)
     stories_ytd = stories.story_report_ytd(tables.web_events(spark, folder), d, ordered=False)
     return totals.totals_metadata_gaps(tables.path_totals(spark, folder), stories_ytd, d)
+
+
+# ---------------------------------------------------------------- loads, checks, backfills
+
+
+def event_export_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid rows of the event export, as the load writes them."""
+    return export_load.valid_rows(export_load.read_export(spark, tables.table_path(folder, "web_events")))
+
+
+def load_readiness(
+    spark: SparkSession, folder: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """Per candidate day (default: every export day) and target: may a load run?"""
+    ev = tables.web_events(spark, folder)
+    if first is None or last is None:
+        lo, hi = ev.agg(F.min("event_day"), F.max("event_day")).first()
+        first, last = first or lo, last or hi
+    return readiness.load_readiness(
+        spark,
+        ev,
+        tables.path_loads(spark, folder),
+        tables.enriched_loads(spark, folder),
+        tables.path_totals(spark, folder),
+        first,
+        last,
+    )
+
+
+def snapshot_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and local day: writes, first and last write, created that day."""
+    return readiness.snapshot_freshness(tables.table_versions(spark, folder))
+
+
+def paths_backfill(
+    spark: SparkSession, folder: str, first_run: dt.date | None = None, last_run: dt.date | None = None
+) -> DataFrame:
+    """Rows a purchase-path backfill appends: every purchase day with events
+    and no loaded paths (default: run dates over the whole export)."""
+    ev = tables.web_events(spark, folder)
+    if first_run is None or last_run is None:
+        lo, hi = ev.agg(F.min("event_day"), F.max("event_day")).first()
+        first_run = first_run or tables.next_day(lo)
+        last_run = last_run or tables.next_day(hi)
+    first_day, last_day = first_run - dt.timedelta(days=1), last_run - dt.timedelta(days=1)
+    days = readiness.candidate_days(spark, first_day, last_day)
+    ready = days.join(readiness.distinct_days(ev, F.col("event_day"), first_day, last_day), "day", "left_semi")
+    loaded = readiness.distinct_days(
+        tables.path_loads(spark, folder), iso_text_to_date("purchase_date"), first_day, last_day
+    )
+    todo = ready.join(loaded, "day", "left_anti")
+    return attribution.purchase_paths_for_days(ev, first_day, last_day, only_days=todo)
+
+
+def enrichment_backfill(
+    spark: SparkSession, folder: str, first_run: dt.date | None = None, last_run: dt.date | None = None
+) -> DataFrame:
+    """Rows an enrichment backfill appends: every loaded, not yet enriched
+    purchase day (default: run dates over all loaded paths)."""
+    paths = tables.path_loads(spark, folder)
+    pday = iso_text_to_date("purchase_date")
+    if first_run is None or last_run is None:
+        lo, hi = paths.agg(F.min(pday), F.max(pday)).first()
+        first_run = first_run or tables.next_day(lo)
+        last_run = last_run or tables.next_day(hi)
+    first_day, last_day = first_run - dt.timedelta(days=1), last_run - dt.timedelta(days=1)
+    done = readiness.distinct_days(tables.enriched_loads(spark, folder), F.col("purchase_date"), first_day, last_day)
+    todo = paths.withColumn("day", pday).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    todo = todo.join(F.broadcast(done), "day", "left_anti").drop("day")
+    return history.enrich_paths_batch(tables.web_events(spark, folder), todo)
+
+
+def totals_replay(
+    spark: SparkSession, folder: str, snapshot: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Totals rebuilt from a stored snapshot (default: the oldest) by merging
+    each later loaded purchase day up to ``end`` (default: the newest)."""
+    snaps = tables.path_totals(spark, folder)
+    paths = tables.path_loads(spark, folder)
+    pday = iso_text_to_date("purchase_date")
+    if snapshot is None:
+        snapshot = snaps.agg(F.min("as_of_date")).first()[0]
+    if end is None:
+        end = paths.agg(F.max(pday)).first()[0]
+    start = snaps.where(F.col("as_of_date") == F.lit(snapshot)).drop("as_of_date")
+    if end <= snapshot:
+        return start.withColumn("as_of_date", F.lit(snapshot))
+    days = readiness.distinct_days(paths, pday, snapshot + dt.timedelta(days=1), end)
+    last_merged = days.agg(F.max("day")).first()[0]
+    if last_merged is None:
+        return start.withColumn("as_of_date", F.lit(snapshot))
+    deltas = history.daily_story_deltas(tables.web_events(spark, folder), paths, days)
+    return history.replay_totals(start, deltas, last_merged)
+
+
+def daily_run(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """What the daily run would do for the run date over these tables: per
+    step, whether its guards pass and how many rows it would write.
+
+    Nothing is written; :func:`storylens.plans.jobs.daily_run` is the job.
+    """
+    d = _report_date(spark, folder, run_date)
+    yesterday = d - dt.timedelta(days=1)
+    ev = tables.web_events(spark, folder)
+    paths = tables.path_loads(spark, folder)
+    events_ready = not ev.where(F.col("event_day") == F.lit(yesterday)).select("event_day").isEmpty()
+    day_paths = attribution.paths_of_day(paths, yesterday)
+    paths_loaded = not day_paths.isEmpty()
+    rows = []
+    for name, fn in jobs.REPORTS.items():
+        report = fn(ev, d, ordered=False)
+        rows.append((name, d, events_ready, "replace", report.count() if events_ready else None))
+    new_paths = attribution.purchase_paths(ev, d)
+    path_step = events_ready and not paths_loaded
+    rows.append(("purchase_paths", d, path_step, "append", new_paths.count() if path_step else None))
+    # Enrichment and totals see the paths as they would stand after the path step.
+    paths_after = day_paths if paths_loaded else new_paths
+    enriched_done = not tables.enriched_loads(spark, folder).where(F.col("purchase_date") == F.lit(yesterday)).isEmpty()
+    have_paths = paths_loaded or (path_step and not new_paths.isEmpty())
+    enrich_step = have_paths and not enriched_done
+    enriched = attribution.enrich_paths(paths_after, stories.story_report_ytd(ev, d, ordered=False))
+    rows.append(("enriched_paths", d, enrich_step, "append", enriched.count() if enrich_step else None))
+    snaps = tables.path_totals(spark, folder)
+    merged_already = not snaps.where(F.col("as_of_date") >= F.lit(yesterday)).select("as_of_date").isEmpty()
+    merge_step = have_paths and not merged_already
+    n = None
+    if merge_step:
+        delta = attribution.story_delta(stories.story_report_yesterday(ev, d, ordered=False), paths_after)
+        previous = attribution.latest_snapshot_before(snaps, yesterday).drop("as_of_date")
+        n = attribution.merge_running_totals(previous, delta, yesterday).count()
+    rows.append(("running_totals", d, merge_step, "merge", n))
+    return spark.createDataFrame(rows, "step string, run_date date, runs boolean, write string, rows bigint")

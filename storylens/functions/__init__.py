@@ -13,6 +13,7 @@ from storylens.functions.columns import (
     epoch_to_timestamp,
     host_only_url,
     is_all_digits,
+    iso_text_to_date,
     is_production_url,
     local_datetime,
     local_day,

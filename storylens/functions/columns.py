@@ -168,3 +168,10 @@ def days_before(view_us: str | Column, purchase_us: str | Column) -> Column:
     """
     # SQL ``div`` is exact integer division truncating toward zero.
     return F.call_function("div", _c(view_us) - _c(purchase_us), F.lit(DAY_US))
+
+
+def iso_text_to_date(col: str | Column) -> Column:
+    """The date written exactly as ``yyyy-MM-dd`` text, else NULL."""
+    c = _c(col)
+    d = F.try_to_date(c, "yyyy-MM-dd")
+    return F.when(F.date_format(d, "yyyy-MM-dd") == c, d)

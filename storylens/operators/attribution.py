@@ -106,13 +106,19 @@ def purchase_paths_for_days(
     last_purchase_day: dt.date,
     lookback_days: int = LOOKBACK_DAYS,
     broadcast_row_limit: int | None = 2_000_000,
+    only_days: DataFrame | None = None,
 ) -> DataFrame:
     """Purchase paths of every purchase day in ``[first, last]`` in one job.
 
     For purchase day ``p`` views come from export days ``[p-L+1, p]``, as a
-    daily load for run date ``p+1`` reads them.
+    daily load for run date ``p+1`` reads them.  ``only_days`` (column
+    ``day``, at most one row per day of the range) restricts the purchase days.
     """
     purchases = buyer_purchases(events, first_purchase_day, last_purchase_day)
+    if only_days is not None:
+        # One row per day of a bounded range: safe to broadcast.
+        keep = F.broadcast(only_days.select(F.col("day").alias("purchase_day")).distinct())
+        purchases = purchases.join(keep, "purchase_day", "left_semi")
     views = path_views(
         events, first_purchase_day - dt.timedelta(days=lookback_days - 1), last_purchase_day
     )

@@ -125,7 +125,19 @@ def variant_rows(
     markers=NONPRODUCTION_MARKERS,
 ) -> DataFrame:
     """Cleaned metadata of each production story view in ``[first, last]``."""
+    return variant_rows_with_day(events, first, last, url_rule, markers).drop("event_day")
+
+
+def variant_rows_with_day(
+    events: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    url_rule: UrlRule = canonical_url,
+    markers=NONPRODUCTION_MARKERS,
+) -> DataFrame:
+    """:func:`variant_rows` keeping each view's ``event_day``."""
     flat = page_views(events, first, last).select(
+        "event_day",
         param_int("article_id").alias("article_id"),
         *[
             param_string(k).alias(k)
@@ -145,6 +157,7 @@ def variant_rows(
     )
     kept = filter_story_pages(exclude_timestamped_dates(production_only(flat, markers=markers)))
     return kept.select(
+        "event_day",
         "article_id",
         url_rule(F.col("full_url")).alias("full_url"),
         "author",
@@ -198,7 +211,19 @@ def traffic_rows(
     markers=NONPRODUCTION_MARKERS,
 ) -> DataFrame:
     """Production page views counted as story traffic."""
+    return traffic_rows_with_day(events, first, last, require_publish_date, markers).drop("event_day")
+
+
+def traffic_rows_with_day(
+    events: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    require_publish_date: bool = True,
+    markers=NONPRODUCTION_MARKERS,
+) -> DataFrame:
+    """:func:`traffic_rows` keeping each view's ``event_day``."""
     flat = page_views(events, first, last).select(
+        "event_day",
         "user_pseudo_id",
         param_int("article_id").alias("article_id"),
         param_int("ga_session_id").alias("ga_session_id"),
@@ -208,7 +233,7 @@ def traffic_rows(
     kept = production_only(flat, markers=markers)
     if require_publish_date:
         kept = exclude_timestamped_dates(kept)
-    return kept.select("article_id", "user_pseudo_id", "ga_session_id")
+    return kept.select("event_day", "article_id", "user_pseudo_id", "ga_session_id")
 
 
 def count_traffic(rows: DataFrame, by: list[str] | tuple[str, ...] = ("article_id",)) -> DataFrame:
