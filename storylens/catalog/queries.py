@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.functions import host_only_url, iso_text_to_date
-from storylens.operators import attribution, history, readiness, stories, totals
+from storylens.operators import approx, attribution, audits, graph, history, readiness, stories, totals, traffic
+from storylens.operators import paths as paths_ops
 from storylens.operators import events as events_ops
 from storylens.operators.events import day_window
 from storylens.plans import jobs
@@ -279,3 +280,222 @@ def daily_run(spark: SparkSession, folder: str, run_date: dt.date | None = None)
         n = attribution.merge_running_totals(previous, delta, yesterday).count()
     rows.append(("running_totals", d, merge_step, "merge", n))
     return spark.createDataFrame(rows, "step string, run_date date, runs boolean, write string, rows bigint")
+
+
+# ---------------------------------------------------------------- audits
+
+
+def param_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parameter key: how often it occurs, in which slot, and repeats within an event."""
+    return audits.param_key_audit(tables.web_events(spark, folder))
+
+
+def publish_date_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views and stories per class of publish-date text."""
+    return audits.publish_date_audit(tables.web_events(spark, folder))
+
+
+def nonproduction_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and marker: page views excluded as non-production or URL-less."""
+    return audits.nonproduction_traffic(tables.web_events(spark, folder))
+
+
+def duplicate_event_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export day: rows, distinct rows and repeated rows."""
+    return audits.duplicate_event_audit(tables.web_events(spark, folder))
+
+
+def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export day: rows whose local event day is earlier or later."""
+    return audits.late_arrival_audit(tables.web_events(spark, folder))
+
+
+def path_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calendar day of the loaded paths: rows, repeats, buyers, bad ids, loaded."""
+    return audits.path_load_audit(spark, tables.path_loads(spark, folder))
+
+
+def orphan_story_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: story page views lacking a usable article id, by defect."""
+    return audits.orphan_story_views(tables.web_events(spark, folder))
+
+
+def repeat_purchase_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase day: purchases, buyers, repeat buyers and anonymous purchases."""
+    return audits.repeat_purchase_audit(tables.web_events(spark, folder))
+
+
+def subscriber_view_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: views and readers with and without a subscriber id."""
+    return audits.subscriber_view_share(tables.web_events(spark, folder))
+
+
+# ---------------------------------------------------------------- traffic and readers
+
+
+def daily_story_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and story: production page views, sessions and readers."""
+    return traffic.daily_story_traffic(tables.web_events(spark, folder))
+
+
+def story_report_history(
+    spark: SparkSession, folder: str, first_run: dt.date | None = None, last_run: dt.date | None = None
+) -> DataFrame:
+    """Rolling 7-day story traffic for every run date (default: over the whole export)."""
+    ev = tables.web_events(spark, folder)
+    if first_run is None or last_run is None:
+        lo, hi = ev.agg(F.min("event_day"), F.max("event_day")).first()
+        first_run = first_run or tables.next_day(lo)
+        last_run = last_run or tables.next_day(hi)
+    return traffic.story_report_history(ev, first_run, last_run)
+
+
+def section_report(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per cleaned section over 30 days: story views, sessions, readers, stories."""
+    return traffic.section_report(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def author_report(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per byline over 30 days: story views, readers, stories."""
+    return traffic.author_report(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Production page views and readers per local date and hour."""
+    return traffic.hourly_traffic(tables.web_events(spark, folder))
+
+
+def session_depth(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Sessions by number of production page views over 30 days."""
+    return traffic.session_depth(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def new_vs_returning_readers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: first-time versus returning browsers."""
+    return traffic.new_vs_returning_readers(tables.web_events(spark, folder))
+
+
+def daily_active_readers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: distinct readers that day and over the seven days ending then."""
+    return traffic.daily_active_readers(tables.web_events(spark, folder))
+
+
+def reader_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly first-view cohorts and their returns in later weeks."""
+    return traffic.reader_retention_cohorts(tables.web_events(spark, folder))
+
+
+def device_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and device category: page views, readers, purchases."""
+    return traffic.device_traffic(tables.web_events(spark, folder))
+
+
+def story_lifetime_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Production story views by the story's age in days."""
+    return traffic.story_lifetime_curve(tables.web_events(spark, folder))
+
+
+def publish_hour_performance(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """30-day story traffic by labelled publication hour."""
+    report = stories.story_report_30d(tables.web_events(spark, folder), _report_date(spark, folder, run_date), ordered=False)
+    return traffic.performance_by(report, "time_published_24hr")
+
+
+def publish_weekday_performance(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """30-day story traffic by publication weekday."""
+    report = stories.story_report_30d(tables.web_events(spark, folder), _report_date(spark, folder, run_date), ordered=False)
+    return traffic.performance_by(report, "publish_dow")
+
+
+def traffic_source_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per acquisition source and medium: views, readers, purchases, buyers."""
+    return traffic.traffic_source_purchases(tables.web_events(spark, folder))
+
+
+def story_next_article(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Which story readers open next within a session, over 30 days."""
+    return traffic.story_next_article(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def top_stories_per_section(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """The ten most-viewed stories of each section in the 7-day report."""
+    report = stories.story_report_7d(tables.web_events(spark, folder), _report_date(spark, folder, run_date), ordered=False)
+    return traffic.top_stories_per_section(report)
+
+
+def article_pagerank(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Stories ranked by PageRank over the 30-day next-story graph."""
+    nxt = story_next_article(spark, folder, run_date)
+    edges = nxt.select(F.col("from_article").alias("src"), F.col("to_article").alias("dst"), F.col("transitions").alias("weight"))
+    return graph.pagerank(spark, edges).select(F.col("node").alias("article_id"), "rank")
+
+
+# ---------------------------------------------------------------- purchase-path analytics
+
+
+def path_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyer-days have paths of each length."""
+    return paths_ops.path_length_distribution(tables.path_loads(spark, folder))
+
+
+def days_before_purchase_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How reading before a purchase spreads over the days before it."""
+    return paths_ops.days_before_purchase_histogram(tables.path_loads(spark, folder))
+
+
+def first_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases credited to the stories read earliest."""
+    return paths_ops.first_touch_attribution(tables.path_loads(spark, folder))
+
+
+def last_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases credited to the stories read last."""
+    return paths_ops.last_touch_attribution(tables.path_loads(spark, folder))
+
+
+def linear_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases credited evenly over every story view of the path."""
+    return paths_ops.linear_attribution(tables.path_loads(spark, folder))
+
+
+def purchase_path_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer-day's reading path as an ordered list of story ids."""
+    return paths_ops.purchase_path_sequences(tables.path_loads(spark, folder))
+
+
+def enriched_section_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase day and subsection: buyers, stories and rows of enriched paths."""
+    return paths_ops.enriched_section_paths(tables.enriched_loads(spark, folder))
+
+
+def section_conversion_rate(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per section: non-subscriber readers and those who bought within 30 days."""
+    return paths_ops.conversion_rate(tables.web_events(spark, folder), _report_date(spark, folder, run_date), "page_section")
+
+
+def article_conversion_rate(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per story: non-subscriber readers and those who bought within 30 days."""
+    return paths_ops.conversion_rate(tables.web_events(spark, folder), _report_date(spark, folder, run_date), "article_id")
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_story_users(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per story over 30 days: exact views and estimated distinct readers."""
+    return approx.approx_story_users(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def approx_section_sessions(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per section over 90 days: estimated distinct sessions of story views."""
+    return approx.approx_section_sessions(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def approx_top_stories(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """The twenty most-viewed stories of the last 30 days."""
+    return approx.approx_top_stories(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def approx_days_before_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase day: approximate quantiles of the day offsets of reads."""
+    return approx.approx_days_before_quantiles(tables.path_loads(spark, folder))
