@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ from storylens.operators import events as events_ops
 from storylens.operators.events import day_window
 from storylens.plans import jobs
 from storylens.sources import export_load, tables
+from storylens.sources.checkpoints import ensure_checkpoint_dir
+from storylens.streaming import paths as stream_paths
+from storylens.streaming import sources as stream_sources
+from storylens.streaming import totals as stream_totals
+from storylens.streaming import traffic as stream_traffic
 
 
 def default_report_date(spark: SparkSession, folder: str) -> dt.date:
@@ -499,3 +506,54 @@ def approx_top_stories(spark: SparkSession, folder: str, run_date: dt.date | Non
 def approx_days_before_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchase day: approximate quantiles of the day offsets of reads."""
     return approx.approx_days_before_quantiles(tables.path_loads(spark, folder))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+_ALL_AVAILABLE = {"availableNow": True}
+
+
+def stream_story_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-day, per-story traffic maintained from the event stream (drained once)."""
+    root = _stream_root(spark, "stream_story_traffic")
+    _drain(stream_traffic.start_story_traffic(stream_sources.event_stream(spark, folder), root, _ALL_AVAILABLE))
+    return stream_traffic.story_traffic_result(spark, root)
+
+
+def stream_minute_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views and readers per event-time minute, from the event stream."""
+    root = _stream_root(spark, "stream_minute_traffic")
+    _drain(stream_traffic.start_minute_traffic(stream_sources.event_stream(spark, folder), root, _ALL_AVAILABLE))
+    return stream_traffic.minute_traffic_result(spark, root)
+
+
+def stream_nonproduction_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly share of non-production page views, from the event stream."""
+    root = _stream_root(spark, "stream_nonproduction_share")
+    _drain(stream_traffic.start_nonproduction_share(stream_sources.event_stream(spark, folder), root, _ALL_AVAILABLE))
+    return stream_traffic.nonproduction_share_result(spark, root)
+
+
+def stream_purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase paths emitted by a stream-stream join of purchases and views."""
+    root = _stream_root(spark, "stream_purchase_paths")
+    _drain(stream_paths.start_purchase_paths(stream_sources.event_stream(spark, folder), root, _ALL_AVAILABLE))
+    return stream_paths.purchase_paths_result(spark, root)
+
+
+def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-story buyer totals maintained from the stream of daily path loads."""
+    root = _stream_root(spark, "stream_running_totals")
+    _drain(stream_totals.start_running_totals(stream_sources.path_load_stream(spark, folder), root, _ALL_AVAILABLE))
+    return stream_totals.running_totals_result(spark, root)
