@@ -51,7 +51,7 @@ def paths_backfill(
             only_days=only,
         )
         sinks.append_daily(rows, wh.path("purchase_paths"), attribution.PATH_COLUMNS, "purchase_date")
-        sinks.log_write(spark, wh.log_path, "purchase_paths", "attribution", False, None)
+        jobs._log(spark, wh, "purchase_paths", "attribution", False, None, chunk[-1] + dt.timedelta(days=1))
         results += [StepResult("purchase_paths", d + dt.timedelta(days=1), True, "appended") for d in chunk]
     return results
 
@@ -73,7 +73,7 @@ def enrichment_backfill(
         paths = jobs.paths_table(spark, wh).join(F.broadcast(wanted), "purchase_date", "left_semi")
         rows = history.enrich_paths_batch(jobs.events(spark, wh), paths)
         sinks.append_daily(rows, wh.path("enriched_paths"), schemas.ENRICHED_PATHS.fieldNames(), "purchase_date")
-        sinks.log_write(spark, wh.log_path, "enriched_paths", "attribution", False, None)
+        jobs._log(spark, wh, "enriched_paths", "attribution", False, None, chunk[-1] + dt.timedelta(days=1))
         results += [StepResult("enriched_paths", d + dt.timedelta(days=1), True, "appended") for d in chunk]
     return results
 

@@ -81,11 +81,18 @@ def has_event_day(spark: SparkSession, wh: Warehouse, day: dt.date) -> bool:
     return not events(spark, wh).where(F.col("event_day") == F.lit(day)).select("event_day").isEmpty()
 
 
-def written_on(spark: SparkSession, wh: Warehouse, table: str, day: dt.date) -> bool:
-    """Did the write log record a write of ``table`` on local day ``day``?"""
-    log = read_or_empty(spark, wh.log_path, schemas.TABLE_VERSIONS).where(F.col("table_name") == table)
-    fresh = readiness.snapshot_freshness(log, wh.settings.tz).where(F.col("day") == F.lit(day))
-    return not fresh.isEmpty()
+def write_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    return read_or_empty(spark, wh.log_path, sinks.WRITE_LOG)
+
+
+def written_for(spark: SparkSession, wh: Warehouse, table: str, run_date: dt.date) -> bool:
+    """Did the write log record a write of ``table`` for ``run_date``?"""
+    log = write_log(spark, wh).where((F.col("table_name") == table) & (F.col("run_date") == F.lit(run_date)))
+    return not log.isEmpty()
+
+
+def _log(spark, wh, table, dataset, created, rows, run_date):
+    sinks.log_write(spark, wh.log_path, table, dataset, created, rows, run_date, existing=write_log(spark, wh))
 
 
 def run_story_report(spark: SparkSession, wh: Warehouse, name: str, run_date: dt.date) -> StepResult:
@@ -94,12 +101,12 @@ def run_story_report(spark: SparkSession, wh: Warehouse, name: str, run_date: dt
     yesterday = run_date - dt.timedelta(days=1)
     if not has_event_day(spark, wh, yesterday):
         return StepResult(name, run_date, False, "no events for yesterday")
-    if written_on(spark, wh, name, run_date):
+    if written_for(spark, wh, name, run_date):
         return StepResult(name, run_date, False, "already written today")
     report = REPORTS[name](events(spark, wh), run_date)
     sinks.replace_snapshot(report, wh.path(name))
     rows = spark.read.parquet(wh.path(name)).count()
-    sinks.log_write(spark, wh.log_path, name, "reporting", True, rows)
+    _log(spark, wh, name, "reporting", True, rows, run_date)
     return StepResult(name, run_date, True, "replaced", rows)
 
 
@@ -131,7 +138,7 @@ def run_purchase_paths(spark: SparkSession, wh: Warehouse, run_date: dt.date) ->
     )
     sinks.append_daily(rows, wh.path("purchase_paths"), attribution.PATH_COLUMNS, "purchase_date")
     n = _holds_rows(paths_table(spark, wh).where(F.col("purchase_date") == yesterday.isoformat()))
-    sinks.log_write(spark, wh.log_path, "purchase_paths", "attribution", False, n)
+    _log(spark, wh, "purchase_paths", "attribution", False, n, run_date)
     return StepResult("purchase_paths", run_date, True, "appended", n)
 
 
@@ -152,7 +159,7 @@ def run_enrichment(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> Ste
     rows = attribution.enrich_paths(attribution.paths_of_day(paths, yesterday), stories_ytd)
     sinks.append_daily(rows, wh.path("enriched_paths"), schemas.ENRICHED_PATHS.fieldNames(), "purchase_date")
     n = enriched_table(spark, wh).where(F.col("purchase_date") == F.lit(yesterday)).count()
-    sinks.log_write(spark, wh.log_path, "enriched_paths", "attribution", False, n)
+    _log(spark, wh, "enriched_paths", "attribution", False, n, run_date)
     return StepResult("enriched_paths", run_date, True, "appended", n)
 
 
@@ -177,7 +184,7 @@ def merge_day(spark: SparkSession, wh: Warehouse, run_date: dt.date, require_pat
     merged = attribution.merge_running_totals(previous, delta, yesterday)
     sinks.load_partitions(merged, wh.path("running_totals"), "as_of_date")
     n = totals_table(spark, wh).where(F.col("as_of_date") == F.lit(yesterday)).count()
-    sinks.log_write(spark, wh.log_path, "running_totals", "attribution", False, n)
+    _log(spark, wh, "running_totals", "attribution", False, n, run_date)
     return StepResult("running_totals", run_date, True, "merged", n)
 
 

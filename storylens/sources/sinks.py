@@ -6,8 +6,10 @@
   partition overwrite: a load replaces exactly the partitions present in
   its rows, so a retried or repeated load of a day gives the same table
   instead of a second copy, and other days are never touched.
-* Every write appends one row to a write log (``table_versions``), which
-  the readiness checks read.
+* Every write appends one row to a write log (``table_versions`` plus the
+  run date the write was for), which the readiness checks read.  Guards
+  compare run dates, not wall-clock days, so a late-evening run in one
+  time zone can never count as the next day's write.
 """
 
 from __future__ import annotations
@@ -17,8 +19,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from storylens.schemas import TABLE_VERSIONS
 
+WRITE_LOG = T.StructType(TABLE_VERSIONS.fields + [T.StructField("run_date", T.DateType())])
+
 
 def replace_snapshot(df: DataFrame, path: str) -> None:
     """Replaces the table at ``path`` with ``df``."""
@@ -48,20 +54,20 @@ def log_write(
     dataset: str,
     created: bool,
     row_count: int | None,
+    run_date: dt.date,
+    existing: DataFrame | None = None,
     at: dt.datetime | None = None,
 ) -> None:
-    """Appends one row to the write log; ``at`` defaults to now (UTC)."""
+    """Appends one row to the write log; ``at`` defaults to now (UTC).
+
+    A write that did not create the table keeps the creation time found in
+    ``existing`` (the log read so far), if any.
+    """
     at = at or dt.datetime.now(dt.timezone.utc)
     millis = int(at.timestamp() * 1000)
-    row = spark.createDataFrame(
-        [(table_name, dataset, at if created else None, millis, row_count)], TABLE_VERSIONS
-    )
-    if not created:
-        # A write that did not create the table keeps the table's creation time.
-        try:
-            prev = spark.read.schema(TABLE_VERSIONS).parquet(log_path)
-            first = prev.where(F.col("table_name") == table_name).agg(F.max("creation_time")).first()[0]
-        except Exception:
-            first = None
-        row = spark.createDataFrame([(table_name, dataset, first or at, millis, row_count)], TABLE_VERSIONS)
+    creation = at
+    if not created and existing is not None:
+        first = existing.where(F.col("table_name") == table_name).agg(F.min("creation_time")).first()[0]
+        creation = first or at
+    row = spark.createDataFrame([(table_name, dataset, creation, millis, row_count, run_date)], WRITE_LOG)
     row.coalesce(1).write.mode("append").parquet(log_path)
