@@ -11,12 +11,14 @@ from storylens.functions.columns import (
     contains_ci,
     days_before,
     epoch_to_timestamp,
+    has_plain_date,
     host_only_url,
     is_all_digits,
     iso_text_to_date,
     is_production_url,
     local_datetime,
     local_day,
+    markers_pattern,
     nonproduction_marker_hits,
     parse_long_date,
     publish_hour,

@@ -26,13 +26,19 @@ def nonproduction_marker_hits(url: str | Column, markers: Iterable[str] = NONPRO
     return [(m, contains_ci(url, m)) for m in markers]
 
 
+def markers_pattern(markers: Iterable[str] = NONPRODUCTION_MARKERS) -> str:
+    """A regular expression finding any of the (literal) markers."""
+    return "|".join(f"\\Q{m.lower()}\\E" for m in markers)
+
+
 def is_production_url(url: str | Column, markers: Iterable[str] = NONPRODUCTION_MARKERS) -> Column:
-    """True when the URL is present and contains none of the markers."""
-    u = _c(url)
-    cond = u.isNotNull()
-    for _, hit in nonproduction_marker_hits(u, markers):
-        cond = cond & ~hit
-    return cond
+    """True when the URL is present and contains none of the markers, in any case.
+
+    The URL is referenced once: a parameter lookup is inlined wherever it is
+    referenced, and one reference keeps the generated code small enough for
+    the JVM to compile it.
+    """
+    return F.coalesce(~F.lower(_c(url)).rlike(markers_pattern(markers)), F.lit(False))
 
 
 def session_key(user: str | Column, session: str | Column, sep: str = "") -> Column:
@@ -170,6 +176,11 @@ def days_before(view_us: str | Column, purchase_us: str | Column) -> Column:
     return F.call_function("div", _c(view_us) - _c(purchase_us), F.lit(DAY_US))
 
 
+def has_plain_date(col: str | Column) -> Column:
+    """True when the publish date is present and has no ``:`` (no time of day)."""
+    return F.coalesce(~_c(col).contains(":"), F.lit(False))
+
+
 def iso_text_to_date(col: str | Column) -> Column:
     """The date written exactly as ``yyyy-MM-dd`` text, else NULL."""
     c = _c(col)

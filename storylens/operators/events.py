@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storylens.config import NONPRODUCTION_MARKERS, PAGE_VIEW, PURCHASE
 from storylens.functions import (
+    has_plain_date,
     is_production_url,
     param_int,
     param_string,
@@ -98,7 +99,7 @@ def production_only(df: DataFrame, url_col: str = "full_url", markers=NONPRODUCT
 
 def exclude_timestamped_dates(df: DataFrame, col: str = "publish_date") -> DataFrame:
     """Drops rows whose publish date is NULL or contains a ``:``."""
-    return df.where(F.col(col).isNotNull() & ~F.col(col).contains(":"))
+    return df.where(has_plain_date(col))
 
 
 def filter_story_pages(df: DataFrame) -> DataFrame:
