@@ -10,7 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.functions import host_only_url, iso_text_to_date
-from storylens.operators import approx, attribution, audits, graph, history, readiness, stories, totals, traffic
+from storylens.operators import (
+    approx,
+    attribution,
+    audits,
+    credit_models,
+    forecast,
+    graph,
+    history,
+    readers,
+    readiness,
+    stories,
+    totals,
+    traffic,
+)
 from storylens.operators import paths as paths_ops
 from storylens.operators import events as events_ops
 from storylens.operators.events import day_window
@@ -557,3 +570,34 @@ def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     root = _stream_root(spark, "stream_running_totals")
     _drain(stream_totals.start_running_totals(stream_sources.path_load_stream(spark, folder), root, _ALL_AVAILABLE))
     return stream_totals.running_totals_result(spark, root)
+
+
+# ---------------------------------------------------------------- models
+
+
+def markov_path_attribution(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per story: removal effect and credit in the path-level Markov chain of
+    buyer and non-buyer reading paths over 30 days."""
+    d = _report_date(spark, folder, run_date)
+    return credit_models.markov_removal_effects(tables.path_loads(spark, folder), tables.web_events(spark, folder), d)
+
+
+def shapley_section_attribution(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Per section: Shapley credit of the 30-day conversions."""
+    d = _report_date(spark, folder, run_date)
+    return credit_models.shapley_section_credit(tables.path_loads(spark, folder), tables.web_events(spark, folder), d)
+
+
+def reader_segments(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Readers clustered by section mix, reading frequency and device."""
+    return readers.reader_segments(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def purchase_propensity(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Non-subscriber readers scored by their chance to buy within a week."""
+    return readers.purchase_propensity(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def story_traffic_forecast(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Each story's page views forecast for the next seven days."""
+    return forecast.story_traffic_forecast(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
