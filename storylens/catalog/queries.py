@@ -124,9 +124,11 @@ def purchase_paths_daily(spark: SparkSession, folder: str, run_date: dt.date | N
 def enrich_paths_daily(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Yesterday's stored paths with metadata from the year-to-date story report."""
     d = _path_date(spark, folder, run_date)
-    stories_ytd = stories.story_report_ytd(tables.web_events(spark, folder), d, ordered=False)
     paths = attribution.paths_of_day(tables.path_loads(spark, folder), d - dt.timedelta(days=1))
-    return attribution.enrich_paths(paths, stories_ytd)
+    meta = stories.story_metadata_ytd(
+        tables.web_events(spark, folder), d, only_articles=attribution.story_ids_of(paths)
+    )
+    return attribution.enrich_paths(paths, meta)
 
 
 def _story_delta(spark, folder, d):
@@ -166,8 +168,10 @@ def totals_drift(spark: SparkSession, folder: str, as_of: dt.date | None = None)
 def totals_metadata_gaps(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Stories stored in the totals without metadata, with the year-to-date report's."""
     d = _report_date(spark, folder, run_date)
-    stories_ytd = stories.story_report_ytd(tables.web_events(spark, folder), d, ordered=False)
-    return totals.totals_metadata_gaps(tables.path_totals(spark, folder), stories_ytd, d)
+    snaps = tables.path_totals(spark, folder)
+    gaps = attribution.story_ids_of(snaps.where(F.col("page_name").isNull()))
+    meta = stories.story_metadata_ytd(tables.web_events(spark, folder), d, only_articles=gaps)
+    return totals.totals_metadata_gaps(snaps, meta, d)
 
 
 # ---------------------------------------------------------------- loads, checks, backfills
@@ -288,7 +292,8 @@ def daily_run(spark: SparkSession, folder: str, run_date: dt.date | None = None)
     enriched_done = not tables.enriched_loads(spark, folder).where(F.col("purchase_date") == F.lit(yesterday)).isEmpty()
     have_paths = paths_loaded or (path_step and not new_paths.isEmpty())
     enrich_step = have_paths and not enriched_done
-    enriched = attribution.enrich_paths(paths_after, stories.story_report_ytd(ev, d, ordered=False))
+    meta = stories.story_metadata_ytd(ev, d, only_articles=attribution.story_ids_of(paths_after))
+    enriched = attribution.enrich_paths(paths_after, meta)
     rows.append(("enriched_paths", d, enrich_step, "append", enriched.count() if enrich_step else None))
     snaps = tables.path_totals(spark, folder)
     merged_already = not snaps.where(F.col("as_of_date") >= F.lit(yesterday)).select("as_of_date").isEmpty()

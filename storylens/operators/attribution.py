@@ -141,6 +141,13 @@ def paths_of_day(paths: DataFrame, day: dt.date) -> DataFrame:
     return paths.where(F.col("purchase_date") == F.lit(iso_day(day)))
 
 
+def story_ids_of(paths: DataFrame) -> DataFrame:
+    """Numeric story ids (``article_id`` long) that the paths' id texts name."""
+    return paths.select(F.col("article_id").try_cast("long").alias("article_id")).where(
+        F.col("article_id").isNotNull()
+    )
+
+
 def story_lookup(stories: DataFrame) -> DataFrame:
     """Story metadata keyed by the article id as decimal text."""
     return stories.where(F.col("article_id").isNotNull()).select(
@@ -149,8 +156,6 @@ def story_lookup(stories: DataFrame) -> DataFrame:
         "subsection",
         "page_name",
         "publish_date",
-        "page_section",
-        "sessions",
     )
 
 

@@ -155,8 +155,14 @@ def run_enrichment(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> Ste
     done = enriched_table(spark, wh).where(F.col("purchase_date") == F.lit(yesterday))
     if not done.isEmpty():
         return StepResult("enriched_paths", run_date, False, "day already enriched")
-    stories_ytd = stories.story_report_ytd(events(spark, wh), run_date, ordered=False)
-    rows = attribution.enrich_paths(attribution.paths_of_day(paths, yesterday), stories_ytd)
+    day_paths = attribution.paths_of_day(paths, yesterday)
+    meta = stories.story_metadata_ytd(
+        events(spark, wh),
+        run_date,
+        only_articles=attribution.story_ids_of(day_paths),
+        broadcast_row_limit=wh.settings.broadcast_row_limit,
+    )
+    rows = attribution.enrich_paths(day_paths, meta)
     sinks.append_daily(rows, wh.path("enriched_paths"), schemas.ENRICHED_PATHS.fieldNames(), "purchase_date")
     n = enriched_table(spark, wh).where(F.col("purchase_date") == F.lit(yesterday)).count()
     _log(spark, wh, "enriched_paths", "attribution", False, n, run_date)
