@@ -201,3 +201,25 @@ def test_merge_rejects_repeated_delta_ids(spark):
     prev = delta.limit(0)
     with pytest.raises(Exception, match="repeats article_id"):
         attribution.merge_running_totals(prev, delta, dt.date(2024, 1, 30)).collect()
+
+
+def test_conversion_window_edges(spark):
+    from storylens.operators.paths import conversion_rate
+
+    day = dt.date(2024, 1, 10)
+    v = micros(dt.datetime(2024, 1, 10, 23, 59))
+    span = 30 * 86_400_000_000
+    base = dict(article_id=1, full_url="https://www.example.com/a", page_level="story", page_section="channel=news")
+    rows = []
+    # Each reader reads story 1 once at v; purchases fall at the stated offsets.
+    offsets = {"exact_30_days": span, "just_over": span + 1, "same_instant": 0, "one_micro_later": 1}
+    for user, off in offsets.items():
+        rows.append(event(day, "page_view", user, v, base))
+        t = v + off
+        pday = dt.datetime.fromtimestamp(t / 1e6, tz=dt.timezone.utc).date()
+        rows.append(event(pday, "purchase_complete", user, t, {}))
+    ev = frame(spark, rows)
+    run = dt.date(2024, 2, 15)
+    for limit in (2_000_000, 0):
+        got = conversion_rate(ev, run, "article_id", days=40, broadcast_row_limit=limit).collect()
+        assert [(r["article_id"], r["readers"], r["buyers"]) for r in got] == [(1, 4, 2)]
