@@ -221,8 +221,16 @@ def traffic_source_purchases(events: DataFrame) -> DataFrame:
     )
 
 
-def story_next_article(events: DataFrame, run_date: dt.date, days: int = 30) -> DataFrame:
-    """Transitions between consecutive different stories within sessions."""
+def story_next_article(events: DataFrame, run_date: dt.date, days: int = 30, chunk_us: int = 3_600_000_000) -> DataFrame:
+    """Transitions between consecutive different stories within sessions.
+
+    A session's views are ordered by time, then story id.  To keep a very
+    long session (a shared screen) from landing in one task, each session is
+    cut into chunks of ``chunk_us`` of event time: consecutive pairs are
+    taken inside each chunk, and each chunk's last view is paired with the
+    first view of the session's next chunk (a window over the few chunks of
+    a session).  Both steps use the same order, so the pairs are exact.
+    """
     rows = production_views(events, *day_window(run_date, days)).select(
         "user_pseudo_id",
         param_int("ga_session_id").alias("ga_session_id"),
@@ -230,17 +238,31 @@ def story_next_article(events: DataFrame, run_date: dt.date, days: int = 30) ->
         param_int("article_id").alias("article_id"),
     ).where(
         F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull() & F.col("article_id").isNotNull()
-    )
-    w = Window.partitionBy("user_pseudo_id", "ga_session_id").orderBy("event_timestamp", "article_id")
-    pairs = rows.select(
-        "user_pseudo_id",
-        "ga_session_id",
+    ).withColumn("chunk", F.floor(F.col("event_timestamp") / F.lit(chunk_us)))
+    session = ["user_pseudo_id", "ga_session_id"]
+    within = Window.partitionBy(*session, "chunk").orderBy("event_timestamp", "article_id")
+    inner = rows.select(
+        *session,
         F.col("article_id").alias("from_article"),
-        F.lead("article_id").over(w).alias("to_article"),
-    ).where(F.col("to_article").isNotNull() & (F.col("to_article") != F.col("from_article")))
+        F.lead("article_id").over(within).alias("to_article"),
+    )
+    order = F.struct("event_timestamp", "article_id")
+    ends = rows.groupBy(*session, "chunk").agg(
+        F.min_by("article_id", order).alias("first_article"),
+        F.max_by("article_id", order).alias("last_article"),
+    )
+    next_chunk = Window.partitionBy(*session).orderBy("chunk")
+    across = ends.select(
+        *session,
+        F.col("last_article").alias("from_article"),
+        F.lead("first_article").over(next_chunk).alias("to_article"),
+    )
+    pairs = inner.unionByName(across).where(
+        F.col("to_article").isNotNull() & (F.col("to_article") != F.col("from_article"))
+    )
     return pairs.groupBy("from_article", "to_article").agg(
         F.count(F.lit(1)).alias("transitions"),
-        F.countDistinct("user_pseudo_id", "ga_session_id").alias("sessions"),
+        F.countDistinct(*session).alias("sessions"),
     )
 
 
