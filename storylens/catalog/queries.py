@@ -606,3 +606,8 @@ def purchase_propensity(spark: SparkSession, folder: str, run_date: dt.date | No
 def story_traffic_forecast(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Each story's page views forecast for the next seven days."""
     return forecast.story_traffic_forecast(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored purchase day: path rows the enrichment keeps, and why it drops the rest."""
+    return history.enrichment_coverage(tables.web_events(spark, folder), tables.path_loads(spark, folder))

@@ -174,3 +174,33 @@ def replay_totals(previous: DataFrame, deltas: DataFrame, as_of: dt.date) -> Dat
     merged = j.select(*out)
     orphans = deltas.where(F.col("article_id").isNull()).select(*TOTAL_COLUMNS)
     return merged.unionByName(orphans).withColumn("as_of_date", F.lit(as_of))
+
+
+def enrichment_coverage(events: DataFrame, paths: DataFrame) -> DataFrame:
+    """Per stored purchase day: path rows, and how many the enrichment keeps or
+    drops (no story in the year-to-date report, no headline, or a publish date
+    that is missing, timestamped or ``invalid date``).  Each day is judged
+    against the year-to-date metadata of its own run date."""
+    p = paths.withColumn("run_date", F.date_add(F.to_date("purchase_date", "yyyy-MM-dd"), 1)).where(
+        F.col("run_date").isNotNull()
+    )
+    meta = ytd_metadata_for(events, p.select("run_date", "article_id")).select(
+        "run_date",
+        F.col("article_id").cast("string").alias("article_id"),
+        F.lit(True).alias("found"),
+        F.col("page_name").isNotNull().alias("has_headline"),
+        (
+            F.col("publish_date").isNotNull()
+            & ~F.col("publish_date").contains(":")
+            & (F.col("publish_date") != INVALID_DATE)
+        ).alias("good_date"),
+    )
+    j = p.join(meta, ["run_date", "article_id"], "left")
+    found = F.coalesce("found", F.lit(False))
+    return j.groupBy("purchase_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(found & F.col("has_headline") & F.col("good_date")).alias("enriched_rows"),
+        F.count_if(~found).alias("no_story_rows"),
+        F.count_if(found & ~F.col("has_headline")).alias("no_headline_rows"),
+        F.count_if(found & F.col("has_headline") & ~F.col("good_date")).alias("bad_date_rows"),
+    )

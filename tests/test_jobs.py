@@ -146,3 +146,32 @@ def test_totals_replay_job_writes_each_day_and_resumes(spark, sf001, scratch):
     snaps = sorted(r[0] for r in jobs.totals_table(spark, wh).select("as_of_date").distinct().collect())
     assert snaps == [dt.date(2026, 3, 21) + dt.timedelta(days=i) for i in range(5)]
     assert backfill.totals_replay(spark, wh, dt.date(2026, 3, 25)) == []
+
+
+def test_enrichment_coverage_matches_daily_reports(spark, sf001):
+    from storylens.operators import stories
+
+    ev = tables.web_events(spark, sf001)
+    paths = tables.path_loads(spark, sf001)
+    days = ["2026-03-24", "2026-03-27"]
+    got = {
+        r["purchase_date"]: r.asDict()
+        for r in history.enrichment_coverage(ev, paths.where(F.col("purchase_date").isin(days))).collect()
+    }
+    for day in days:
+        d = dt.date.fromisoformat(day)
+        report = stories.story_report_ytd(ev, d + dt.timedelta(days=1), ordered=False).where("article_id IS NOT NULL")
+        meta = {str(r["article_id"]): r for r in report.collect()}
+        counts = dict(rows=0, enriched_rows=0, no_story_rows=0, no_headline_rows=0, bad_date_rows=0)
+        for row in paths.where(F.col("purchase_date") == day).collect():
+            counts["rows"] += 1
+            m = meta.get(row["article_id"])
+            if m is None:
+                counts["no_story_rows"] += 1
+            elif m["page_name"] is None:
+                counts["no_headline_rows"] += 1
+            elif m["publish_date"] is None or ":" in m["publish_date"] or m["publish_date"] == "invalid date":
+                counts["bad_date_rows"] += 1
+            else:
+                counts["enriched_rows"] += 1
+        assert {k: got[day][k] for k in counts} == counts
