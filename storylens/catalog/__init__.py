@@ -23,6 +23,6 @@ from storylens.catalog.queries import *
 _SQL_DIR = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """DuckDB statements keyed by query name."""
     return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}

@@ -69,7 +69,7 @@ def test_purchase_path_stream_pairs_rows_from_different_batches(spark, sf001, sc
         _publish(path, inbox, i)
         stream_paths.start_purchase_paths(stream_sources.event_stream(spark, inbox), root, ALL).awaitTermination()
     got = stream_paths.purchase_paths_result(spark, root)
-    _, expected = duckdb_rows(sf001, catalog.reference_sql()["stream_purchase_paths"])
+    _, expected = duckdb_rows(sf001, catalog.sql_statements()["stream_purchase_paths"])
     assert _rows(got) == normalized(expected)
     assert got.count() > 0
 
