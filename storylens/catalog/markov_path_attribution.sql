@@ -1,0 +1,41 @@
+-- Removal effects in the path-level chain of buyer and non-buyer paths.
+WITH d AS (SELECT max(event_day) + 1 AS run_date FROM web_events),
+nb AS (
+  SELECT DISTINCT user_pseudo_id FROM web_events, d
+  WHERE event_day BETWEEN d.run_date - 30 AND d.run_date - 1 AND event_name = 'purchase_complete' AND user_pseudo_id IS NOT NULL
+),
+reads AS (
+  SELECT user_pseudo_id, CAST(list_filter(event_params, lambda p: p.key = 'article_id')[1].value.int_value AS VARCHAR) AS article_id,
+         replace(list_filter(event_params, lambda p: p.key = 'page_section')[1].value.string_value, 'channel=', '') AS section
+  FROM web_events, d
+  WHERE event_day BETWEEN d.run_date - 30 AND d.run_date - 1 AND event_name = 'page_view' AND user_pseudo_id IS NOT NULL AND list_filter(event_params, lambda p: p.key = 'full_url')[1].value.string_value IS NOT NULL
+    AND NOT contains(lower(list_filter(event_params, lambda p: p.key = 'full_url')[1].value.string_value), 'https://stage')
+    AND NOT contains(lower(list_filter(event_params, lambda p: p.key = 'full_url')[1].value.string_value), 'https://prod-')
+    AND NOT contains(lower(list_filter(event_params, lambda p: p.key = 'full_url')[1].value.string_value), 'https://rebrand-')
+    AND NOT contains(lower(list_filter(event_params, lambda p: p.key = 'full_url')[1].value.string_value), 'localhost')
+    AND NOT contains(lower(list_filter(event_params, lambda p: p.key = 'full_url')[1].value.string_value), 'vercel')
+    AND list_filter(event_params, lambda p: p.key = 'dti_id')[1].value.int_value IS NULL
+    AND user_pseudo_id NOT IN (SELECT user_pseudo_id FROM nb)
+),
+bp AS (
+  SELECT * FROM path_loads, d
+  WHERE TRY_CAST(purchase_date AS DATE) BETWEEN d.run_date - 30 AND d.run_date - 1
+    AND strftime(TRY_CAST(purchase_date AS DATE), '%Y-%m-%d') = purchase_date
+    AND regexp_full_match(article_id, '[0-9]+')
+),
+conv AS (SELECT article_id, count(DISTINCT (purchase_date, user_id)) AS buyer_paths FROM bp GROUP BY article_id),
+total AS (SELECT count(DISTINCT (purchase_date, user_id)) AS c FROM bp),
+oth AS (SELECT article_id, count(DISTINCT user_pseudo_id) AS other_paths FROM reads
+        WHERE regexp_full_match(article_id, '[0-9]+') GROUP BY article_id),
+j AS (
+  SELECT coalesce(conv.article_id, oth.article_id) AS article_id,
+         coalesce(buyer_paths, 0) AS buyer_paths, coalesce(other_paths, 0) AS other_paths
+  FROM conv FULL OUTER JOIN oth ON conv.article_id = oth.article_id
+),
+e AS (SELECT j.*, CASE WHEN total.c > 0 THEN buyer_paths / total.c ELSE 0.0 END AS removal_effect FROM j, total)
+SELECT article_id, buyer_paths, other_paths,
+       buyer_paths / (buyer_paths + other_paths) AS conversion_rate,
+       removal_effect,
+       CASE WHEN (SELECT sum(removal_effect) FROM e) > 0
+            THEN removal_effect / (SELECT sum(removal_effect) FROM e) * (SELECT c FROM total) ELSE 0.0 END AS credit
+FROM e
