@@ -3,10 +3,9 @@
 Power iteration on DataFrames.  Transition probabilities are computed and
 partitioned by source once; every iteration joins the rank vector to them,
 sums contributions per target and adds the teleport and dangling mass.
-Each iteration ends with one small aggregate (dangling mass and largest
-change), which also materializes the cached ranks.  Lineage is cut every
-few iterations with ``checkpoint()`` into the session's checkpoint folder,
-so the plan stays small however many iterations run.
+Each iteration writes the new rank vector (one row per node) with
+``checkpoint()`` into the session's checkpoint folder, which cuts lineage,
+then reads one small aggregate (dangling mass and largest change) from it.
 """
 
 from __future__ import annotations
@@ -21,9 +20,8 @@ def pagerank(
     spark: SparkSession,
     edges: DataFrame,
     damping: float = 0.85,
-    rel_tol: float = 1e-7,
+    rel_tol: float = 5e-7,
     max_iter: int = 300,
-    checkpoint_every: int = 10,
 ) -> DataFrame:
     """Ranks ``(node, rank)`` of the graph of weighted edges ``(src, dst, weight)``.
 
@@ -38,36 +36,35 @@ def pagerank(
     e = e.repartition("src").checkpoint()
     ends = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     sources = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = ends.join(sources, "node", "left").select(
-        "node", F.col("has_out").isNotNull().alias("has_out")
-    ).checkpoint()
-    n = nodes.count()
+    n_out = F.col("has_out").isNotNull()
+    ranks = ends.join(sources, "node", "left").select("node", n_out.alias("has_out")).checkpoint()
+    n = ranks.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank"))
+        return ranks.select("node", F.lit(0.0).alias("rank"))
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     tol = rel_tol * (1.0 - damping) / n * (1.0 - damping) / damping
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).cache()
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         contrib = (
             e.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = nodes.join(contrib, "node", "left").select(
-            "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
+        step = ranks.join(contrib, "node", "left").select(
+            "node",
+            "has_out",
+            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("old"),
         )
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        stats = (
-            new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-            .agg(
-                F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("d"),
-                F.max(F.abs(F.col("rank") - F.col("old"))).alias("change"),
-            )
-            .first()
-        )
-        ranks.unpersist()
-        ranks, dangling = new, stats["d"]
+        # Written every iteration: the plan stays a few operators deep and a
+        # lost executor costs at most one iteration.
+        step = step.checkpoint()
+        stats = step.agg(
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("d"),
+            F.max(F.abs(F.col("rank") - F.col("old"))).alias("change"),
+        ).first()
+        ranks, dangling = step.drop("old"), stats["d"]
         if stats["change"] < tol:
             break
     return ranks.select("node", "rank")
