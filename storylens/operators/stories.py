@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from storylens.config import NONPRODUCTION_MARKERS, PAGE_VIEW
 from storylens.functions import (
     canonical_url,
+    has_plain_date,
     clean_section,
     clean_subsection,
     param_int,
@@ -358,3 +359,72 @@ def metadata_variant_counts(variants: DataFrame) -> DataFrame:
         F.max("views").alias("top_views"),
         F.max_by("n", "views").alias("tied_top"),
     )
+
+
+def daily_grains(events: DataFrame, first: dt.date, last: dt.date, url_rule: UrlRule = canonical_url):
+    """Two compact day-keyed tables from one pass over ``[first, last]``:
+
+    * views per export day and cleaned metadata variant;
+    * views per export day, story, reader and session, with whether the
+      publish date was plain (present, no ``:``).
+
+    Any report whose window lies inside ``[first, last]`` can be rolled up
+    from them exactly, distinct counts included, so a daily run reads the
+    event export once for all of its reports.
+    """
+    variant_days = (
+        variant_rows_with_day(events, first, last, url_rule)
+        .groupBy("event_day", *VARIANT_KEYS)
+        .agg(F.count(F.lit(1)).alias("views"))
+    )
+    flat = page_views(events, first, last).select(
+        "event_day",
+        "user_pseudo_id",
+        param_int("article_id").alias("article_id"),
+        param_int("ga_session_id").alias("ga_session_id"),
+        param_string("full_url").alias("full_url"),
+        has_plain_date(param_string("publish_date")).alias("plain_date"),
+    )
+    traffic_days = (
+        production_only(flat)
+        .groupBy("event_day", "article_id", "user_pseudo_id", "ga_session_id", "plain_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return variant_days, traffic_days
+
+
+def report_from_grains(
+    variant_days: DataFrame,
+    traffic_days: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    traffic_requires_publish_date: bool = True,
+    ordered: bool = True,
+) -> DataFrame:
+    """The story report of ``[first, last]`` rolled up from :func:`daily_grains`."""
+    in_window = F.col("event_day").between(F.lit(first), F.lit(last))
+    variants = with_derived_metadata(
+        variant_days.where(in_window).groupBy(*VARIANT_KEYS).agg(F.sum("views").cast("bigint").alias("views"))
+    ).select(*VARIANT_COLUMNS)
+    top = dominant_variant(variants).drop("views")
+    rows = traffic_days.where(in_window)
+    if traffic_requires_publish_date:
+        rows = rows.where(F.col("plain_date"))
+    traffic = rows.groupBy("article_id").agg(
+        F.sum("n").cast("bigint").alias("pageviews"),
+        F.countDistinct("user_pseudo_id", "ga_session_id").alias("sessions"),
+        F.countDistinct("user_pseudo_id").alias("users"),
+    )
+    report = attach_traffic(top, traffic)
+    return order_by_pageviews(report) if ordered else report
+
+
+def report_windows(run_date: dt.date) -> dict[str, tuple[dt.date, dt.date, bool]]:
+    """Window and traffic rule of each daily report for ``run_date``."""
+    return {
+        "story_report_7d": (*day_window(run_date, 7), False),
+        "story_report_30d": (*day_window(run_date, 30), True),
+        "story_report_90d": (*day_window(run_date, 90), True),
+        "story_report_yesterday": (*day_window(run_date, 1), True),
+        "story_report_ytd": (*year_to_date_window(run_date), True),
+    }

@@ -194,9 +194,44 @@ def merge_day(spark: SparkSession, wh: Warehouse, run_date: dt.date, require_pat
     return StepResult("running_totals", run_date, True, "merged", n)
 
 
+def run_story_reports(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> list[StepResult]:
+    """Rebuilds every due story report from one pass over the event export.
+
+    The reports' windows overlap (the 90-day and year-to-date windows hold
+    the others), so the export is read once into two compact day-keyed
+    grains, kept for the run, and each report is rolled up from them.
+    """
+    yesterday = run_date - dt.timedelta(days=1)
+    windows = stories.report_windows(run_date)
+    if not has_event_day(spark, wh, yesterday):
+        return [StepResult(name, run_date, False, "no events for yesterday") for name in windows]
+    due = [name for name in windows if not written_for(spark, wh, name, run_date)]
+    results = [
+        StepResult(name, run_date, False, "already written today") for name in windows if name not in due
+    ]
+    if not due:
+        return results
+    first = min(windows[name][0] for name in due)
+    variant_days, traffic_days = stories.daily_grains(events(spark, wh), first, yesterday)
+    variant_days, traffic_days = variant_days.persist(), traffic_days.persist()
+    try:
+        for name in due:
+            lo, hi, rule = windows[name]
+            report = stories.report_from_grains(variant_days, traffic_days, lo, hi, rule)
+            sinks.replace_snapshot(report, wh.path(name))
+            rows = spark.read.parquet(wh.path(name)).count()
+            _log(spark, wh, name, "reporting", True, rows, run_date)
+            results.append(StepResult(name, run_date, True, "replaced", rows))
+    finally:
+        variant_days.unpersist()
+        traffic_days.unpersist()
+    order = list(windows)
+    return sorted(results, key=lambda r: order.index(r.table))
+
+
 def daily_run(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> list[StepResult]:
     """The daily entry point: reports, then paths, enrichment and totals, in order."""
-    results = [run_story_report(spark, wh, name, run_date) for name in REPORTS]
+    results = run_story_reports(spark, wh, run_date)
     results.append(run_purchase_paths(spark, wh, run_date))
     results.append(run_enrichment(spark, wh, run_date))
     results.append(merge_day(spark, wh, run_date))

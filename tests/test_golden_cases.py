@@ -223,3 +223,25 @@ def test_conversion_window_edges(spark):
     for limit in (2_000_000, 0):
         got = conversion_rate(ev, run, "article_id", days=40, broadcast_row_limit=limit).collect()
         assert [(r["article_id"], r["readers"], r["buyers"]) for r in got] == [(1, 4, 2)]
+
+
+def test_reports_rolled_up_from_daily_grains(spark, sf001):
+    from storylens.sources import tables
+    from storylens import catalog
+    from tests.compare import normalized
+
+    ev = tables.web_events(spark, sf001)
+    d = catalog.default_report_date(spark, sf001)
+    windows = stories.report_windows(d)
+    first = min(w[0] for w in windows.values())
+    variant_days, traffic_days = stories.daily_grains(ev, first, d - dt.timedelta(days=1))
+    singles = {
+        "story_report_7d": stories.story_report_7d,
+        "story_report_30d": stories.story_report_30d,
+        "story_report_90d": stories.story_report_90d,
+        "story_report_yesterday": stories.story_report_yesterday,
+        "story_report_ytd": stories.story_report_ytd,
+    }
+    for name, (lo, hi, rule) in windows.items():
+        rolled = stories.report_from_grains(variant_days, traffic_days, lo, hi, rule)
+        assert normalized(rolled.collect()) == normalized(singles[name](ev, d).collect()), name
