@@ -4,5 +4,4 @@ SELECT event_day, device.category AS category,
        count(DISTINCT user_pseudo_id) FILTER (WHERE event_name = 'page_view') AS users,
        count(*) FILTER (WHERE event_name = 'purchase_complete') AS purchases
 FROM web_events
-WHERE event_name IN ('page_view', 'purchase_complete')
 GROUP BY event_day, device.category

@@ -4,5 +4,4 @@ SELECT traffic_source.source AS source, traffic_source.medium AS medium,
        count(DISTINCT user_pseudo_id) FILTER (WHERE event_name = 'page_view') AS readers,
        count(*) FILTER (WHERE event_name = 'purchase_complete') AS purchases,
        count(DISTINCT user_pseudo_id) FILTER (WHERE event_name = 'purchase_complete') AS buyers
-FROM web_events WHERE event_name IN ('page_view', 'purchase_complete')
-GROUP BY 1, 2
+FROM web_events GROUP BY 1, 2

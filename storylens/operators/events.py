@@ -125,7 +125,7 @@ def purchase_events(events: DataFrame, day: dt.date | None = None) -> DataFrame:
     if day is not None:
         rows = scan_event_day(rows, day)
     return rows.select(
-        F.to_date("event_date", "yyyyMMdd").alias("purchase_date"),
+        F.try_to_date("event_date", "yyyyMMdd").alias("purchase_date"),
         param_int("dti_id").alias("sub_id"),
         session_key("user_pseudo_id", param_int("ga_session_id")).alias("session_id"),
         "user_pseudo_id",

@@ -167,8 +167,8 @@ def reader_retention_cohorts(events: DataFrame) -> DataFrame:
 
 
 def device_traffic(events: DataFrame) -> DataFrame:
-    """Per day and device category: page views, readers and purchases."""
-    rows = events.where(F.col("event_name").isin(PAGE_VIEW, PURCHASE)).select(
+    """Per day and device category with any rows: page views, readers and purchases."""
+    rows = events.select(
         "event_day",
         F.col("device").getField("category").alias("category"),
         "event_name",
@@ -205,8 +205,9 @@ def performance_by(report: DataFrame, col: str) -> DataFrame:
 
 
 def traffic_source_purchases(events: DataFrame) -> DataFrame:
-    """Per acquisition source and medium: page views, readers, purchases, buyers."""
-    rows = events.where(F.col("event_name").isin(PAGE_VIEW, PURCHASE)).select(
+    """Per acquisition source and medium with any rows: page views, readers,
+    purchases and buyers over the whole export."""
+    rows = events.select(
         F.col("traffic_source").getField("source").alias("source"),
         F.col("traffic_source").getField("medium").alias("medium"),
         "event_name",
