@@ -148,13 +148,17 @@ def is_all_digits(col: str | Column) -> Column:
     return _c(col).rlike(r"\A[0-9]+\z")
 
 
-def epoch_to_timestamp(micros: str | Column) -> Column:
-    """Epoch microseconds as a UTC wall-clock ``TIMESTAMP_NTZ``.
+def epoch_to_timestamp(value: str | Column, unit: str = "micros") -> Column:
+    """Epoch microseconds (or ``unit="millis"``) as a UTC wall-clock ``TIMESTAMP_NTZ``.
 
     Unlike ``timestamp_micros``, the result does not depend on the session
     time zone.
     """
-    return F.timestamp_add("MICROSECOND", _c(micros), F.expr(_EPOCH_NTZ))
+    if unit == "millis":
+        return F.timestamp_add("MILLISECOND", _c(value), F.expr(_EPOCH_NTZ))
+    if unit != "micros":
+        raise ValueError(f"unknown epoch unit {unit!r}")
+    return F.timestamp_add("MICROSECOND", _c(value), F.expr(_EPOCH_NTZ))
 
 
 def local_datetime(micros: str | Column, tz: str) -> Column:

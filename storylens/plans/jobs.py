@@ -15,12 +15,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 from dataclasses import dataclass
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens import schemas
-from storylens.config import Settings
+from storylens.config import REPORT_TZ, Settings
 from storylens.functions import iso_text_to_date
 from storylens.operators import attribution, readiness, stories
 from storylens.sources import sinks
@@ -34,6 +35,16 @@ REPORTS = {
 }
 
 
+def run_date_at(instant: dt.datetime, tz: str = REPORT_TZ) -> dt.date:
+    """The run date of a job started at ``instant``: its calendar day in ``tz``.
+
+    The jobs never read the clock themselves; a scheduler passes this.
+    """
+    if instant.tzinfo is None:
+        raise ValueError("instant needs a time zone")
+    return instant.astimezone(ZoneInfo(tz)).date()
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Where the jobs read the event export and write their tables."""

@@ -90,3 +90,15 @@ def test_days_before_ignores_session_time_zone(spark):
             assert [r[0] for r in df.select(days_before("v", "p")).collect()] == [0, -1, -1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_epoch_units_and_run_dates(spark):
+    from storylens.functions import epoch_to_timestamp
+    from storylens.plans.jobs import run_date_at
+
+    df = spark.createDataFrame([(1_700_000_000_123_456, 1_700_000_000_123)], "us long, ms long")
+    r = df.select(epoch_to_timestamp("us").alias("a"), epoch_to_timestamp("ms", "millis").alias("b")).first()
+    assert r["a"] == dt.datetime(2023, 11, 14, 22, 13, 20, 123456)
+    assert r["b"] == dt.datetime(2023, 11, 14, 22, 13, 20, 123000)
+    # 03:00 UTC on 10 March is still 9 March in Chicago.
+    assert run_date_at(dt.datetime(2026, 3, 10, 3, 0, tzinfo=dt.timezone.utc)) == dt.date(2026, 3, 9)

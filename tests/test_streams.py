@@ -77,3 +77,25 @@ def test_purchase_path_stream_pairs_rows_from_different_batches(spark, sf001, sc
 def test_event_stream_reads_declared_schema(spark, sf001):
     s = stream_sources.event_stream(spark, sf001)
     assert s.isStreaming and s.schema == WEB_EVENTS
+
+
+def test_running_totals_stream_ignores_a_day_loaded_twice(spark, sf001, scratch):
+    from storylens.streaming import totals as stream_totals
+
+    inbox = os.path.join(scratch, "loads")
+    os.makedirs(inbox)
+    paths = tables.path_loads(spark, sf001)
+    days = sorted(r[0] for r in paths.select("purchase_date").distinct().collect())
+    first_half, second_half = days[: len(days) // 2], days[len(days) // 2 :]
+    root = os.path.join(scratch, "totals")
+    # The second half arrives, then the first half, then the first half again.
+    for i, chunk in enumerate([second_half, first_half, first_half]):
+        staged = os.path.join(scratch, f"stage-{i}")
+        paths.where(F.col("purchase_date").isin(chunk)).coalesce(1).write.parquet(staged)
+        name = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+        shutil.copyfile(os.path.join(staged, name), os.path.join(inbox, f"path_loads-{i}.parquet"))
+        q = stream_totals.start_running_totals(stream_sources.path_load_stream(spark, inbox), root, ALL)
+        q.awaitTermination()
+    got = stream_totals.running_totals_result(spark, root)
+    _, expected = duckdb_rows(sf001, catalog.sql_statements()["stream_running_totals"])
+    assert _rows(got) == normalized(expected)
