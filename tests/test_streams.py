@@ -99,3 +99,22 @@ def test_running_totals_stream_ignores_a_day_loaded_twice(spark, sf001, scratch)
     got = stream_totals.running_totals_result(spark, root)
     _, expected = duckdb_rows(sf001, catalog.sql_statements()["stream_running_totals"])
     assert _rows(got) == normalized(expected)
+
+
+def test_compacted_log_reads_the_same(spark, sf001, scratch):
+    from storylens.streaming import state_log
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    staged = _split_export(spark, sf001, scratch)
+    root = os.path.join(scratch, "story")
+    log = os.path.join(root, "log")
+    keys = ["event_day", "article_id", "user_pseudo_id", "ga_session_id"]
+    for i, path in enumerate(staged):
+        _publish(path, inbox, i)
+        stream_traffic.start_story_traffic(stream_sources.event_stream(spark, inbox), root, ALL).awaitTermination()
+        if i == 1:
+            assert state_log.compact(spark, log, stream_traffic.STORY_GRAIN, keys) is not None
+    expected = traffic.daily_story_traffic(tables.web_events(spark, sf001))
+    got = stream_traffic.story_traffic_result(spark, root)
+    assert _rows(got.select(*expected.columns)) == _rows(expected)
