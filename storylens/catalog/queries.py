@@ -281,9 +281,19 @@ def daily_run(spark: SparkSession, folder: str, run_date: dt.date | None = None)
     day_paths = attribution.paths_of_day(paths, yesterday)
     paths_loaded = not day_paths.isEmpty()
     rows = []
-    for name, fn in jobs.REPORTS.items():
-        report = fn(ev, d, ordered=False)
-        rows.append((name, d, events_ready, "replace", report.count() if events_ready else None))
+    windows = stories.report_windows(d)
+    grains = None
+    if events_ready:
+        first = min(w[0] for w in windows.values())
+        grains = [g.persist() for g in stories.daily_grains(ev, first, yesterday)]
+    for name, (lo, hi, rule) in windows.items():
+        n = None
+        if grains is not None:
+            n = stories.report_from_grains(*grains, lo, hi, rule, ordered=False).count()
+        rows.append((name, d, events_ready, "replace", n))
+    if grains is not None:
+        for g in grains:
+            g.unpersist()
     new_paths = attribution.purchase_paths(ev, d)
     path_step = events_ready and not paths_loaded
     rows.append(("purchase_paths", d, path_step, "append", new_paths.count() if path_step else None))
