@@ -102,3 +102,18 @@ def test_epoch_units_and_run_dates(spark):
     assert r["b"] == dt.datetime(2023, 11, 14, 22, 13, 20, 123000)
     # 03:00 UTC on 10 March is still 9 March in Chicago.
     assert run_date_at(dt.datetime(2026, 3, 10, 3, 0, tzinfo=dt.timezone.utc)) == dt.date(2026, 3, 9)
+
+
+def test_strict_modes_raise(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("event_params", EVENT_PARAMS)])
+    twice = spark.createDataFrame([([("article_id", (None, 5)), ("article_id", (None, 6))],)], schema)
+    assert twice.select(param_int("article_id")).first()[0] == 5
+    with pytest.raises(Exception, match="more than once"):
+        twice.select(param_int("article_id", strict=True)).collect()
+    bad = _one_col(spark, ["february 30, 2024"])
+    assert bad.select(parse_long_date("c")).first()[0] is None
+    with pytest.raises(Exception, match="unparseable date"):
+        bad.select(parse_long_date("c", strict=True)).collect()
