@@ -8,10 +8,14 @@ The two halves count different populations on purpose: traffic counts
 every production page view carrying the article id (comment pages and
 non-story pages too), while variants only come from story pages.
 
-Plan shape: both halves are partial-aggregated before their shuffle, the
-top variant is a ``row_number() = 1`` window (Spark applies the limit on
-both sides of the shuffle), and the two halves meet in a join on
-``article_id`` whose inputs are already hash-partitioned on it.
+Plan shape of :func:`story_report`: one scan of the window feeds one
+aggregation with two grouping sets (story and variant; story, reader and
+session), partially aggregated before its shuffle; one more aggregation per
+story (spread by reader for the distinct count, so a hot story does not
+land in one task) takes the traffic counts and the top variant.  The
+separate building blocks (:func:`story_variants`, :func:`dominant_variant`,
+:func:`count_traffic`) serve the variant queries and the day-keyed grains
+of the daily run.
 """
 
 from __future__ import annotations
@@ -25,9 +29,9 @@ from pyspark.sql import functions as F
 from storylens.config import NONPRODUCTION_MARKERS, PAGE_VIEW
 from storylens.functions import (
     canonical_url,
-    has_plain_date,
     clean_section,
     clean_subsection,
+    has_plain_date,
     param_int,
     param_string,
     publish_hour,
@@ -304,6 +308,86 @@ def order_by_pageviews(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc_nulls_last("pageviews"), F.asc_nulls_last("article_id"))
 
 
+def _report_groups(events: DataFrame, first: dt.date, last: dt.date, url_rule: UrlRule) -> DataFrame:
+    """Both halves of a report from one scan: one aggregation with two
+    grouping sets, (story, cleaned variant) and (story, reader, session).
+
+    Variant groups count story-page views (``views``); reader groups count
+    all production views (``n_all``) and those with a plain publish date
+    (``n_plain``).  ``grouping(user_pseudo_id) = 1`` marks variant groups.
+    Spark expands each row once per set before the partial aggregation, so
+    the export is read and shuffled once for both halves.
+    """
+    flat = page_views(events, first, last).select(
+        "user_pseudo_id",
+        param_int("article_id").alias("article_id"),
+        param_int("ga_session_id").alias("ga_session_id"),
+        *[
+            param_string(k).alias(k)
+            for k in (
+                "full_url",
+                "author",
+                "publish_date",
+                "time_published",
+                "page_section",
+                "all_sections",
+                "subsection",
+                "page_level",
+                "content_source",
+                "page_name",
+            )
+        ],
+    )
+    rows = production_only(flat).select(
+        "user_pseudo_id",
+        "article_id",
+        "ga_session_id",
+        url_rule(F.col("full_url")).alias("full_url"),
+        "author",
+        "publish_date",
+        "time_published",
+        clean_section("page_section").alias("page_section"),
+        "all_sections",
+        clean_subsection("subsection").alias("subsection"),
+        "page_level",
+        "content_source",
+        "page_name",
+        has_plain_date("publish_date").alias("plain_date"),
+        F.coalesce(
+            has_plain_date("publish_date")
+            & (F.col("page_level") == "story")
+            & (F.col("subsection") != "comments"),
+            F.lit(False),
+        ).alias("variant_view"),
+    )
+    variant_set = list(VARIANT_KEYS)
+    reader_set = ["article_id", "user_pseudo_id", "ga_session_id"]
+    columns = variant_set + ["user_pseudo_id", "ga_session_id"]
+    return rows.groupingSets([variant_set, reader_set], *columns).agg(
+        F.count_if("variant_view").alias("views"),
+        F.count(F.lit(1)).alias("n_all"),
+        F.count_if("plain_date").alias("n_plain"),
+        F.grouping("user_pseudo_id").alias("is_variant"),
+    )
+
+
+# Columns whose order decides ties between equally viewed variants.  The
+# weekday and the 24-hour publish hour follow from publish_date and
+# time_published, which come before them, so they never decide a tie.
+DECIDING = (
+    "full_url",
+    "author",
+    "publish_date",
+    "time_published",
+    "page_section",
+    "all_sections",
+    "subsection",
+    "page_level",
+    "content_source",
+    "page_name",
+)
+
+
 def story_report(
     events: DataFrame,
     first: dt.date,
@@ -312,13 +396,50 @@ def story_report(
     url_rule: UrlRule = canonical_url,
     ordered: bool = True,
 ) -> DataFrame:
-    """One row per story seen on a story page in ``[first, last]``."""
-    top = dominant_variant(story_variants(events, first, last, url_rule)).drop("views")
-    traffic = count_traffic(traffic_rows(events, first, last, traffic_requires_publish_date))
-    report = attach_traffic(top, traffic)
+    """One row per story seen on a story page in ``[first, last]``.
+
+    One scan feeds one aggregation with two grouping sets; a second
+    aggregation per story then takes the traffic counts from the reader
+    groups and the top variant from the variant groups, as the minimum of
+    (fewest negative views, then each deciding column ascending with NULLs
+    last).  So the export is read and shuffled once for the whole report.
+    """
+    groups = _report_groups(events, first, last, url_rule)
+    count_col = "n_plain" if traffic_requires_publish_date else "n_all"
+    is_variant = (F.col("is_variant") == 1) & (F.col("views") > 0)
+    is_reader = (F.col("is_variant") == 0) & (F.col(count_col) > 0)
+    rank_key = [(-F.col("views")).alias("neg_views")]
+    for c in DECIDING:
+        rank_key += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    per_story = groups.groupBy("article_id").agg(
+        F.min(F.when(is_variant, F.struct(*rank_key))).alias("top"),
+        F.sum(F.when(is_reader, F.col(count_col))).cast("bigint").alias("pageviews"),
+        F.count(
+            F.when(is_reader & F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull(), F.lit(1))
+        ).alias("sessions"),
+        F.countDistinct(F.when(is_reader, F.col("user_pseudo_id"))).alias("users"),
+    ).where(F.col("top").isNotNull())
+    has_traffic = F.col("pageviews").isNotNull()
+    flat = per_story.select(
+        "article_id",
+        *[F.col("top").getField(c).alias(c) for c in DECIDING],
+        "pageviews",
+        F.when(has_traffic, F.col("sessions")).alias("sessions"),
+        F.when(has_traffic, F.col("users")).alias("users"),
+    )
+    report = _report_columns(with_derived_metadata(flat))
     return order_by_pageviews(report) if ordered else report
 
 
+def _report_columns(rows: DataFrame) -> DataFrame:
+    """Report columns in order; the row of views without an article id keeps
+    only its headline."""
+    known = F.col("article_id").isNotNull()
+    return rows.select(
+        *[F.col(c) if c in ("article_id", "page_name") else F.when(known, F.col(c)).alias(c) for c in REPORT_COLUMNS]
+    )
+
+
 def story_report_days(events: DataFrame, run_date: dt.date, days: int, **kw) -> DataFrame:
     """Report over the ``days`` days before ``run_date``.
 
