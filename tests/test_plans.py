@@ -40,3 +40,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     for line in plan.splitlines():
         if line.startswith("ReadSchema:"):
             assert "device" not in line and "traffic_source" not in line
+
+
+@pytest.mark.parametrize("name", ["story_report_30d", "story_report_7d", "story_report_ytd"])
+def test_story_report_reads_the_export_once(spark, sf001, name):
+    plan = _plan(getattr(catalog, name)(spark, sf001))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
