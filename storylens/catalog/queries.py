@@ -282,18 +282,17 @@ def daily_run(spark: SparkSession, folder: str, run_date: dt.date | None = None)
     paths_loaded = not day_paths.isEmpty()
     rows = []
     windows = stories.report_windows(d)
-    grains = None
+    table = None
     if events_ready:
         first = min(w[0] for w in windows.values())
-        grains = [g.persist() for g in stories.daily_grains(ev, first, yesterday)]
+        table = stories.daily_grain_table(ev, first, yesterday).persist()
     for name, (lo, hi, rule) in windows.items():
         n = None
-        if grains is not None:
-            n = stories.report_from_grains(*grains, lo, hi, rule, ordered=False).count()
+        if table is not None:
+            n = stories.report_from_grains(*stories.split_grains(table), lo, hi, rule, ordered=False).count()
         rows.append((name, d, events_ready, "replace", n))
-    if grains is not None:
-        for g in grains:
-            g.unpersist()
+    if table is not None:
+        table.unpersist()
     new_paths = attribution.purchase_paths(ev, d)
     path_step = events_ready and not paths_loaded
     rows.append(("purchase_paths", d, path_step, "append", new_paths.count() if path_step else None))

@@ -482,38 +482,91 @@ def metadata_variant_counts(variants: DataFrame) -> DataFrame:
     )
 
 
-def daily_grains(events: DataFrame, first: dt.date, last: dt.date, url_rule: UrlRule = canonical_url):
-    """Two compact day-keyed tables from one pass over ``[first, last]``:
-
-    * views per export day and cleaned metadata variant;
-    * views per export day, story, reader and session, with whether the
-      publish date was plain (present, no ``:``).
-
-    Any report whose window lies inside ``[first, last]`` can be rolled up
-    from them exactly, distinct counts included, so a daily run reads the
-    event export once for all of its reports.
-    """
-    variant_days = (
-        variant_rows_with_day(events, first, last, url_rule)
-        .groupBy("event_day", *VARIANT_KEYS)
-        .agg(F.count(F.lit(1)).alias("views"))
-    )
+def daily_grain_table(events: DataFrame, first: dt.date, last: dt.date, url_rule: UrlRule = canonical_url) -> DataFrame:
+    """Both day-keyed grains of :func:`daily_grains` in one table, from one
+    scan of ``[first, last]`` (one aggregation with two grouping sets);
+    ``is_variant`` tells the two kinds of rows apart.  Persist it, then split
+    it with :func:`split_grains`."""
     flat = page_views(events, first, last).select(
         "event_day",
         "user_pseudo_id",
         param_int("article_id").alias("article_id"),
         param_int("ga_session_id").alias("ga_session_id"),
-        param_string("full_url").alias("full_url"),
-        has_plain_date(param_string("publish_date")).alias("plain_date"),
+        *[
+            param_string(k).alias(k)
+            for k in (
+                "full_url",
+                "author",
+                "publish_date",
+                "time_published",
+                "page_section",
+                "all_sections",
+                "subsection",
+                "page_level",
+                "content_source",
+                "page_name",
+            )
+        ],
     )
-    traffic_days = (
-        production_only(flat)
-        .groupBy("event_day", "article_id", "user_pseudo_id", "ga_session_id", "plain_date")
-        .agg(F.count(F.lit(1)).alias("n"))
+    rows = production_only(flat).select(
+        "event_day",
+        "user_pseudo_id",
+        "article_id",
+        "ga_session_id",
+        url_rule(F.col("full_url")).alias("full_url"),
+        "author",
+        "publish_date",
+        "time_published",
+        clean_section("page_section").alias("page_section"),
+        "all_sections",
+        clean_subsection("subsection").alias("subsection"),
+        "page_level",
+        "content_source",
+        "page_name",
+        has_plain_date("publish_date").alias("plain_date"),
+        F.coalesce(
+            has_plain_date("publish_date")
+            & (F.col("page_level") == "story")
+            & (F.col("subsection") != "comments"),
+            F.lit(False),
+        ).alias("variant_view"),
+    )
+    variant_set = ["event_day", *VARIANT_KEYS]
+    reader_set = ["event_day", "article_id", "user_pseudo_id", "ga_session_id", "plain_date"]
+    columns = variant_set + ["user_pseudo_id", "ga_session_id", "plain_date"]
+    return rows.groupingSets([variant_set, reader_set], *columns).agg(
+        F.count_if("variant_view").alias("views"),
+        F.count(F.lit(1)).alias("n"),
+        F.grouping("user_pseudo_id").alias("is_variant"),
+    )
+
+
+def split_grains(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The variant grain and the reader grain of :func:`daily_grain_table`."""
+    variant_days = table.where((F.col("is_variant") == 1) & (F.col("views") > 0)).select(
+        "event_day", *VARIANT_KEYS, "views"
+    )
+    traffic_days = table.where(F.col("is_variant") == 0).select(
+        "event_day", "article_id", "user_pseudo_id", "ga_session_id", "plain_date", "n"
     )
     return variant_days, traffic_days
 
 
+def daily_grains(events: DataFrame, first: dt.date, last: dt.date, url_rule: UrlRule = canonical_url):
+    """Two compact day-keyed tables over ``[first, last]``:
+
+    * views per export day and cleaned metadata variant;
+    * views per export day, story, reader and session, with whether the
+      publish date was plain (present, no ``:``).
+
+    Any report whose window lies inside ``[first, last]`` can be rolled up
+    from them exactly, distinct counts included.  Both come from
+    :func:`daily_grain_table`; persisting that table first makes one scan of
+    the export serve every report of a daily run.
+    """
+    return split_grains(daily_grain_table(events, first, last, url_rule))
+
+
 def report_from_grains(
     variant_days: DataFrame,
     traffic_days: DataFrame,

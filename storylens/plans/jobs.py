@@ -209,8 +209,8 @@ def run_story_reports(spark: SparkSession, wh: Warehouse, run_date: dt.date) ->
     """Rebuilds every due story report from one pass over the event export.
 
     The reports' windows overlap (the 90-day and year-to-date windows hold
-    the others), so the export is read once into two compact day-keyed
-    grains, kept for the run, and each report is rolled up from them.
+    the others), so the export is read once into one table of compact
+    day-keyed grains, kept for the run, and each report is rolled up from it.
     """
     yesterday = run_date - dt.timedelta(days=1)
     windows = stories.report_windows(run_date)
@@ -223,8 +223,8 @@ def run_story_reports(spark: SparkSession, wh: Warehouse, run_date: dt.date) ->
     if not due:
         return results
     first = min(windows[name][0] for name in due)
-    variant_days, traffic_days = stories.daily_grains(events(spark, wh), first, yesterday)
-    variant_days, traffic_days = variant_days.persist(), traffic_days.persist()
+    grains = stories.daily_grain_table(events(spark, wh), first, yesterday).persist()
+    variant_days, traffic_days = stories.split_grains(grains)
     try:
         for name in due:
             lo, hi, rule = windows[name]
@@ -234,8 +234,7 @@ def run_story_reports(spark: SparkSession, wh: Warehouse, run_date: dt.date) ->
             _log(spark, wh, name, "reporting", True, rows, run_date)
             results.append(StepResult(name, run_date, True, "replaced", rows))
     finally:
-        variant_days.unpersist()
-        traffic_days.unpersist()
+        grains.unpersist()
     order = list(windows)
     return sorted(results, key=lambda r: order.index(r.table))
 
