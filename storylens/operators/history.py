@@ -94,19 +94,11 @@ def daily_story_deltas(events: DataFrame, paths: DataFrame, days: DataFrame) ->
     """
     bounds = days.agg(F.min("day"), F.max("day")).first()
     first, last = bounds
-    keep = days.select(F.col("day").alias("event_day"))
-    variants = (
-        stories.variant_rows_with_day(events, first, last)
-        .join(keep, "event_day", "left_semi")
-        .groupBy("event_day", *stories.VARIANT_KEYS)
-        .agg(F.count(F.lit(1)).alias("views"))
-    )
-    top = _top_by(stories.with_derived_metadata(variants), ["event_day", "article_id"])
-    traffic = stories.count_traffic(
-        stories.traffic_rows_with_day(events, first, last).join(keep, "event_day", "left_semi"),
-        by=("event_day", "article_id"),
-    )
-    report = top.join(traffic, ["event_day", "article_id"], "left")
+    # Days of the range that are not merged drop out before the shuffle;
+    # one row per day of a bounded range is safe to broadcast.
+    keep = F.broadcast(days.select(F.col("day").alias("event_day")).distinct())
+    events_kept = events.join(keep, "event_day", "left_semi")
+    report = stories.story_report(events_kept, first, last, ordered=False, by_day=True)
     known = F.col("article_id").isNotNull()
     s = report.select(
         F.col("event_day").alias("s_day"),

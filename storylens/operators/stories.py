@@ -308,7 +308,9 @@ def order_by_pageviews(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc_nulls_last("pageviews"), F.asc_nulls_last("article_id"))
 
 
-def _report_groups(events: DataFrame, first: dt.date, last: dt.date, url_rule: UrlRule) -> DataFrame:
+def _report_groups(
+    events: DataFrame, first: dt.date, last: dt.date, url_rule: UrlRule, by_day: bool = False
+) -> DataFrame:
     """Both halves of a report from one scan: one aggregation with two
     grouping sets, (story, cleaned variant) and (story, reader, session).
 
@@ -318,7 +320,9 @@ def _report_groups(events: DataFrame, first: dt.date, last: dt.date, url_rule: U
     Spark expands each row once per set before the partial aggregation, so
     the export is read and shuffled once for both halves.
     """
+    day = ["event_day"] if by_day else []
     flat = page_views(events, first, last).select(
+        *day,
         "user_pseudo_id",
         param_int("article_id").alias("article_id"),
         param_int("ga_session_id").alias("ga_session_id"),
@@ -339,6 +343,7 @@ def _report_groups(events: DataFrame, first: dt.date, last: dt.date, url_rule: U
         ],
     )
     rows = production_only(flat).select(
+        *day,
         "user_pseudo_id",
         "article_id",
         "ga_session_id",
@@ -360,8 +365,8 @@ def _report_groups(events: DataFrame, first: dt.date, last: dt.date, url_rule: U
             F.lit(False),
         ).alias("variant_view"),
     )
-    variant_set = list(VARIANT_KEYS)
-    reader_set = ["article_id", "user_pseudo_id", "ga_session_id"]
+    variant_set = day + list(VARIANT_KEYS)
+    reader_set = day + ["article_id", "user_pseudo_id", "ga_session_id"]
     columns = variant_set + ["user_pseudo_id", "ga_session_id"]
     return rows.groupingSets([variant_set, reader_set], *columns).agg(
         F.count_if("variant_view").alias("views"),
@@ -395,6 +400,7 @@ def story_report(
     traffic_requires_publish_date: bool = True,
     url_rule: UrlRule = canonical_url,
     ordered: bool = True,
+    by_day: bool = False,
 ) -> DataFrame:
     """One row per story seen on a story page in ``[first, last]``.
 
@@ -403,15 +409,19 @@ def story_report(
     groups and the top variant from the variant groups, as the minimum of
     (fewest negative views, then each deciding column ascending with NULLs
     last).  So the export is read and shuffled once for the whole report.
+
+    With ``by_day=True`` every export day of the range gets its own one-day
+    report, keyed by ``event_day``, still from one scan.
     """
-    groups = _report_groups(events, first, last, url_rule)
+    groups = _report_groups(events, first, last, url_rule, by_day)
+    day = ["event_day"] if by_day else []
     count_col = "n_plain" if traffic_requires_publish_date else "n_all"
     is_variant = (F.col("is_variant") == 1) & (F.col("views") > 0)
     is_reader = (F.col("is_variant") == 0) & (F.col(count_col) > 0)
     rank_key = [(-F.col("views")).alias("neg_views")]
     for c in DECIDING:
         rank_key += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
-    per_story = groups.groupBy("article_id").agg(
+    per_story = groups.groupBy(*day, "article_id").agg(
         F.min(F.when(is_variant, F.struct(*rank_key))).alias("top"),
         F.sum(F.when(is_reader, F.col(count_col))).cast("bigint").alias("pageviews"),
         F.count(
@@ -421,22 +431,24 @@ def story_report(
     ).where(F.col("top").isNotNull())
     has_traffic = F.col("pageviews").isNotNull()
     flat = per_story.select(
+        *day,
         "article_id",
         *[F.col("top").getField(c).alias(c) for c in DECIDING],
         "pageviews",
         F.when(has_traffic, F.col("sessions")).alias("sessions"),
         F.when(has_traffic, F.col("users")).alias("users"),
     )
-    report = _report_columns(with_derived_metadata(flat))
+    report = _report_columns(with_derived_metadata(flat), day)
     return order_by_pageviews(report) if ordered else report
 
 
-def _report_columns(rows: DataFrame) -> DataFrame:
+def _report_columns(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Report columns in order; the row of views without an article id keeps
     only its headline."""
     known = F.col("article_id").isNotNull()
     return rows.select(
-        *[F.col(c) if c in ("article_id", "page_name") else F.when(known, F.col(c)).alias(c) for c in REPORT_COLUMNS]
+        *(keys or []),
+        *[F.col(c) if c in ("article_id", "page_name") else F.when(known, F.col(c)).alias(c) for c in REPORT_COLUMNS],
     )
 
 
