@@ -27,7 +27,6 @@ from storylens.operators import (
 from storylens.operators import paths as paths_ops
 from storylens.operators import events as events_ops
 from storylens.operators.events import day_window
-from storylens.plans import jobs
 from storylens.sources import export_load, tables
 from storylens.sources.checkpoints import ensure_checkpoint_dir
 from storylens.streaming import paths as stream_paths
