@@ -24,6 +24,8 @@ from storylens.llm.storage import stored
 
 MAGIC = b"\x1f\x8b\x08"
 BLOCK = 1 << 20
+#: Beyond this number of ranges, tasks read several.
+MOST_TASKS = 20_000
 REVISIT = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload binary, payload_bytes bigint, payload_digest string"
 
@@ -70,7 +72,7 @@ def parsed(data: bytes) -> tuple:
     return (
         _page_id(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), fields["WARC-Type"],
         _page_id(fields.get("WARC-Refers-To")), None if revisit else payload, size, stated,
-    )
+    )
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -148,7 +150,7 @@ def members(source: pa.NativeFile, start: int, end: int, size: int) -> Iterator[
             at += len(block) - 2
 
 
-def read_archives(files: DataFrame, scheme: str = "file:///", range_bytes: int = 32 << 20) -> DataFrame:
+def read_archives(files: DataFrame, scheme: str = "file:///", range_bytes: int = 16 << 20) -> DataFrame:
     """The records of the archives in ``files(path, bytes)``, one row each.
 
     ``scheme`` is a URI of the store that holds them.  Files are cut into ranges
@@ -177,4 +179,5 @@ def read_archives(files: DataFrame, scheme: str = "file:///", range_bytes: int =
                     if rows:
                         yield batch_of(rows)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    tasks = ranges.count()  # a number that is given keeps small ranges from being read by one task
+    return ranges.repartition(max(1, min(tasks, MOST_TASKS)), "path", "start").mapInArrow(read, RECORDS)

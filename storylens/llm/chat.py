@@ -48,6 +48,8 @@ def violations(value: object, schema: dict, place: str = "arguments") -> list[st
     """
     if _reference(value):
         return []
+    if isinstance(value, float) and value.is_integer():
+        value = int(value)
     kind = schema.get("type")
     if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
         return [f"{place}: not {kind}"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storylens.llm.storage import stored
+from storylens.llm.storage import stored, unused_name
 
 
 def _line_hash(line: Column) -> Column:
@@ -38,12 +38,13 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     of lines taken out of each row, replacing one of that name.
     """
     frequent = stored(boilerplate_lines(docs, site, text, ratio, min_pages), "boilerplate")
-    frequent = frequent.select(F.col("site").alias("__site"), F.col("lines").alias("__lines"))
+    own, common, kept = (unused_name(docs, name) for name in ("site_", "common_", "kept_"))
+    frequent = frequent.select(F.col("site").alias(own), F.col("lines").alias(common))
     lines = F.split(F.col(text).cast("string"), "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("__lines", _line_hash(line)))
-    joined = docs.join(frequent, F.col(site).eqNullSafe(F.col("__site")), "left")
-    joined = joined.withColumn("__kept", F.when(F.col("__lines").isNotNull(), kept))
+    rest = F.filter(lines, lambda line: ~F.array_contains(common, _line_hash(line)))
+    joined = docs.join(frequent, F.col(site).eqNullSafe(F.col(own)), "left")
+    joined = joined.withColumn(kept, F.when(F.col(common).isNotNull(), rest))
     if dropped:
-        joined = joined.withColumn(dropped, F.coalesce(F.size(lines) - F.size("__kept"), F.lit(0)))
-    cleaned = F.when(F.col("__kept").isNull(), F.col(text)).otherwise(F.array_join("__kept", "\n"))
-    return joined.withColumn(text, cleaned).drop("__site", "__lines", "__kept")
+        joined = joined.withColumn(dropped, F.coalesce(F.size(lines) - F.size(kept), F.lit(0)))
+    cleaned = F.when(F.col(kept).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    return joined.withColumn(text, cleaned).drop(own, common, kept)

@@ -14,7 +14,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storylens.llm.storage import stored
+from storylens.llm.storage import stored, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source that one task sorts.
@@ -129,6 +129,6 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Rows of ``docs`` without a place in the plan go.  ``doc_id`` must be unique
     in ``docs``.
     """
-    due = plan.select(F.col("doc_id").alias("__doc_id"), F.explode("positions").alias("__position"))
-    joined = docs.join(due, F.col("doc_id") == F.col("__doc_id"))
-    return joined.orderBy("__position", "doc_id").drop("__doc_id", "__position")
+    own, position = unused_name(docs, "due_id"), unused_name(docs, "position")
+    due = plan.select(F.col("doc_id").alias(own), F.explode("positions").alias(position))
+    return docs.join(due, F.col("doc_id") == F.col(own)).orderBy(position, "doc_id").drop(own, position)

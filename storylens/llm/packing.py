@@ -19,7 +19,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,73 +37,72 @@ NEIGHBOURS = 128
 SHARD_DOCS, SHARD_TOKENS = 4_096, 8_000_000
 #: Tokens that one task packs, about.
 TASK_TOKENS = 16_000_000
+#: Texts whose ids are held before they are passed on.
+ENCODED_ROWS = 1_000
 
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-#: Words of printable Latin-1 signs, which the tokenizer only lowers and splits.
-_PLAIN = re.compile(r"[!-~\u00a1-\u00ac\u00ae-\u00ff]+")
+#: How the tokenizer splits lowered texts, and the same for texts of ASCII and Latin-1 letters.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_PIECE = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[^\t-\r a-z0-9ß-öø-ÿ]+")
+#: What only the tokenizer itself knows how to treat: any other sign, or the start of a special token.
+_OTHER = re.compile(r"[^\t-\r -~À-ÖØ-öø-ÿ]|<\|")
+_WORD = re.compile(r"[^\t-\r ]+")
 
 
 class Encoder:
-    """Texts to token ids, each word and each piece of a word encoded once.
+    """Texts to token ids, each piece of a text encoded once.
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its words in a row.  New words are split by the
-    tokenizer's own pattern and their new pieces encoded together.  A word with
-    rarer signs, or with the start of a special token, goes through the whole
-    tokenizer by itself.
+    The tokenizer lowers texts, drops white space and encodes the pieces between
+    by themselves, so a text's ids are those of its pieces in a row.  New pieces
+    are encoded together.  Words with signs beyond Latin-1 letters go through the
+    whole tokenizer.
     """
 
-    LIMIT = 600_000
+    LIMIT = 500_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]
-        self.split = regex.compile(split["pattern"]["Regex"] + r"|\n")
+        if json.dumps(SPLIT) not in self.tokenizer.to_str():
+            raise ValueError(f"the tokenizer in {path} splits texts by another pattern")
         signs = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.signs = {c: signs.pre_tokenize_str(chr(c))[0][0] for c in range(0xA1, 0x100)}
+        self.signs = {c: signs.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.model = Tokenizer(self.tokenizer.model)
         self.model.pre_tokenizer = WhitespaceSplit()
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[bytes, bytes] = {}
-
-    def _learn_pieces(self, pieces: list[str]) -> None:
-        found = self.model.encode(" ".join(pieces).translate(self.signs), add_special_tokens=False)
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        text = " ".join(pieces)
+        if _OTHER.search(text):
+            for piece in filter(_OTHER.search, pieces):
+                self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+            pieces = {p for p in pieces if not _OTHER.search(p)}
+            text = " ".join(pieces)
+        found = self.model.encode(text if text.isascii() else text.translate(self.signs), add_special_tokens=False)
         bounds = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces) + 1)) * 4
         ids = np.array(found.ids, "<u4").tobytes()
-        self.pieces.update(zip(pieces, (ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))))
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = []
-        for word in words:
-            text = word.decode("utf-8")
-            if b"<|" not in word and _PLAIN.fullmatch(text):
-                plain.append((word, text))
-            else:
-                self.words[word] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces = self.split.findall("\n".join(text for _, text in plain).lower())
-        if new := set(pieces) - self.pieces.keys() - {"\n"}:
-            self._learn_pieces(sorted(new))
-        self.pieces["\n"] = b""
-        lengths = np.fromiter(map(len, map(self.pieces.__getitem__, pieces)), np.int64, len(pieces))
-        ends = np.cumsum(lengths)
-        ids = b"".join(map(self.pieces.__getitem__, pieces))
-        breaks = [0, *ends[[p == "\n" for p in pieces]].tolist(), len(ids)]
-        self.words.update(zip((word for word, _ in plain), (ids[a:b] for a, b in zip(breaks[:-1], breaks[1:]))))
+        self.known.update(zip(pieces, (ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))))
+
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
+        if "<|" not in text if text.isascii() else not _OTHER.search(text):
+            return _PIECE.findall(text.lower())
+        return [p for w in _WORD.findall(text) for p in ([w] if _OTHER.search(w) else _PIECE.findall(w.lower()))]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text, little-endian unsigned 32-bit."""
-        for at in range(0, len(texts), 500):
-            split = [(t or "").encode("utf-8", "replace").split() for t in texts[at : at + 500]]
-            for known in (self.words, self.pieces):
-                if len(known) > self.LIMIT:
-                    known.clear()
-            if new := set().union(*split) - self.words.keys():
-                self._learn(sorted(new))
-            for words in split:
-                yield b"".join(map(self.words.__getitem__, words))
+        for at in range(0, len(texts), 200):
+            split = [self._pieces(t or "") for t in texts[at : at + 200]]
+            if len(self.known) > self.LIMIT:
+                self.known.clear()
+            new = set().union(*split) - self.known.keys()
+            for some in ({p for p in new if p.isascii()}, {p for p in new if not p.isascii()}):
+                if some:
+                    self._learn(some)
+            for pieces in split:
+                yield b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=1)
@@ -140,19 +138,21 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     The anchor is a term of the document.  Each term has its draw and the least
     wins, so documents share anchors as far as their rarer terms are alike.
 
-    A null text has the end id alone.  The tokenizer must lower and split texts
-    by a pattern that drops white space, then encode their bytes.
+    A null text has the end id alone.  The tokenizer must be one that
+    ``Encoder`` knows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
         draws, hashes = _term_draws(max(known.tokenizer.get_vocab_size(), end_id + 1))
         for batch in batches:
-            ids = [own + end for own in known.encode(batch.column("text").to_pylist())]
-            terms = (np.frombuffer(x, "<u4") for x in ids)
-            anchors = [int(hashes[x[np.argmin(draws[x])]]) for x in terms]
-            columns = [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(anchors, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "tokens", "anchor"])
+            for at in range(0, batch.num_rows, ENCODED_ROWS):
+                part = batch.slice(at, ENCODED_ROWS)
+                ids = [own + end for own in known.encode(part.column("text").to_pylist())]
+                terms = (np.frombuffer(x, "<u4") for x in ids)
+                anchors = [int(hashes[x[np.argmin(draws[x])]]) for x in terms]
+                columns = [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(anchors, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "tokens", "anchor"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, f"doc_id {kind}, ids binary, tokens bigint, anchor bigint")
@@ -275,6 +275,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int =
     mean_tokens = total / max(rows, 1)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # a worker that encoded before needs its memory for the index now
         packer = _Packer(window, TaskContext.get().partitionId() << 36)
         names: list = []
         ids: list[np.ndarray] = []

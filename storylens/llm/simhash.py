@@ -180,6 +180,8 @@ def close_pairs(prints: DataFrame, distance: int, sample_rows: int = 2_000, crow
     components.
     """
     total = prints.count()
+    if total < 2:
+        return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).where("a <> b")
     sample = prints.orderBy(F.xxhash64("fingerprint")).limit(sample_rows).toArrow().column(0).to_numpy()
     parts = plan_parts(sample.astype(np.int64).view(np.uint64), total, distance)
     index, probes = _keyed(prints, parts, False), _keyed(prints, parts, True)
