@@ -27,7 +27,8 @@ def pagerank(
 
     Ranks sum to 1.  Iterates until the remaining error, bounded by
     ``change * damping / (1 - damping)``, is below ``rel_tol`` times the
-    smallest possible rank ``(1 - damping) / N``, or ``max_iter`` iterations ran.
+    smallest possible rank ``(1 - damping) / N``; raises if ``max_iter``
+    iterations don't get there.
     """
     ensure_checkpoint_dir(spark)
     e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("edge_weight"))
@@ -66,5 +67,5 @@ def pagerank(
         ).first()
         ranks, dangling = step.drop("old"), stats["d"]
         if stats["change"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks did not settle in {max_iter} iterations")

@@ -11,6 +11,9 @@ table as it was.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +30,23 @@ def _shape(dtype) -> str:
 
 
 def check_export_schema(spark: SparkSession, path: str) -> None:
-    """Raises :class:`SchemaMismatch` unless the files carry the declared columns and types."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = []
-    for f in WEB_EVENTS.fields:
-        if f.name not in found:
-            problems.append(f"missing column {f.name}")
-        elif _shape(found[f.name]) != _shape(f.dataType):
-            problems.append(f"{f.name}: {_shape(found[f.name])} instead of {_shape(f.dataType)}")
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
+    """Raises :class:`SchemaMismatch` unless every file carries the declared columns and types."""
+
+    def problems(file: str) -> list[str]:
+        whole = file.rstrip("/").endswith(path.rstrip("/"))
+        reader = spark.read if whole else spark.read.option("basePath", path)
+        found = {f.name: f.dataType for f in reader.parquet(file).schema.fields}
+        missing = [f"{file}: missing column {f.name}" for f in WEB_EVENTS.fields if f.name not in found]
+        return missing + [
+            f"{file}: {f.name}: {_shape(found[f.name])} instead of {_shape(f.dataType)}"
+            for f in WEB_EVENTS.fields
+            if f.name in found and _shape(found[f.name]) != _shape(f.dataType)
+        ]
+
+    with ThreadPoolExecutor(16) as pool:
+        found = [x for file in pool.map(problems, spark.read.parquet(path).inputFiles()) for x in file]
+    if found:
+        raise SchemaMismatch("; ".join(found[:20]))
 
 
 def invalid_reason(df: DataFrame | None = None) -> Column:
@@ -65,12 +75,16 @@ def quarantined_rows(export: DataFrame) -> DataFrame:
     return export.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
 
 
-def load_export(spark: SparkSession, export_path: str, table_path: str, quarantine_path: str) -> None:
-    """Validates the export and writes valid rows by day, invalid ones aside."""
+def load_export(spark: SparkSession, export_path: str, table_path: str, quarantine_path: str, load: str | None = None) -> None:
+    """Validates the export and writes valid rows by day, invalid ones aside.
+
+    Rejected rows are kept by ``load``, a new name unless one is given, so no
+    load erases another's; repeating a load by its name replaces its own.
+    """
     export = read_export(spark, export_path)
     tagged = export.withColumn("_reason", invalid_reason())
     load_partitions(tagged.where(F.col("_reason").isNull()).drop("_reason"), table_path, "event_day")
     bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    bad.withColumn("load_day", F.coalesce(F.col("event_day"), F.lit("1970-01-01").cast("date"))).write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(quarantine_path)
+    bad.withColumn("load", F.lit(load or uuid.uuid4().hex)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("load").parquet(quarantine_path)

@@ -41,6 +41,26 @@ def test_export_load_rejects_other_types(spark, scratch):
         export_load.read_export(spark, path)
 
 
+def test_export_load_checks_every_file(spark, odd, scratch):
+    path = os.path.join(scratch, "export")
+    export = tables.web_events(spark, odd).limit(20)
+    export.write.parquet(path)
+    export_load.check_export_schema(spark, path)
+    export.drop("event_bundle_sequence_id").write.mode("append").parquet(path)
+    with pytest.raises(export_load.SchemaMismatch, match="missing column event_bundle_sequence_id"):
+        export_load.check_export_schema(spark, path)
+
+
+def test_loads_keep_each_others_rejected_rows(spark, odd, scratch):
+    table, aside = os.path.join(scratch, "events"), os.path.join(scratch, "aside")
+    export = tables.web_events(spark, odd).limit(20)
+    for load, rows in (("first", 3), ("second", 2), ("second", 2)):
+        path = os.path.join(scratch, f"{load}-{rows}")
+        export.limit(rows).withColumn("event_day", F.lit(None).cast("date")).write.mode("overwrite").parquet(path)
+        export_load.load_export(spark, path, table, aside, load)
+    assert {(r["load"], r["count"]) for r in spark.read.parquet(aside).groupBy("load").count().collect()} == {("first", 3), ("second", 2)}
+
+
 def test_freshness_puts_evening_writes_on_the_local_day(spark):
     utc = dt.timezone.utc
 

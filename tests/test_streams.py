@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from storylens.operators import traffic
@@ -118,3 +120,36 @@ def test_compacted_log_reads_the_same(spark, sf001, scratch):
     expected = traffic.daily_story_traffic(tables.web_events(spark, sf001))
     got = stream_traffic.story_traffic_result(spark, root)
     assert _rows(got.select(*expected.columns)) == _rows(expected)
+
+
+@pytest.mark.parametrize("name", ["stream_story_traffic", "stream_minute_traffic", "stream_nonproduction_share", "stream_purchase_paths", "stream_running_totals"])
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch, name):
+    query = getattr(catalog, name)
+    table = "path_loads" if name == "stream_running_totals" else "web_events"
+    rows = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    by_day = "purchase_date" if table == "path_loads" else "event_day"
+    rows.repartition(3).write.parquet(f"{scratch}/plain/{table}.parquet")
+    rows.repartition(by_day).write.partitionBy(by_day).parquet(f"{scratch}/by_day/{table}.parquet")
+    expected = _rows(query(spark, sf0001))
+    assert expected
+    assert _rows(query(spark, f"{scratch}/plain")) == expected
+    assert _rows(query(spark, f"{scratch}/by_day")) == expected
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Chicago"])
+def test_pairs_reach_back_720_hours_across_a_clock_change(spark, zone):
+    hour = 3_600_000_000
+    bought = int(dt.datetime(2026, 3, 20, 12, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+    def event(name, at):
+        story = [("article_id", (None, 7))] if name == "page_view" else []
+        return (dt.date(2026, 3, 20), "20260320", at, name, "u", story, 1, None, None)
+
+    views = [event("page_view", bought - 720 * hour - 1), event("page_view", bought - 720 * hour), event("page_view", bought - 720 * hour + hour // 60), event("page_view", bought)]
+    events = spark.createDataFrame([event("purchase_complete", bought), *views], WEB_EVENTS)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert stream_paths.purchase_path_pairs(events).count() == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
