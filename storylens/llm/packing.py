@@ -97,7 +97,7 @@ class Encoder:
             split = [self._pieces(t or "") for t in texts[at : at + 200]]
             if len(self.known) > self.LIMIT:
                 self.known.clear()
-            new = set().union(*split) - self.known.keys()
+            new = set().union(*split).difference(self.known)
             for some in ({p for p in new if p.isascii()}, {p for p in new if not p.isascii()}):
                 if some:
                     self._learn(some)
