@@ -7,7 +7,7 @@ below, so that no transform reads the clock or hides a constant.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Microseconds in one 24-hour day; event timestamps are epoch microseconds.
 DAY_US = 86_400_000_000
@@ -38,10 +38,6 @@ LOOKBACK_DAYS = 30
 
 @dataclass(frozen=True)
 class Settings:
-    """Knobs of a deployment; the defaults reproduce the standard reports."""
+    """What a deployment of the jobs can set."""
 
-    tz: str = REPORT_TZ
-    markers: tuple[str, ...] = field(default=NONPRODUCTION_MARKERS)
     lookback_days: int = LOOKBACK_DAYS
-    # Largest number of rows a side may have to be broadcast to a join.
-    broadcast_row_limit: int = 2_000_000

@@ -9,8 +9,8 @@
 The look-back is an interval join.  Views are never shuffled by browser
 alone: a shared device can hold a large share of all rows, so the join key
 is (browser, view day) with each purchase copied to the days its window
-covers; purchases are few, views many.  When the purchases are proven small
-they are broadcast instead and the views are not shuffled at all.
+covers; purchases are few, views many.  Spark broadcasts the purchases by
+itself when their size in bytes allows it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from storylens.config import DAY_US, INVALID_DATE, LOOKBACK_DAYS, PAGE_VIEW, PURCHASE
 from storylens.functions import days_before, is_all_digits, param_int, param_string, parse_long_date
 from storylens.operators.events import scan_days
-from storylens.operators.joins import maybe_broadcast
 
 PATH_COLUMNS = ("purchase_date", "days_before_purchase", "article_id", "section", "page_level", "user_id")
 
@@ -68,22 +67,19 @@ def lookback_pairs(
     purchases: DataFrame,
     views: DataFrame,
     lookback_days: int = LOOKBACK_DAYS,
-    broadcast_row_limit: int | None = 2_000_000,
 ) -> DataFrame:
     """Every (purchase, view) of one browser with ``t_p - L days <= t_v < t_p``
     and a view day within the ``L`` export days ending on the purchase day.
 
     Each purchase is copied to the ``L`` view days it can reach and joined
     on (browser, view day), which splits a heavy browser's views over days;
-    adaptive execution splits what is still skewed.  Purchases whose copies
-    are proven few are broadcast.
+    adaptive execution splits what is still skewed.
     """
     span = lookback_days * DAY_US
     copies = purchases.withColumn(
         "view_day",
         F.explode(F.sequence(F.date_sub("purchase_day", lookback_days - 1), F.col("purchase_day"))),
     )
-    copies = maybe_broadcast(copies, broadcast_row_limit)
     cond = (
         (views["user_id"] == copies["user_id"])
         & (views["view_day"] == copies["view_day"])
@@ -105,7 +101,6 @@ def purchase_paths_for_days(
     first_purchase_day: dt.date,
     last_purchase_day: dt.date,
     lookback_days: int = LOOKBACK_DAYS,
-    broadcast_row_limit: int | None = 2_000_000,
     only_days: DataFrame | None = None,
 ) -> DataFrame:
     """Purchase paths of every purchase day in ``[first, last]`` in one job.
@@ -122,18 +117,17 @@ def purchase_paths_for_days(
     views = path_views(
         events, first_purchase_day - dt.timedelta(days=lookback_days - 1), last_purchase_day
     )
-    return lookback_pairs(purchases, views, lookback_days, broadcast_row_limit)
+    return lookback_pairs(purchases, views, lookback_days)
 
 
 def purchase_paths(
     events: DataFrame,
     run_date: dt.date,
     lookback_days: int = LOOKBACK_DAYS,
-    broadcast_row_limit: int | None = 2_000_000,
 ) -> DataFrame:
     """Yesterday's purchases, each paired with the buyer's earlier article views."""
     yesterday = run_date - dt.timedelta(days=1)
-    return purchase_paths_for_days(events, yesterday, yesterday, lookback_days, broadcast_row_limit)
+    return purchase_paths_for_days(events, yesterday, yesterday, lookback_days)
 
 
 def paths_of_day(paths: DataFrame, day: dt.date) -> DataFrame:
@@ -159,7 +153,7 @@ def story_lookup(stories: DataFrame) -> DataFrame:
     )
 
 
-def enrich_paths(paths: DataFrame, stories: DataFrame, broadcast_row_limit: int | None = None) -> DataFrame:
+def enrich_paths(paths: DataFrame, stories: DataFrame) -> DataFrame:
     """Distinct paths with byline, subsection, headline and publication day.
 
     Paths whose story is unknown, has no headline, or whose publish date is
@@ -171,8 +165,7 @@ def enrich_paths(paths: DataFrame, stories: DataFrame, broadcast_row_limit: int
         & ~F.col("publish_date").contains(":")
         & (F.col("publish_date") != INVALID_DATE)
     ).select("article_id", "author", "subsection", "page_name", "publish_date")
-    p = maybe_broadcast(paths, broadcast_row_limit) if broadcast_row_limit else paths
-    joined = p.join(s, "article_id", "inner")
+    joined = paths.join(s, "article_id", "inner")
     return joined.select(
         F.to_date("purchase_date", "yyyy-MM-dd").alias("purchase_date"),
         "days_before_purchase",

@@ -37,7 +37,6 @@ from storylens.functions import (
     publish_hour,
     publish_weekday,
 )
-from storylens.operators.joins import fits_broadcast
 from storylens.operators.events import (
     day_window,
     exclude_timestamped_dates,
@@ -202,30 +201,20 @@ def story_variants(
     return metadata_variants(variant_rows(events, first, last, url_rule))
 
 
-def restrict_to_stories(rows: DataFrame, only_articles: DataFrame | None, broadcast_row_limit: int) -> DataFrame:
-    """Keeps rows of the stories in ``only_articles`` (column ``article_id``,
-    long) when that set is proven small enough to broadcast; otherwise keeps
-    every row, which gives the same result for those stories."""
-    if only_articles is None:
-        return rows
-    ids = only_articles.select("article_id").where(F.col("article_id").isNotNull()).distinct()
-    if not fits_broadcast(ids, broadcast_row_limit):
-        return rows
-    return rows.join(F.broadcast(ids), "article_id", "left_semi")
-
-
 def story_metadata(
     events: DataFrame,
     first: dt.date,
     last: dt.date,
     only_articles: DataFrame | None = None,
-    broadcast_row_limit: int = 2_000_000,
     url_rule: UrlRule = canonical_url,
 ) -> DataFrame:
     """The report's metadata columns (top variant per story) without traffic,
-    optionally only for some stories."""
-    rows = restrict_to_stories(variant_rows(events, first, last, url_rule), only_articles, broadcast_row_limit)
-    return dominant_variant(metadata_variants(rows)).drop("views")
+    optionally only for the stories in ``only_articles`` (column ``article_id``,
+    long).  Page views are reduced to variants before that join."""
+    variants = metadata_variants(variant_rows(events, first, last, url_rule))
+    if only_articles is not None:
+        variants = variants.join(only_articles.select("article_id").distinct(), "article_id", "left_semi")
+    return dominant_variant(variants).drop("views")
 
 
 def story_metadata_ytd(events: DataFrame, run_date: dt.date, **kw) -> DataFrame:

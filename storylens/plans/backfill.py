@@ -47,7 +47,6 @@ def paths_backfill(
             chunk[0],
             chunk[-1],
             wh.settings.lookback_days,
-            wh.settings.broadcast_row_limit,
             only_days=only,
         )
         sinks.append_daily(rows, wh.path("purchase_paths"), attribution.PATH_COLUMNS, "purchase_date")
@@ -78,21 +77,36 @@ def enrichment_backfill(
     return results
 
 
-def totals_replay(spark: SparkSession, wh: Warehouse, end_day: dt.date) -> list[StepResult]:
-    """Merges every loaded purchase day after the newest stored snapshot, up to
-    ``end_day``, one snapshot per merged day.
+def totals_replay(
+    spark: SparkSession, wh: Warehouse, end_day: dt.date, snapshot: dt.date | None = None
+) -> list[StepResult]:
+    """Merges every loaded purchase day after a snapshot, up to ``end_day``, one
+    snapshot per merged day.
 
+    Without ``snapshot`` the running totals go on from their newest snapshot.
+    With it, the totals are rebuilt from that day's rows in a table of their
+    own (:func:`replay_table`), and the stored snapshots stay as they are.
     Each merge reads the snapshot the previous one wrote, so lineage never
-    grows; a rerun starts after the newest written snapshot.
+    grows; a rerun starts after the newest snapshot written.
     """
-    newest = jobs.totals_table(spark, wh).agg(F.max("as_of_date")).first()[0]
+    table = "running_totals"
+    if snapshot is not None:
+        table = replay_table(snapshot)
+        if jobs.totals_table(spark, wh, table).isEmpty():
+            start = jobs.totals_table(spark, wh).where(F.col("as_of_date") == F.lit(snapshot))
+            sinks.load_partitions(start, wh.path(table), "as_of_date")
+    newest = jobs.totals_table(spark, wh, table).agg(F.max("as_of_date")).first()[0]
     if newest is None:
         raise ValueError("totals replay needs a stored snapshot to start from")
-    days = readiness.candidate_days(spark, newest + dt.timedelta(days=1), end_day) if end_day > newest else None
-    if days is None:
+    if end_day <= newest:
         return []
+    days = readiness.candidate_days(spark, newest + dt.timedelta(days=1), end_day)
     loaded = readiness.days_with_data(days, jobs.paths_table(spark, wh), iso_text_to_date("purchase_date"))
-    results = []
-    for day in sorted(r["day"] for r in loaded.collect()):
-        results.append(jobs.merge_day(spark, wh, day + dt.timedelta(days=1)))
-    return results
+    # At most one row per day of the range.
+    todo = sorted(r["day"] for r in loaded.collect())
+    return [jobs.merge_day(spark, wh, day + dt.timedelta(days=1), table=table) for day in todo]
+
+
+def replay_table(snapshot: dt.date) -> str:
+    """The table of totals rebuilt from the snapshot of that day."""
+    return f"running_totals_from_{snapshot:%Y%m%d}"

@@ -102,6 +102,18 @@ def written_for(spark: SparkSession, wh: Warehouse, table: str, run_date: dt.dat
     return not log.isEmpty()
 
 
+def stored_report(spark: SparkSession, wh: Warehouse, name: str, run_date: dt.date) -> DataFrame | None:
+    """The story report ``name`` as stored, if its newest write was for ``run_date``.
+
+    Reports are replaced whole, so after a run for another date the table holds
+    that date's report.
+    """
+    log = write_log(spark, wh).where(F.col("table_name") == name)
+    if log.agg(F.max_by("run_date", "last_modified_time")).first()[0] != run_date:
+        return None
+    return spark.read.parquet(wh.path(name))
+
+
 def _log(spark, wh, table, dataset, created, rows, run_date):
     sinks.log_write(spark, wh.log_path, table, dataset, created, rows, run_date, existing=write_log(spark, wh))
 
@@ -129,8 +141,8 @@ def enriched_table(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_or_empty(spark, wh.path("enriched_paths"), schemas.ENRICHED_PATHS)
 
 
-def totals_table(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_or_empty(spark, wh.path("running_totals"), schemas.RUNNING_TOTALS)
+def totals_table(spark: SparkSession, wh: Warehouse, table: str = "running_totals") -> DataFrame:
+    return read_or_empty(spark, wh.path(table), schemas.RUNNING_TOTALS)
 
 
 def _holds_path_day(paths: DataFrame, day: dt.date) -> bool:
@@ -144,9 +156,7 @@ def run_purchase_paths(spark: SparkSession, wh: Warehouse, run_date: dt.date) ->
         return StepResult("purchase_paths", run_date, False, "no events for yesterday")
     if _holds_path_day(paths_table(spark, wh), yesterday):
         return StepResult("purchase_paths", run_date, False, "day already loaded")
-    rows = attribution.purchase_paths(
-        events(spark, wh), run_date, wh.settings.lookback_days, wh.settings.broadcast_row_limit
-    )
+    rows = attribution.purchase_paths(events(spark, wh), run_date, wh.settings.lookback_days)
     sinks.append_daily(rows, wh.path("purchase_paths"), attribution.PATH_COLUMNS, "purchase_date")
     n = _holds_rows(paths_table(spark, wh).where(F.col("purchase_date") == yesterday.isoformat()))
     _log(spark, wh, "purchase_paths", "attribution", False, n, run_date)
@@ -158,7 +168,11 @@ def _holds_rows(df: DataFrame) -> int:
 
 
 def run_enrichment(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> StepResult:
-    """Enriches yesterday's loaded paths once, with the year-to-date report."""
+    """Enriches yesterday's loaded paths once, with the year-to-date report.
+
+    The stored report serves when it is this run date's; otherwise the metadata
+    of the stories in the paths is computed from the events.
+    """
     yesterday = run_date - dt.timedelta(days=1)
     paths = paths_table(spark, wh)
     if not _holds_path_day(paths, yesterday):
@@ -167,12 +181,10 @@ def run_enrichment(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> Ste
     if not done.isEmpty():
         return StepResult("enriched_paths", run_date, False, "day already enriched")
     day_paths = attribution.paths_of_day(paths, yesterday)
-    meta = stories.story_metadata_ytd(
-        events(spark, wh),
-        run_date,
-        only_articles=attribution.story_ids_of(day_paths),
-        broadcast_row_limit=wh.settings.broadcast_row_limit,
-    )
+    meta = stored_report(spark, wh, "story_report_ytd", run_date)
+    if meta is None:
+        ids = attribution.story_ids_of(day_paths)
+        meta = stories.story_metadata_ytd(events(spark, wh), run_date, only_articles=ids)
     rows = attribution.enrich_paths(day_paths, meta)
     sinks.append_daily(rows, wh.path("enriched_paths"), schemas.ENRICHED_PATHS.fieldNames(), "purchase_date")
     n = enriched_table(spark, wh).where(F.col("purchase_date") == F.lit(yesterday)).count()
@@ -180,29 +192,35 @@ def run_enrichment(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> Ste
     return StepResult("enriched_paths", run_date, True, "appended", n)
 
 
-def merge_day(spark: SparkSession, wh: Warehouse, run_date: dt.date, require_paths: bool = True) -> StepResult:
+def merge_day(
+    spark: SparkSession, wh: Warehouse, run_date: dt.date, require_paths: bool = True, table: str = "running_totals"
+) -> StepResult:
     """Merges yesterday's story delta into the running totals once.
 
     The previous state is the newest stored snapshot before yesterday; the
     result is written as the partition ``as_of_date = yesterday``.  With
     ``require_paths`` (the default) a day without loaded paths is skipped,
-    and its sessions are never added.
+    and its sessions are never added.  Sessions come from the stored one-day
+    report when it is this run date's, else from the events.  ``table`` names
+    the totals to read and write.
     """
     yesterday = run_date - dt.timedelta(days=1)
     paths = paths_table(spark, wh)
     if require_paths and not _holds_path_day(paths, yesterday):
-        return StepResult("running_totals", run_date, False, "no paths for yesterday")
-    totals = totals_table(spark, wh)
+        return StepResult(table, run_date, False, "no paths for yesterday")
+    totals = totals_table(spark, wh, table)
     if not totals.where(F.col("as_of_date") >= F.lit(yesterday)).select("as_of_date").isEmpty():
-        return StepResult("running_totals", run_date, False, "already merged")
-    stories_day = stories.story_report_yesterday(events(spark, wh), run_date, ordered=False)
+        return StepResult(table, run_date, False, "already merged")
+    stories_day = stored_report(spark, wh, "story_report_yesterday", run_date)
+    if stories_day is None:
+        stories_day = stories.story_report_yesterday(events(spark, wh), run_date, ordered=False)
     delta = attribution.story_delta(stories_day, attribution.paths_of_day(paths, yesterday))
     previous = attribution.latest_snapshot_before(totals, yesterday).drop("as_of_date")
     merged = attribution.merge_running_totals(previous, delta, yesterday)
-    sinks.load_partitions(merged, wh.path("running_totals"), "as_of_date")
-    n = totals_table(spark, wh).where(F.col("as_of_date") == F.lit(yesterday)).count()
-    _log(spark, wh, "running_totals", "attribution", False, n, run_date)
-    return StepResult("running_totals", run_date, True, "merged", n)
+    sinks.load_partitions(merged, wh.path(table), "as_of_date")
+    n = totals_table(spark, wh, table).where(F.col("as_of_date") == F.lit(yesterday)).count()
+    _log(spark, wh, table, "attribution", False, n, run_date)
+    return StepResult(table, run_date, True, "merged", n)
 
 
 def run_story_reports(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> list[StepResult]:

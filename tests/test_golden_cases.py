@@ -125,11 +125,10 @@ EXPECTED_PATHS = sorted(
 
 
 def test_purchase_paths_boundaries(spark):
-    for limit in (2_000_000, 0):  # broadcast purchases, then the shuffled day-keyed join
-        got = attribution.purchase_paths(path_rows(spark), D, broadcast_row_limit=limit).collect()
-        assert sorted((r["user_id"], r["article_id"], r["days_before_purchase"]) for r in got) == EXPECTED_PATHS
-        assert {r["purchase_date"] for r in got} == {"2024-01-30"}
-        assert {r["section"] for r in got} == {"channel=news"}
+    got = attribution.purchase_paths(path_rows(spark), D).collect()
+    assert sorted((r["user_id"], r["article_id"], r["days_before_purchase"]) for r in got) == EXPECTED_PATHS
+    assert {r["purchase_date"] for r in got} == {"2024-01-30"}
+    assert {r["section"] for r in got} == {"channel=news"}
 
 
 def _paths_df(spark):
@@ -220,9 +219,8 @@ def test_conversion_window_edges(spark):
         rows.append(event(pday, "purchase_complete", user, t, {}))
     ev = frame(spark, rows)
     run = dt.date(2024, 2, 15)
-    for limit in (2_000_000, 0):
-        got = conversion_rate(ev, run, "article_id", days=40, broadcast_row_limit=limit).collect()
-        assert [(r["article_id"], r["readers"], r["buyers"]) for r in got] == [(1, 4, 2)]
+    got = conversion_rate(ev, run, "article_id", days=40).collect()
+    assert [(r["article_id"], r["readers"], r["buyers"]) for r in got] == [(1, 4, 2)]
 
 
 def test_reports_rolled_up_from_daily_grains(spark, sf001):

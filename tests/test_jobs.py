@@ -148,6 +148,50 @@ def test_totals_replay_job_writes_each_day_and_resumes(spark, sf001, scratch):
     assert backfill.totals_replay(spark, wh, dt.date(2026, 3, 25)) == []
 
 
+def test_totals_replay_from_a_chosen_snapshot(spark, sf001, scratch):
+    from storylens import catalog
+
+    wh = _wh(sf001, scratch)
+    totals = tables.path_totals(spark, sf001)
+    jobs.seed_from(spark, wh, tables.path_loads(spark, sf001), tables.enriched_loads(spark, sf001), totals)
+    stored = totals.count()
+    start, end = dt.date(2026, 3, 21), dt.date(2026, 3, 24)
+    assert totals.where(F.col("as_of_date") > F.lit(end)).count() > 0
+    # Stopped after two days, then finished.
+    assert len(backfill.totals_replay(spark, wh, dt.date(2026, 3, 23), start)) == 2
+    assert [r.day for r in backfill.totals_replay(spark, wh, end, start)] == [dt.date(2026, 3, 25)]
+    assert backfill.totals_replay(spark, wh, end, start) == []
+    rebuilt = jobs.totals_table(spark, wh, backfill.replay_table(start)).where(F.col("as_of_date") == F.lit(end))
+    want = catalog.totals_replay(spark, sf001, start, end).select(*rebuilt.columns)
+    assert sorted(map(tuple, rebuilt.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert jobs.totals_table(spark, wh).count() == stored
+
+
+def test_enrichment_and_merge_read_the_reports_of_their_run(spark, sf001, scratch):
+    run_date = dt.date(2026, 3, 25)
+    results = []
+    for name in ("stored", "computed"):
+        wh = _wh(sf001, os.path.join(scratch, name))
+        jobs.seed_from(
+            spark,
+            wh,
+            tables.path_loads(spark, sf001).where(F.col("purchase_date") == "2026-03-24"),
+            tables.enriched_loads(spark, sf001).limit(0),
+            tables.path_totals(spark, sf001).where(F.col("as_of_date") == F.lit(dt.date(2026, 3, 21))),
+        )
+        if name == "stored":
+            jobs.run_story_reports(spark, wh, run_date)
+            assert jobs.stored_report(spark, wh, "story_report_ytd", run_date) is not None
+            # Without events, only the stored reports can serve.
+            wh = Warehouse(events_path=os.path.join(scratch, "none"), root=wh.root)
+        assert jobs.run_enrichment(spark, wh, run_date).rows > 0
+        assert jobs.merge_day(spark, wh, run_date).ran
+        results.append(
+            [sorted(map(tuple, t(spark, wh).collect()), key=repr) for t in (jobs.enriched_table, jobs.totals_table)]
+        )
+    assert results[0] == results[1]
+
+
 def test_enrichment_coverage_matches_daily_reports(spark, sf001):
     from storylens.operators import stories
 
