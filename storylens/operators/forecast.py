@@ -1,16 +1,15 @@
 """Per-story traffic forecasts from recent daily page views.
 
-Story traffic decays after publication, so a forecast needs both a level
-and a decay.  For each story, the level is an exponentially weighted mean
-of its daily production page views over the last ``history`` days (days
-without views count as zero; weight ``smoothing ** age``, age 0 being the
-newest day).  The decay is one ratio for the whole site, estimated from
-the same history: page views in the newer half-window over those in the
-older half, among stories seen in both.  Each of the next ``horizon`` days
-is forecast as ``level * ratio``.  On held-out weeks of the export this
-beat both the last week's views and a zero forecast.
+For each story, the level is an exponentially weighted mean of its daily
+production page views over the last ``history`` days (days without views
+count as zero; weight ``smoothing ** age``, age 0 being the newest day).
+Traffic fades after publication, so levels are too high as forecasts.  One
+factor for the whole site corrects them: of a grid from 0 to 2, the factor
+that would have given the least total absolute error over the last few
+weeks.  Factor 0 is the forecast of no views at all, so the fit can't do
+worse than that on the weeks it sees.
 
-Everything is a grouped aggregation per story plus one site-wide ratio.
+Everything is a grouped aggregation per story plus one site-wide factor.
 """
 
 from __future__ import annotations
@@ -37,33 +36,41 @@ def daily_views(events: DataFrame, run_date: dt.date, history: int) -> DataFrame
     )
 
 
-def decay_ratio(daily: DataFrame, run_date: dt.date, history: int) -> float:
-    """Views in the newer half of the history over the older half, for stories in both."""
-    half = history // 2
-    split = run_date - dt.timedelta(days=half)
-    halves = daily.groupBy("article_id").agg(
-        F.sum(F.when(F.col("event_day") >= F.lit(split), F.col("views"))).alias("newer"),
-        F.sum(F.when(F.col("event_day") < F.lit(split), F.col("views"))).alias("older"),
-    ).where(F.col("newer").isNotNull() & F.col("older").isNotNull())
-    newer, older = halves.agg(F.sum("newer"), F.sum("older")).first()
-    return float(newer) / float(older) if older else 1.0
+def levels(daily: DataFrame, as_of: list[dt.date], history: int, horizon: int, smoothing: float) -> DataFrame:
+    """Per story and as-of date: the ``level`` from the days before, and the
+    ``actual`` views of the ``horizon`` days from that date on."""
+    norm = sum(smoothing**k for k in range(history))
+    age = F.datediff("as_of", "event_day") - 1
+    weighted = F.when(age.between(0, history - 1), F.col("views") * F.pow(F.lit(smoothing), age) / F.lit(norm))
+    ahead = F.when(age.between(-horizon, -1), F.col("views"))
+    return (
+        daily.withColumn("as_of", F.explode(F.array(*map(F.lit, as_of))))
+        .groupBy("article_id", "as_of")
+        .agg(F.sum(weighted).alias("level"), F.coalesce(F.sum(ahead), F.lit(0)).alias("actual"))
+        .where("level > 0")
+    )
+
+
+def fitted_factor(past: DataFrame, horizon: int) -> float:
+    """The factor on the levels with the least total absolute error."""
+    grid = [i / 20 for i in range(41)]
+    errors = past.agg(*[F.sum(F.abs(F.col("actual") - F.col("level") * (horizon * f))) for f in grid]).first()
+    return min(zip(errors, grid))[1] if errors[0] is not None else 1.0
 
 
 def story_traffic_forecast(
-    events: DataFrame, run_date: dt.date, history: int = 14, horizon: int = 7, smoothing: float = 0.7
+    events: DataFrame, run_date: dt.date, history: int = 14, horizon: int = 7, smoothing: float = 0.5, weeks: int = 4
 ) -> DataFrame:
     """Forecast page views of every story seen in the last ``history`` days for
-    days ``D .. D+horizon-1``."""
-    daily = daily_views(events, run_date, history)
-    ratio = decay_ratio(daily, run_date, history)
-    norm = sum(smoothing**k for k in range(history))
-    age = F.datediff(F.lit(run_date - dt.timedelta(days=1)), "event_day")
-    level = daily.groupBy("article_id").agg(
-        (F.sum(F.col("views") * F.pow(F.lit(smoothing), age)) / F.lit(norm)).alias("level")
+    days ``D .. D+horizon-1``; ``weeks`` past horizons fit the factor."""
+    past = [run_date - dt.timedelta(days=horizon * i) for i in range(1, weeks + 1)]
+    daily = daily_views(events, run_date, history + horizon * weeks)
+    factor = fitted_factor(levels(daily, past, history, horizon, smoothing), horizon)
+    ahead = levels(daily, [run_date], history, horizon, smoothing).withColumn(
+        "h", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))
     )
-    ahead = level.withColumn("h", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
     return ahead.select(
         "article_id",
         F.date_add(F.lit(run_date), F.col("h")).alias("forecast_date"),
-        (F.col("level") * F.lit(ratio)).alias("forecast_views"),
+        (F.col("level") * F.lit(factor)).alias("forecast_views"),
     )

@@ -65,52 +65,107 @@ def test_shapley_matches_coalition_enumeration(spark):
     assert sum(got.values()) == pytest.approx(len(by_day))
 
 
-def test_markov_credit_splits_conversions(spark, sf001):
+def _walked(moves, removed=None, steps=2000):
+    """The chance to buy, by following the chain step by step."""
+    out = {}
+    for source, _, n in moves:
+        out[source] = out.get(source, 0) + n
+    at, bought = {credit_models.START: 1.0}, 0.0
+    for _ in range(steps):
+        onward = {}
+        for source, target, n in moves:
+            share = at.get(source, 0.0) * n / out[source]
+            if target == credit_models.BOUGHT:
+                bought += share
+            elif target not in (credit_models.LEFT, removed):
+                onward[target] = onward.get(target, 0.0) + share
+        at = onward
+    return bought
+
+
+def test_removal_effects_match_walking_the_chain():
+    start, bought, left = credit_models.START, credit_models.BOUGHT, credit_models.LEFT
+    moves = [
+        (start, "news", 6), (start, "sports", 4), ("news", "sports", 3), ("news", bought, 2), ("news", left, 5),
+        ("sports", "news", 4), ("sports", "sports", 2), ("sports", bought, 1), ("sports", "food", 2), ("food", left, 2),
+    ]
+    effects = credit_models.removal_effects(moves)
+    for section in ("news", "sports", "food"):
+        assert effects[section] == pytest.approx(1 - _walked(moves, section) / _walked(moves))
+    assert effects["food"] == pytest.approx(0.0)
+    assert credit_models.removal_effects([(start, "news", 1), ("news", left, 1)]) == {"news": 0.0}
+
+
+def test_section_moves_follow_reading_days(spark):
+    rows = [("a", 1, "news", 2), ("a", 1, "sports", 1), ("a", 3, "sports", 1), ("a", 4, "sports", 5), ("b", 2, "news", 1)]
+    reads = spark.createDataFrame(rows, "reader string, day int, section string, views int")
+    got = {(r["source"], r["target"]): r["moves"] for r in credit_models.section_moves(reads, ["reader"], "end").collect()}
+    assert got == {
+        (credit_models.START, "news"): 2, ("news", "sports"): 1, ("sports", "sports"): 1, ("sports", "end"): 1, ("news", "end"): 1,
+    }
+
+
+def test_markov_credit_splits_conversions_and_heeds_nonbuyers(spark, sf001):
     rows = catalog.markov_path_attribution(spark, sf001).collect()
     d = catalog.default_report_date(spark, sf001)
-    buyer = credit_models.buyer_paths_in_window(tables.path_loads(spark, sf001), d)
-    conversions = buyer.select("purchase_date", "user_id").distinct().count()
+    paths = tables.path_loads(spark, sf001)
+    conversions = credit_models.buyer_paths_in_window(paths, d).select("purchase_date", "user_id").distinct().count()
     assert sum(r["credit"] for r in rows) == pytest.approx(conversions)
-    for r in rows:
-        assert r["removal_effect"] == pytest.approx(r["buyer_paths"] / conversions)
-        assert 0.0 <= r["conversion_rate"] <= 1.0
+    assert all(0.0 <= r["removal_effect"] <= 1.0 + 1e-9 for r in rows)
+    alone = credit_models.markov_removal_effects(paths, frame(spark, []), d).collect()
+    assert {r["article_id"]: r["credit"] for r in alone} != pytest.approx({r["article_id"]: r["credit"] for r in rows})
 
 
-def test_forecast_of_steady_and_fading_stories(spark):
-    # Story 1 gets 3 views every day; story 2 gets 4 views a day, only in the
-    # older half of the 14-day history.
-    start = D - dt.timedelta(days=14)
-    rows = []
-    for i in range(14):
-        day = start + dt.timedelta(days=i)
-        ts = micros(dt.datetime.combine(day, dt.time(9)))
-        for j in range(3):
-            rows.append(event(day, "page_view", f"u{j}", ts, {"article_id": 1, "full_url": "https://www.example.com/a"}))
-        if i < 7:
-            for j in range(4):
-                rows.append(event(day, "page_view", f"v{j}", ts, {"article_id": 2, "full_url": "https://www.example.com/b"}))
-    got = forecast.story_traffic_forecast(frame(spark, rows), D).orderBy("article_id", "forecast_date").collect()
-    assert [r["forecast_date"] for r in got[:7]] == [D + dt.timedelta(days=h) for h in range(7)]
-    # Only story 1 spans both halves and it is steady, so the ratio is 1.
-    assert all(r["forecast_views"] == pytest.approx(3.0) for r in got[:7])
-    norm = sum(0.7**k for k in range(14))
-    fading = 4 * sum(0.7**k for k in range(7, 14)) / norm
-    assert all(r["forecast_views"] == pytest.approx(fading) for r in got[7:])
-
-
-def test_forecast_beats_zero_on_held_out_weeks(spark):
+def _viewed(article, days_ago, views):
+    day = D - dt.timedelta(days=days_ago)
+    ts = micros(dt.datetime.combine(day, dt.time(9)))
+    params = {"article_id": article, "full_url": "https://www.example.com/a"}
+    return [event(day, "page_view", f"u{j}", ts, params) for j in range(views)]
+
+
+def test_forecast_of_steady_and_short_lived_stories(spark):
+    steady = [e for ago in range(1, 50) for e in _viewed(1, ago, 3)]
+    got = forecast.story_traffic_forecast(frame(spark, steady), D).orderBy("forecast_date").collect()
+    assert [r["forecast_date"] for r in got] == [D + dt.timedelta(days=h) for h in range(7)]
+    assert all(r["forecast_views"] == pytest.approx(3.0) for r in got)
+    # Stories that were each read on one day only: none is expected to be read again.
+    brief = [e for ago in range(1, 50, 3) for e in _viewed(ago, ago, 3)]
+    got = forecast.story_traffic_forecast(frame(spark, brief), D).collect()
+    assert {r["article_id"] for r in got} == {1, 4, 7, 10, 13}
+    assert all(r["forecast_views"] == 0.0 for r in got)
+
+
+def test_forecast_beats_zero_and_last_week_on_ten_held_out_weeks(spark):
     import os
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     ev = tables.web_events(spark, folder)
     d = catalog.default_report_date(spark, folder)
-    for end in (d, d - dt.timedelta(days=14)):
-        cut = end - dt.timedelta(days=7)
+    total = [0.0, 0.0, 0.0]
+    for week in range(1, 11):
+        cut = d - dt.timedelta(days=7 * week)
         pred = forecast.story_traffic_forecast(ev, cut).groupBy("article_id").agg(F.sum("forecast_views").alias("f"))
-        actual = forecast.daily_views(ev, end, 7).groupBy("article_id").agg(F.sum("views").cast("double").alias("a"))
-        j = pred.join(actual, "article_id", "left").na.fill(0.0)
-        err, zero = j.agg(F.sum(F.abs(F.col("f") - F.col("a"))), F.sum("a")).first()
-        assert err < zero
+        actual = forecast.daily_views(ev, cut + dt.timedelta(days=7), 7).groupBy("article_id").agg(F.sum("views").alias("a"))
+        before = forecast.daily_views(ev, cut, 7).groupBy("article_id").agg(F.sum("views").alias("b"))
+        j = pred.join(actual, "article_id", "left").join(before, "article_id", "left").na.fill(0)
+        errors = j.agg(F.sum(F.abs(F.col("f") - F.col("a"))), F.sum("a"), F.sum(F.abs(F.col("b") - F.col("a")))).first()
+        total = [t + e for t, e in zip(total, errors)]
+    assert total[0] < min(total[1:])
+
+
+def test_propensity_leaves_out_known_subscribers(spark):
+    page = {"article_id": 1, "full_url": "https://www.example.com/a"}
+    before, later = D - dt.timedelta(days=5), D + dt.timedelta(days=1)
+    old = D - dt.timedelta(days=90)
+    at = {day: micros(dt.datetime.combine(day, dt.time(9))) for day in (before, later, old)}
+    rows = [event(before, "page_view", user, at[before], page) for user in ("reader", "buyer", "member", "buys later")]
+    rows += [
+        event(old, "purchase_complete", "buyer", at[old], {}),
+        event(old, "page_view", "member", at[old], page | {"dti_id": 7}),
+        event(later, "purchase_complete", "buys later", at[later], {}),
+    ]
+    got = {r["user_pseudo_id"]: r["label"] for r in readers.propensity_examples(frame(spark, rows), [D]).collect()}
+    assert got == {"reader": 0.0, "buys later": 1.0}
 
 
 def test_reader_segments_cover_every_reader_once(spark, sf001):
@@ -124,6 +179,19 @@ def test_reader_segments_cover_every_reader_once(spark, sf001):
     assert same.where(F.col("segment") != F.col("s2")).count() == 0
 
 
+def test_reader_segments_part_unlike_readers(spark):
+    rows = []
+    for i in range(12):
+        section, device, days = ("channel=news", "mobile", 2) if i % 2 else ("channel=sports", "desktop", 12)
+        for ago in range(1, days + 1):
+            day = D - dt.timedelta(days=ago)
+            page = {"article_id": i, "page_section": section, "full_url": "https://www.example.com/a"}
+            rows.append(event(day, "page_view", f"u{i}", micros(dt.datetime.combine(day, dt.time(9))), page, device=(device, None, None)))
+    got = {r["user_pseudo_id"]: r["segment"] for r in readers.reader_segments(frame(spark, rows), D, k=2).collect()}
+    assert len({got[f"u{i}"] for i in range(0, 12, 2)}) == len({got[f"u{i}"] for i in range(1, 12, 2)}) == 1
+    assert got["u0"] != got["u1"]
+
+
 def test_propensity_ranks_held_out_buyers_above_chance(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     import os
