@@ -55,7 +55,10 @@ def fitted_factor(past: DataFrame, horizon: int) -> float:
     """The factor on the levels with the least total absolute error."""
     grid = [i / 20 for i in range(41)]
     errors = past.agg(*[F.sum(F.abs(F.col("actual") - F.col("level") * (horizon * f))) for f in grid]).first()
-    return min(zip(errors, grid))[1] if errors[0] is not None else 1.0
+    if errors[0] is None:
+        return 1.0
+    # Rounded, so that equal errors summed in another order stay equal.
+    return min((round(error, 6), factor) for error, factor in zip(errors, grid))[1]
 
 
 def story_traffic_forecast(

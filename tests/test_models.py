@@ -186,7 +186,8 @@ def test_reader_segments_part_unlike_readers(spark):
         for ago in range(1, days + 1):
             day = D - dt.timedelta(days=ago)
             page = {"article_id": i, "page_section": section, "full_url": "https://www.example.com/a"}
-            rows.append(event(day, "page_view", f"u{i}", micros(dt.datetime.combine(day, dt.time(9))), page, device=(device, None, None)))
+            view = event(day, "page_view", f"u{i}", micros(dt.datetime.combine(day, dt.time(9))), page)
+            rows.append((*view[:7], (device, None, None), view[8]))
     got = {r["user_pseudo_id"]: r["segment"] for r in readers.reader_segments(frame(spark, rows), D, k=2).collect()}
     assert len({got[f"u{i}"] for i in range(0, 12, 2)}) == len({got[f"u{i}"] for i in range(1, 12, 2)}) == 1
     assert got["u0"] != got["u1"]
