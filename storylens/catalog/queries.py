@@ -17,9 +17,11 @@ from storylens.operators import (
     credit_models,
     forecast,
     graph,
+    headlines,
     history,
     readers,
     readiness,
+    sessions,
     stories,
     totals,
     traffic,
@@ -371,16 +373,55 @@ def daily_story_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.daily_story_traffic(tables.web_events(spark, folder))
 
 
+def _run_dates(events: DataFrame, first_run: dt.date | None, last_run: dt.date | None) -> tuple[dt.date, dt.date]:
+    """The given run dates, by default those whose yesterday the export holds."""
+    if first_run is None or last_run is None:
+        lo, hi = events.agg(F.min("event_day"), F.max("event_day")).first()
+        first_run = first_run or tables.next_day(lo)
+        last_run = last_run or tables.next_day(hi)
+    return first_run, last_run
+
+
 def story_report_history(
     spark: SparkSession, folder: str, first_run: dt.date | None = None, last_run: dt.date | None = None
 ) -> DataFrame:
     """Rolling 7-day story traffic for every run date (default: over the whole export)."""
     ev = tables.web_events(spark, folder)
-    if first_run is None or last_run is None:
-        lo, hi = ev.agg(F.min("event_day"), F.max("event_day")).first()
-        first_run = first_run or tables.next_day(lo)
-        last_run = last_run or tables.next_day(hi)
-    return traffic.story_report_history(ev, first_run, last_run)
+    return traffic.story_report_history(ev, *_run_dates(ev, first_run, last_run))
+
+
+def section_report_history(
+    spark: SparkSession, folder: str, first_run: dt.date | None = None, last_run: dt.date | None = None
+) -> DataFrame:
+    """Rolling 30-day section traffic for every run date (default: over the whole export)."""
+    ev = tables.web_events(spark, folder)
+    return traffic.section_report_history(ev, *_run_dates(ev, first_run, last_run))
+
+
+def traffic_cube(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """30-day traffic by section, device and medium, with every subtotal."""
+    return traffic.traffic_cube(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def session_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per reading session of the export."""
+    return sessions.session_table(tables.web_events(spark, folder))
+
+
+def reader_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per browser of the export."""
+    return sessions.reader_profiles(tables.web_events(spark, folder))
+
+
+def subscription_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week of first story read: readers, those offered a subscription, buyers."""
+    return sessions.subscription_funnel(tables.web_events(spark, folder))
+
+
+def story_headline_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every story's headlines over the export, as dated versions."""
+    ev = tables.web_events(spark, folder)
+    return headlines.story_headline_history(ev, *ev.agg(F.min("event_day"), F.max("event_day")).first())
 
 
 def section_report(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:

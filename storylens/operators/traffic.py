@@ -39,33 +39,104 @@ def daily_story_traffic(events: DataFrame) -> DataFrame:
     return count_traffic(rows, by=("event_day", "article_id"))
 
 
+def rolling_counts(
+    rows: DataFrame, by: str, distinct: dict[str, tuple[str, ...]], first_run: dt.date, last_run: dt.date, days: int
+) -> DataFrame:
+    """Counts over the ``days`` export days before every run date in ``[first_run, last_run]``.
+
+    Per run date and value of ``by`` having rows: ``pageviews`` and, for each
+    name in ``distinct``, the exact number of distinct combinations of its
+    columns, none of them NULL.
+
+    Each combination is reduced to the days it occurs on.  An occurrence counts
+    from the next run date on, until the window leaves it behind or the same
+    combination occurs again.  So it adds one where that begins and takes one
+    away where it ends, and the counts are running sums: the work does not grow
+    with the length of the window.
+    """
+    items = [F.struct(F.lit("pageviews").alias("count"), F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"))]
+    for name, columns in distinct.items():
+        a, b = (F.col(c).cast("string") for c in (columns * 2)[:2])
+        items.append(F.when(a.isNotNull() & b.isNotNull(), F.struct(F.lit(name).alias("count"), a.alias("a"), b.alias("b"))))
+    seen = (
+        rows.select(by, "event_day", F.explode(F.array_compact(F.array(*items))).alias("item"))
+        .groupBy(by, "event_day", "item.count", "item.a", "item.b")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    again = F.lead("event_day").over(Window.partitionBy(by, "count", "a", "b").orderBy("event_day"))
+    is_views = F.col("count") == "pageviews"
+    left_behind = F.date_add("event_day", days)
+    ends = F.when(is_views, left_behind).otherwise(F.least(left_behind, again))
+    amount = F.when(is_views, F.col("n")).otherwise(F.lit(1))
+    spans = seen.select(by, "count", "event_day", ends.alias("ends"), amount.alias("amount"))
+    changes = spans.select(
+        by,
+        "count",
+        F.explode(F.array(
+            F.struct(F.date_add("event_day", 1).alias("run_date"), F.col("amount").alias("change")),
+            F.struct(F.date_add("ends", 1).alias("run_date"), (-F.col("amount")).alias("change")),
+        )).alias("at"),
+    )
+    names = ["pageviews", *distinct]
+    daily = changes.groupBy(by, "at.run_date").agg(
+        *[F.sum(F.when(F.col("count") == name, F.col("at.change")).otherwise(0)).alias(name) for name in names]
+    )
+    in_order = Window.partitionBy(by).orderBy("run_date")
+    until = F.coalesce(F.date_sub(F.lead("run_date").over(in_order), 1), F.col("run_date"))
+    levels = daily.select(by, "run_date", until.alias("until"), *[F.sum(name).over(in_order).alias(name) for name in names])
+    dates = F.explode(F.sequence("run_date", "until")).alias("run_date")
+    return levels.where("pageviews > 0").select(dates, by, *names).where(F.col("run_date").between(F.lit(first_run), F.lit(last_run)))
+
+
 def story_report_history(events: DataFrame, first_run: dt.date, last_run: dt.date, days: int = 7) -> DataFrame:
-    """Trailing ``days``-day story traffic for every run date in ``[first_run, last_run]``.
+    """Trailing ``days``-day story traffic for every run date in ``[first_run, last_run]``."""
+    rows = production_views(events, first_run - dt.timedelta(days=days), last_run - dt.timedelta(days=1)).select(
+        "event_day",
+        param_int("article_id").alias("article_id"),
+        "user_pseudo_id",
+        param_int("ga_session_id").alias("ga_session_id"),
+    )
+    distinct = {"sessions": ("user_pseudo_id", "ga_session_id"), "users": ("user_pseudo_id",)}
+    return rolling_counts(rows, "article_id", distinct, first_run, last_run, days)
+
 
-    Views are first reduced to one row per day, story, reader and session;
-    each such row then counts toward the ``days`` run dates whose window
-    holds its day, and the exact distinct counts are taken per run date.
+def section_report_history(events: DataFrame, first_run: dt.date, last_run: dt.date, days: int = 30) -> DataFrame:
+    """:func:`section_report` for every run date in ``[first_run, last_run]``."""
+    views = production_views(events, first_run - dt.timedelta(days=days), last_run - dt.timedelta(days=1))
+    rows = views.where(param_string("page_level") == "story").select(
+        "event_day",
+        clean_section(param_string("page_section")).alias("page_section"),
+        "user_pseudo_id",
+        param_int("ga_session_id").alias("ga_session_id"),
+        param_int("article_id").alias("article_id"),
+    )
+    distinct = {"sessions": ("user_pseudo_id", "ga_session_id"), "users": ("user_pseudo_id",), "stories": ("article_id",)}
+    return rolling_counts(rows, "page_section", distinct, first_run, last_run, days)
+
+
+def traffic_cube(events: DataFrame, run_date: dt.date, days: int = 30) -> DataFrame:
+    """Page views, sessions and readers by section, device and medium, with every subtotal.
+
+    ``by_section``, ``by_device`` and ``by_medium`` tell a subtotal's empty
+    column from a missing value.  Views are reduced to one row per reader,
+    session and combination before they are multiplied for the subtotals.
     """
-    lo, hi = first_run - dt.timedelta(days=days), last_run - dt.timedelta(days=1)
-    base = (
-        production_views(events, lo, hi)
-        .select(
-            "event_day",
-            param_int("article_id").alias("article_id"),
-            "user_pseudo_id",
-            param_int("ga_session_id").alias("ga_session_id"),
-        )
-        .groupBy("event_day", "article_id", "user_pseudo_id", "ga_session_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+    parts = {"page_section": "by_section", "device": "by_device", "medium": "by_medium"}
+    rows = production_views(events, *day_window(run_date, days)).select(
+        clean_section(param_string("page_section")).alias("page_section"),
+        F.col("device.category").alias("device"),
+        F.col("traffic_source.medium").alias("medium"),
+        "user_pseudo_id",
+        param_int("ga_session_id").alias("ga_session_id"),
     )
-    spread = base.withColumn(
-        "run_date", F.explode(F.sequence(F.date_add("event_day", 1), F.date_add("event_day", days)))
-    ).where(F.col("run_date").between(F.lit(first_run), F.lit(last_run)))
-    return spread.groupBy("run_date", "article_id").agg(
-        F.sum("n").cast("bigint").alias("pageviews"),
+    counted = rows.groupBy(*parts, "user_pseudo_id", "ga_session_id").agg(F.count(F.lit(1)).alias("n"))
+    cube = counted.cube(*parts).agg(
+        *[(F.grouping(part) == 0).alias(flag) for part, flag in parts.items()],
+        F.sum("n").alias("pageviews"),
         F.countDistinct("user_pseudo_id", "ga_session_id").alias("sessions"),
         F.countDistinct("user_pseudo_id").alias("users"),
     )
+    return cube.select(*parts.values(), *parts, "pageviews", "sessions", "users")
 
 
 def _story_views(events: DataFrame, run_date: dt.date, days: int = 30) -> DataFrame:
