@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storylens.config import NONPRODUCTION_MARKERS
 from storylens.functions import host_only_url, iso_text_to_date
 from storylens.operators import (
     approx,
@@ -88,6 +89,17 @@ def story_report_ytd(spark: SparkSession, folder: str, run_date: dt.date | None
     return stories.story_report_ytd(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
 
 
+def story_reports_daily(
+    spark: SparkSession, folder: str, run_date: dt.date | None = None, markers: tuple[str, ...] = NONPRODUCTION_MARKERS
+) -> DataFrame:
+    """All five daily story reports from one pass over the export.
+
+    :func:`storylens.plans.jobs.run_story_reports` stores them.
+    """
+    d = _report_date(spark, folder, run_date)
+    return stories.story_reports(tables.web_events(spark, folder), stories.report_windows(d), markers)
+
+
 def story_report_host_only_urls(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """30-day report keying URLs by mapping only a leading mobile host."""
     return stories.story_report_30d(
@@ -283,17 +295,10 @@ def daily_run(spark: SparkSession, folder: str, run_date: dt.date | None = None)
     paths_loaded = not day_paths.isEmpty()
     rows = []
     windows = stories.report_windows(d)
-    table = None
-    if events_ready:
-        first = min(w[0] for w in windows.values())
-        table = stories.daily_grain_table(ev, first, yesterday).persist()
-    for name, (lo, hi, rule) in windows.items():
-        n = None
-        if table is not None:
-            n = stories.report_from_grains(*stories.split_grains(table), lo, hi, rule, ordered=False).count()
-        rows.append((name, d, events_ready, "replace", n))
-    if table is not None:
-        table.unpersist()
+    # One row a report.
+    counts = {r["report"]: r["count"] for r in stories.story_reports(ev, windows).groupBy("report").count().collect()} if events_ready else {}
+    for name in windows:
+        rows.append((name, d, events_ready, "replace", counts.get(name, 0) if events_ready else None))
     new_paths = attribution.purchase_paths(ev, d)
     path_step = events_ready and not paths_loaded
     rows.append(("purchase_paths", d, path_step, "append", new_paths.count() if path_step else None))

@@ -41,3 +41,4 @@ class Settings:
     """What a deployment of the jobs can set."""
 
     lookback_days: int = LOOKBACK_DAYS
+    markers: tuple[str, ...] = NONPRODUCTION_MARKERS

@@ -8,64 +8,55 @@ range is one Spark job whose cost grows with the data, not with N scans.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storylens.config import INVALID_DATE, NONPRODUCTION_MARKERS
 from storylens.functions import is_all_digits, parse_long_date
 from storylens.operators import stories
 from storylens.operators.attribution import TOTAL_COLUMNS
-from storylens.config import INVALID_DATE
 
 
-def daily_variant_views(events: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Views per export day, story and cleaned metadata variant."""
-    flat = stories.variant_rows_with_day(events, first, last)
-    return flat.groupBy("event_day", *stories.VARIANT_KEYS).agg(F.count(F.lit(1)).alias("views"))
-
-
-def _top_by(variants: DataFrame, keys: list[str]) -> DataFrame:
-    order = [F.desc("views")] + [F.asc_nulls_last(c) for c in stories.TIE_BREAK]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return variants.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-
-
-def ytd_metadata_for(events: DataFrame, needs: DataFrame) -> DataFrame:
+def ytd_metadata_for(events: DataFrame, needs: DataFrame, markers: Iterable[str] = NONPRODUCTION_MARKERS) -> DataFrame:
     """Top year-to-date metadata variant of each needed (run date, story).
 
-    ``needs`` has ``run_date`` and ``article_id`` (decimal text).  For run
-    date ``D`` the window is 1 January of ``D-1``'s year through ``D-1``,
-    exactly as the year-to-date story report; only needed stories are kept
-    before the per-window sums, so the work is bounded by the stories that
-    occur in the paths.
+    ``needs`` has ``run_date`` and ``article_id`` (decimal text), and so has the
+    result.  For run date ``D`` the window is 1 January of ``D-1``'s year through
+    ``D-1``, exactly as the year-to-date story report.
+
+    A variant's views since 1 January only grow, so the top variant of a day is
+    the best of all (variant, views so far) up to that day: one running minimum
+    per story and year answers every run date, however many there are.
     """
     bounds = needs.agg(F.min("run_date"), F.max("run_date")).first()
-    if bounds[0] is None:
-        return needs.limit(0)
-    first = dt.date((bounds[0] - dt.timedelta(days=1)).year, 1, 1)
-    last = bounds[1] - dt.timedelta(days=1)
-    daily = daily_variant_views(events, first, last).withColumn("sid", F.col("article_id").cast("string"))
-    wanted = needs.select("run_date", F.col("article_id").alias("sid")).distinct()
-    lo = F.make_date(F.year(F.date_sub("run_date", 1)), F.lit(1), F.lit(1))
-    j = daily.join(wanted, "sid").where(
-        (F.col("event_day") >= lo) & (F.col("event_day") <= F.date_sub("run_date", 1))
-    )
-    summed = j.groupBy("run_date", *stories.VARIANT_KEYS).agg(F.sum("views").alias("views"))
-    return _top_by(stories.with_derived_metadata(summed), ["run_date", "article_id"])
-
-
-def enrich_paths_batch(events: DataFrame, paths: DataFrame) -> DataFrame:
+    last = (bounds[1] or dt.date(1970, 1, 2)) - dt.timedelta(days=1)
+    first = dt.date(((bounds[0] or last) - dt.timedelta(days=1)).year, 1, 1)
+    wanted = needs.where("run_date is not null and article_id is not null").select("run_date", F.col("article_id").alias("sid")).distinct()
+    rows = stories.variant_rows_with_day(events, first, last, markers=markers)
+    daily = rows.groupBy("event_day", *stories.VARIANT_KEYS).agg(F.count(F.lit(1)).alias("views"))
+    daily = daily.withColumns({"sid": F.col("article_id").cast("string"), "year": F.year("event_day")}).join(wanted.select("sid").distinct(), "sid", "left_semi")
+    so_far = F.sum("views").over(Window.partitionBy("year", *stories.VARIANT_KEYS).orderBy("event_day"))
+    best = daily.withColumn("so_far", so_far).groupBy("year", "sid", "event_day").agg(F.min(stories.variant_rank("so_far")).alias("top"))
+    asked = wanted.withColumn("event_day", F.date_sub("run_date", 1)).withColumn("year", F.year("event_day"))
+    up_to_day = Window.partitionBy("year", "sid").orderBy("event_day")
+    found = best.unionByName(asked, allowMissingColumns=True).withColumn("top", F.min("top").over(up_to_day))
+    return found.where("run_date is not null and top is not null").select("run_date", F.col("sid").alias("article_id"), "top.*")
+
+
+def enrich_paths_batch(events: DataFrame, paths: DataFrame, markers: Iterable[str] = NONPRODUCTION_MARKERS) -> DataFrame:
     """Enriched paths of many purchase days, each day with the year-to-date
     metadata of its own run date (purchase day + 1)."""
     p = paths.withColumn("run_date", F.date_add(F.to_date("purchase_date", "yyyy-MM-dd"), 1))
-    meta = ytd_metadata_for(events, p.select("run_date", "article_id")).where(
+    meta = ytd_metadata_for(events, p.select("run_date", "article_id"), markers).where(
         F.col("page_name").isNotNull()
         & F.col("publish_date").isNotNull()
         & ~F.col("publish_date").contains(":")
         & (F.col("publish_date") != INVALID_DATE)
     ).select(
         "run_date",
-        F.col("article_id").cast("string").alias("article_id"),
+        "article_id",
         "author",
         "subsection",
         "page_name",
@@ -178,7 +169,7 @@ def enrichment_coverage(events: DataFrame, paths: DataFrame) -> DataFrame:
     )
     meta = ytd_metadata_for(events, p.select("run_date", "article_id")).select(
         "run_date",
-        F.col("article_id").cast("string").alias("article_id"),
+        "article_id",
         F.lit(True).alias("found"),
         F.col("page_name").isNotNull().alias("has_headline"),
         (

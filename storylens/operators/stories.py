@@ -14,14 +14,14 @@ session), partially aggregated before its shuffle; one more aggregation per
 story (spread by reader for the distinct count, so a hot story does not
 land in one task) takes the traffic counts and the top variant.  The
 separate building blocks (:func:`story_variants`, :func:`dominant_variant`,
-:func:`count_traffic`) serve the variant queries and the day-keyed grains
-of the daily run.
+:func:`count_traffic`) serve the variant and traffic queries.
+:func:`story_reports` gives several reports from one such plan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -207,11 +207,12 @@ def story_metadata(
     last: dt.date,
     only_articles: DataFrame | None = None,
     url_rule: UrlRule = canonical_url,
+    markers: Iterable[str] = NONPRODUCTION_MARKERS,
 ) -> DataFrame:
     """The report's metadata columns (top variant per story) without traffic,
     optionally only for the stories in ``only_articles`` (column ``article_id``,
     long).  Page views are reduced to variants before that join."""
-    variants = metadata_variants(variant_rows(events, first, last, url_rule))
+    variants = metadata_variants(variant_rows(events, first, last, url_rule, markers))
     if only_articles is not None:
         variants = variants.join(only_articles.select("article_id").distinct(), "article_id", "left_semi")
     return dominant_variant(variants).drop("views")
@@ -276,29 +277,18 @@ def count_traffic(rows: DataFrame, by: list[str] | tuple[str, ...] = ("article_i
     )
 
 
-def attach_traffic(top: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Report rows: the top variant of every story with its traffic.
-
-    The row of views without an article id keeps only its headline.
-    """
-    joined = top.join(traffic, "article_id", "left")
-    known = F.col("article_id").isNotNull()
-    cols = []
-    for c in REPORT_COLUMNS:
-        if c in ("article_id", "page_name"):
-            cols.append(F.col(c))
-        else:
-            cols.append(F.when(known, F.col(c)).alias(c))
-    return joined.select(*cols)
-
-
 def order_by_pageviews(report: DataFrame) -> DataFrame:
     """Most viewed first, NULL counts last; ``article_id`` breaks ties."""
     return report.orderBy(F.desc_nulls_last("pageviews"), F.asc_nulls_last("article_id"))
 
 
 def _report_groups(
-    events: DataFrame, first: dt.date, last: dt.date, url_rule: UrlRule, by_day: bool = False
+    events: DataFrame,
+    first: dt.date,
+    last: dt.date,
+    url_rule: UrlRule,
+    by_day: bool = False,
+    markers: Iterable[str] = NONPRODUCTION_MARKERS,
 ) -> DataFrame:
     """Both halves of a report from one scan: one aggregation with two
     grouping sets, (story, cleaned variant) and (story, reader, session).
@@ -331,7 +321,7 @@ def _report_groups(
             )
         ],
     )
-    rows = production_only(flat).select(
+    rows = production_only(flat, markers=markers).select(
         *day,
         "user_pseudo_id",
         "article_id",
@@ -382,6 +372,15 @@ DECIDING = (
 )
 
 
+def variant_rank(views: str) -> Column:
+    """A struct whose minimum is the top variant: most ``views`` first, then each
+    deciding column ascending with NULLs last."""
+    rank = [(-F.col(views)).alias("neg_views")]
+    for c in DECIDING:
+        rank += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    return F.struct(*rank)
+
+
 def story_report(
     events: DataFrame,
     first: dt.date,
@@ -390,6 +389,7 @@ def story_report(
     url_rule: UrlRule = canonical_url,
     ordered: bool = True,
     by_day: bool = False,
+    markers: Iterable[str] = NONPRODUCTION_MARKERS,
 ) -> DataFrame:
     """One row per story seen on a story page in ``[first, last]``.
 
@@ -402,17 +402,20 @@ def story_report(
     With ``by_day=True`` every export day of the range gets its own one-day
     report, keyed by ``event_day``, still from one scan.
     """
-    groups = _report_groups(events, first, last, url_rule, by_day)
-    day = ["event_day"] if by_day else []
-    count_col = "n_plain" if traffic_requires_publish_date else "n_all"
+    groups = _report_groups(events, first, last, url_rule, by_day, markers)
+    counted = F.col("n_plain" if traffic_requires_publish_date else "n_all")
+    report = _report_rows(groups, ["event_day"] if by_day else [], counted)
+    return order_by_pageviews(report) if ordered else report
+
+
+def _report_rows(groups: DataFrame, keys: list[str], counted: Column) -> DataFrame:
+    """Report rows per value of ``keys`` and story, from :func:`_report_groups`;
+    ``counted`` gives the views of a reader group that are traffic."""
     is_variant = (F.col("is_variant") == 1) & (F.col("views") > 0)
-    is_reader = (F.col("is_variant") == 0) & (F.col(count_col) > 0)
-    rank_key = [(-F.col("views")).alias("neg_views")]
-    for c in DECIDING:
-        rank_key += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
-    per_story = groups.groupBy(*day, "article_id").agg(
-        F.min(F.when(is_variant, F.struct(*rank_key))).alias("top"),
-        F.sum(F.when(is_reader, F.col(count_col))).cast("bigint").alias("pageviews"),
+    is_reader = (F.col("is_variant") == 0) & (counted > 0)
+    per_story = groups.groupBy(*keys, "article_id").agg(
+        F.min(F.when(is_variant, variant_rank("views"))).alias("top"),
+        F.sum(F.when(is_reader, counted)).cast("bigint").alias("pageviews"),
         F.count(
             F.when(is_reader & F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull(), F.lit(1))
         ).alias("sessions"),
@@ -420,15 +423,14 @@ def story_report(
     ).where(F.col("top").isNotNull())
     has_traffic = F.col("pageviews").isNotNull()
     flat = per_story.select(
-        *day,
+        *keys,
         "article_id",
         *[F.col("top").getField(c).alias(c) for c in DECIDING],
         "pageviews",
         F.when(has_traffic, F.col("sessions")).alias("sessions"),
         F.when(has_traffic, F.col("users")).alias("users"),
     )
-    report = _report_columns(with_derived_metadata(flat), day)
-    return order_by_pageviews(report) if ordered else report
+    return _report_columns(with_derived_metadata(flat), keys)
 
 
 def _report_columns(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -483,117 +485,6 @@ def metadata_variant_counts(variants: DataFrame) -> DataFrame:
     )
 
 
-def daily_grain_table(events: DataFrame, first: dt.date, last: dt.date, url_rule: UrlRule = canonical_url) -> DataFrame:
-    """Both day-keyed grains of :func:`daily_grains` in one table, from one
-    scan of ``[first, last]`` (one aggregation with two grouping sets);
-    ``is_variant`` tells the two kinds of rows apart.  Persist it, then split
-    it with :func:`split_grains`."""
-    flat = page_views(events, first, last).select(
-        "event_day",
-        "user_pseudo_id",
-        param_int("article_id").alias("article_id"),
-        param_int("ga_session_id").alias("ga_session_id"),
-        *[
-            param_string(k).alias(k)
-            for k in (
-                "full_url",
-                "author",
-                "publish_date",
-                "time_published",
-                "page_section",
-                "all_sections",
-                "subsection",
-                "page_level",
-                "content_source",
-                "page_name",
-            )
-        ],
-    )
-    rows = production_only(flat).select(
-        "event_day",
-        "user_pseudo_id",
-        "article_id",
-        "ga_session_id",
-        url_rule(F.col("full_url")).alias("full_url"),
-        "author",
-        "publish_date",
-        "time_published",
-        clean_section("page_section").alias("page_section"),
-        "all_sections",
-        clean_subsection("subsection").alias("subsection"),
-        "page_level",
-        "content_source",
-        "page_name",
-        has_plain_date("publish_date").alias("plain_date"),
-        F.coalesce(
-            has_plain_date("publish_date")
-            & (F.col("page_level") == "story")
-            & (F.col("subsection") != "comments"),
-            F.lit(False),
-        ).alias("variant_view"),
-    )
-    variant_set = ["event_day", *VARIANT_KEYS]
-    reader_set = ["event_day", "article_id", "user_pseudo_id", "ga_session_id", "plain_date"]
-    columns = variant_set + ["user_pseudo_id", "ga_session_id", "plain_date"]
-    return rows.groupingSets([variant_set, reader_set], *columns).agg(
-        F.count_if("variant_view").alias("views"),
-        F.count(F.lit(1)).alias("n"),
-        F.grouping("user_pseudo_id").alias("is_variant"),
-    )
-
-
-def split_grains(table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The variant grain and the reader grain of :func:`daily_grain_table`."""
-    variant_days = table.where((F.col("is_variant") == 1) & (F.col("views") > 0)).select(
-        "event_day", *VARIANT_KEYS, "views"
-    )
-    traffic_days = table.where(F.col("is_variant") == 0).select(
-        "event_day", "article_id", "user_pseudo_id", "ga_session_id", "plain_date", "n"
-    )
-    return variant_days, traffic_days
-
-
-def daily_grains(events: DataFrame, first: dt.date, last: dt.date, url_rule: UrlRule = canonical_url):
-    """Two compact day-keyed tables over ``[first, last]``:
-
-    * views per export day and cleaned metadata variant;
-    * views per export day, story, reader and session, with whether the
-      publish date was plain (present, no ``:``).
-
-    Any report whose window lies inside ``[first, last]`` can be rolled up
-    from them exactly, distinct counts included.  Both come from
-    :func:`daily_grain_table`; persisting that table first makes one scan of
-    the export serve every report of a daily run.
-    """
-    return split_grains(daily_grain_table(events, first, last, url_rule))
-
-
-def report_from_grains(
-    variant_days: DataFrame,
-    traffic_days: DataFrame,
-    first: dt.date,
-    last: dt.date,
-    traffic_requires_publish_date: bool = True,
-    ordered: bool = True,
-) -> DataFrame:
-    """The story report of ``[first, last]`` rolled up from :func:`daily_grains`."""
-    in_window = F.col("event_day").between(F.lit(first), F.lit(last))
-    variants = with_derived_metadata(
-        variant_days.where(in_window).groupBy(*VARIANT_KEYS).agg(F.sum("views").cast("bigint").alias("views"))
-    ).select(*VARIANT_COLUMNS)
-    top = dominant_variant(variants).drop("views")
-    rows = traffic_days.where(in_window)
-    if traffic_requires_publish_date:
-        rows = rows.where(F.col("plain_date"))
-    traffic = rows.groupBy("article_id").agg(
-        F.sum("n").cast("bigint").alias("pageviews"),
-        F.countDistinct("user_pseudo_id", "ga_session_id").alias("sessions"),
-        F.countDistinct("user_pseudo_id").alias("users"),
-    )
-    report = attach_traffic(top, traffic)
-    return order_by_pageviews(report) if ordered else report
-
-
 def report_windows(run_date: dt.date) -> dict[str, tuple[dt.date, dt.date, bool]]:
     """Window and traffic rule of each daily report for ``run_date``."""
     return {
@@ -603,3 +494,22 @@ def report_windows(run_date: dt.date) -> dict[str, tuple[dt.date, dt.date, bool]
         "story_report_yesterday": (*day_window(run_date, 1), True),
         "story_report_ytd": (*year_to_date_window(run_date), True),
     }
+
+
+def story_reports(
+    events: DataFrame, windows: dict[str, tuple[dt.date, dt.date, bool]], markers: Iterable[str] = NONPRODUCTION_MARKERS
+) -> DataFrame:
+    """Several story reports from one pass over the events, told apart by ``report``.
+
+    ``windows`` is as :func:`report_windows` gives it.  Views are counted per
+    day and reader or metadata variant; each count then goes to the reports
+    whose window holds its day, and distinct counts are taken there.
+    """
+    first, last = min(w[0] for w in windows.values()), max(w[1] for w in windows.values())
+    groups = _report_groups(events, first, last, canonical_url, by_day=True, markers=markers)
+    holding = [F.when(F.col("event_day").between(F.lit(lo), F.lit(hi)), F.lit(name)) for name, (lo, hi, _) in windows.items()]
+    keys = ["report", "is_variant", *VARIANT_KEYS, "user_pseudo_id", "ga_session_id"]
+    spread = groups.withColumn("report", F.explode(F.array_compact(F.array(*holding))))
+    summed = spread.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in ("views", "n_all", "n_plain")])
+    plain = [name for name, (_, _, needs_date) in windows.items() if needs_date]
+    return _report_rows(summed, ["report"], F.when(F.col("report").isin(plain), F.col("n_plain")).otherwise(F.col("n_all")))

@@ -70,7 +70,7 @@ def enrichment_backfill(
     for chunk in _chunks(missing_enrichment_days(spark, wh, first_run, last_run), days_per_job):
         wanted = spark.createDataFrame([(d.isoformat(),) for d in chunk], "purchase_date string")
         paths = jobs.paths_table(spark, wh).join(F.broadcast(wanted), "purchase_date", "left_semi")
-        rows = history.enrich_paths_batch(jobs.events(spark, wh), paths)
+        rows = history.enrich_paths_batch(jobs.events(spark, wh), paths, wh.settings.markers)
         sinks.append_daily(rows, wh.path("enriched_paths"), schemas.ENRICHED_PATHS.fieldNames(), "purchase_date")
         jobs._log(spark, wh, "enriched_paths", "attribution", False, None, chunk[-1] + dt.timedelta(days=1))
         results += [StepResult("enriched_paths", d + dt.timedelta(days=1), True, "appended") for d in chunk]

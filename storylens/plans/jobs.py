@@ -126,7 +126,7 @@ def run_story_report(spark: SparkSession, wh: Warehouse, name: str, run_date: dt
         return StepResult(name, run_date, False, "no events for yesterday")
     if written_for(spark, wh, name, run_date):
         return StepResult(name, run_date, False, "already written today")
-    report = REPORTS[name](events(spark, wh), run_date)
+    report = REPORTS[name](events(spark, wh), run_date, markers=wh.settings.markers)
     sinks.replace_snapshot(report, wh.path(name))
     rows = spark.read.parquet(wh.path(name)).count()
     _log(spark, wh, name, "reporting", True, rows, run_date)
@@ -184,7 +184,7 @@ def run_enrichment(spark: SparkSession, wh: Warehouse, run_date: dt.date) -> Ste
     meta = stored_report(spark, wh, "story_report_ytd", run_date)
     if meta is None:
         ids = attribution.story_ids_of(day_paths)
-        meta = stories.story_metadata_ytd(events(spark, wh), run_date, only_articles=ids)
+        meta = stories.story_metadata_ytd(events(spark, wh), run_date, only_articles=ids, markers=wh.settings.markers)
     rows = attribution.enrich_paths(day_paths, meta)
     sinks.append_daily(rows, wh.path("enriched_paths"), schemas.ENRICHED_PATHS.fieldNames(), "purchase_date")
     n = enriched_table(spark, wh).where(F.col("purchase_date") == F.lit(yesterday)).count()
@@ -213,7 +213,7 @@ def merge_day(
         return StepResult(table, run_date, False, "already merged")
     stories_day = stored_report(spark, wh, "story_report_yesterday", run_date)
     if stories_day is None:
-        stories_day = stories.story_report_yesterday(events(spark, wh), run_date, ordered=False)
+        stories_day = stories.story_report_yesterday(events(spark, wh), run_date, ordered=False, markers=wh.settings.markers)
     delta = attribution.story_delta(stories_day, attribution.paths_of_day(paths, yesterday))
     previous = attribution.latest_snapshot_before(totals, yesterday).drop("as_of_date")
     merged = attribution.merge_running_totals(previous, delta, yesterday)
@@ -227,8 +227,8 @@ def run_story_reports(spark: SparkSession, wh: Warehouse, run_date: dt.date) ->
     """Rebuilds every due story report from one pass over the event export.
 
     The reports' windows overlap (the 90-day and year-to-date windows hold
-    the others), so the export is read once into one table of compact
-    day-keyed grains, kept for the run, and each report is rolled up from it.
+    the others), so one plan computes all of them; its rows are kept while
+    each report is written to its own table.
     """
     yesterday = run_date - dt.timedelta(days=1)
     windows = stories.report_windows(run_date)
@@ -240,19 +240,16 @@ def run_story_reports(spark: SparkSession, wh: Warehouse, run_date: dt.date) ->
     ]
     if not due:
         return results
-    first = min(windows[name][0] for name in due)
-    grains = stories.daily_grain_table(events(spark, wh), first, yesterday).persist()
-    variant_days, traffic_days = stories.split_grains(grains)
+    reports = stories.story_reports(events(spark, wh), {name: windows[name] for name in due}, wh.settings.markers).persist()
     try:
         for name in due:
-            lo, hi, rule = windows[name]
-            report = stories.report_from_grains(variant_days, traffic_days, lo, hi, rule)
-            sinks.replace_snapshot(report, wh.path(name))
+            report = reports.where(F.col("report") == name).drop("report")
+            sinks.replace_snapshot(stories.order_by_pageviews(report), wh.path(name))
             rows = spark.read.parquet(wh.path(name)).count()
             _log(spark, wh, name, "reporting", True, rows, run_date)
             results.append(StepResult(name, run_date, True, "replaced", rows))
     finally:
-        grains.unpersist()
+        reports.unpersist()
     order = list(windows)
     return sorted(results, key=lambda r: order.index(r.table))
 

@@ -223,23 +223,28 @@ def test_conversion_window_edges(spark):
     assert [(r["article_id"], r["readers"], r["buyers"]) for r in got] == [(1, 4, 2)]
 
 
-def test_reports_rolled_up_from_daily_grains(spark, sf001):
-    from storylens.sources import tables
+def test_reports_from_one_plan_equal_the_single_ones(spark, sf001, odd):
     from storylens import catalog
     from tests.compare import normalized
 
-    ev = tables.web_events(spark, sf001)
-    d = catalog.default_report_date(spark, sf001)
-    windows = stories.report_windows(d)
-    first = min(w[0] for w in windows.values())
-    variant_days, traffic_days = stories.daily_grains(ev, first, d - dt.timedelta(days=1))
-    singles = {
-        "story_report_7d": stories.story_report_7d,
-        "story_report_30d": stories.story_report_30d,
-        "story_report_90d": stories.story_report_90d,
-        "story_report_yesterday": stories.story_report_yesterday,
-        "story_report_ytd": stories.story_report_ytd,
-    }
-    for name, (lo, hi, rule) in windows.items():
-        rolled = stories.report_from_grains(variant_days, traffic_days, lo, hi, rule)
-        assert normalized(rolled.collect()) == normalized(singles[name](ev, d).collect()), name
+    for folder in (sf001, odd):
+        together = catalog.story_reports_daily(spark, folder).collect()
+        for name in ("story_report_7d", "story_report_30d", "story_report_90d", "story_report_yesterday", "story_report_ytd"):
+            single = getattr(catalog, name)(spark, folder)
+            assert together[0].__fields__ == ["report", *single.columns]
+            assert normalized(r[1:] for r in together if r["report"] == name) == normalized(single.collect()), name
+
+
+def test_other_markers_change_traffic_and_metadata_of_all_reports(spark):
+    day = dt.date(2024, 2, 14)
+    page = {"article_id": 1, "page_level": "story", "subsection": "c7=local", "publish_date": "February 1, 2024", "ga_session_id": 1}
+    urls = ["https://stage.example.com/a", "https://www.example.com/b", "https://beta.example.com/c"]
+    ev = frame(spark, [event(day, "page_view", "u", 1, page | {"full_url": url}) for url in urls for _ in range(len(url) % 3 + 1)])
+    windows = stories.report_windows(day + dt.timedelta(days=1))
+    for markers in (("https://stage",), ("www.", "beta")):
+        kept = [url for url in urls if not any(m in url for m in markers)]
+        views = {url: len(url) % 3 + 1 for url in kept}
+        top = min(views, key=lambda url: (-views[url], url))
+        got = stories.story_reports(ev, windows, markers).collect()
+        assert sorted(r["report"] for r in got) == sorted(windows)
+        assert {(r["full_url"], r["pageviews"]) for r in got} == {(top, sum(views.values()))}
