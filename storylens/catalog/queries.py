@@ -257,6 +257,23 @@ def enrichment_backfill(
     return history.enrich_paths_batch(tables.web_events(spark, folder), todo)
 
 
+def late_path_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Path rows that the stored loads lack because the view arrived late.
+
+    :func:`storylens.plans.backfill.late_path_repair` appends them.
+    """
+    return attribution.late_paths(tables.web_events(spark, folder), tables.path_loads(spark, folder))
+
+
+def attribution_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals rebuilt from the export's events alone.
+
+    :func:`storylens.plans.backfill.attribution_rebuild` writes every step.
+    """
+    ensure_checkpoint_dir(spark)
+    return history.rebuilt_totals(tables.web_events(spark, folder))
+
+
 def totals_replay(
     spark: SparkSession, folder: str, snapshot: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:

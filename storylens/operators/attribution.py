@@ -67,13 +67,15 @@ def lookback_pairs(
     purchases: DataFrame,
     views: DataFrame,
     lookback_days: int = LOOKBACK_DAYS,
+    keep_day: bool = False,
 ) -> DataFrame:
     """Every (purchase, view) of one browser with ``t_p - L days <= t_v < t_p``
     and a view day within the ``L`` export days ending on the purchase day.
 
     Each purchase is copied to the ``L`` view days it can reach and joined
     on (browser, view day), which splits a heavy browser's views over days;
-    adaptive execution splits what is still skewed.
+    adaptive execution splits what is still skewed.  ``keep_day`` adds the
+    purchase's export day as ``purchase_day``.
     """
     span = lookback_days * DAY_US
     copies = purchases.withColumn(
@@ -93,6 +95,7 @@ def lookback_pairs(
         views["section"],
         views["page_level"],
         copies["user_id"],
+        *([copies["purchase_day"]] if keep_day else []),
     )
 
 
@@ -102,6 +105,7 @@ def purchase_paths_for_days(
     last_purchase_day: dt.date,
     lookback_days: int = LOOKBACK_DAYS,
     only_days: DataFrame | None = None,
+    keep_day: bool = False,
 ) -> DataFrame:
     """Purchase paths of every purchase day in ``[first, last]`` in one job.
 
@@ -117,7 +121,29 @@ def purchase_paths_for_days(
     views = path_views(
         events, first_purchase_day - dt.timedelta(days=lookback_days - 1), last_purchase_day
     )
-    return lookback_pairs(purchases, views, lookback_days)
+    return lookback_pairs(purchases, views, lookback_days, keep_day)
+
+
+def late_paths(events: DataFrame, loaded: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Path rows that daily loads missed because the view arrived after its purchase day.
+
+    ``loaded`` has the stored paths; only their purchase days count.  A late
+    view's export day says nothing about when it happened, so views are joined by
+    browser and the day of their own timestamp (UTC), with each purchase copied to
+    the days that it can reach.  ``arrival_day`` is the view's export day.
+    """
+    first, last = events.agg(F.min("event_day"), F.max("event_day")).first()
+    days = loaded.select("purchase_date").distinct()
+    bought = buyer_purchases(events, first, last).withColumn("loaded_day", F.date_format("purchase_day", "yyyy-MM-dd"))
+    bought = bought.join(days, bought["loaded_day"] == days["purchase_date"], "left_semi")
+    day = F.floor(F.col("t_p") / DAY_US)
+    copies = bought.withColumn("on_day", F.explode(F.sequence(day - lookback_days, day)))
+    views = path_views(events, first, last).withColumn("on_day", F.floor(F.col("t_v") / DAY_US))
+    pairs = views.join(copies, ["user_id", "on_day"]).where(
+        (F.col("view_day") > F.col("purchase_day")) & (F.col("t_v") < F.col("t_p")) & (F.col("t_v") >= F.col("t_p") - lookback_days * DAY_US)
+    )
+    offset = days_before(F.col("t_v"), F.col("t_p")).alias("days_before_purchase")
+    return pairs.select(F.col("view_day").alias("arrival_day"), "purchase_date", offset, "article_id", "section", "page_level", "user_id")
 
 
 def purchase_paths(

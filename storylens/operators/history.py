@@ -13,10 +13,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storylens.config import INVALID_DATE, NONPRODUCTION_MARKERS
+from storylens.config import INVALID_DATE, LOOKBACK_DAYS, NONPRODUCTION_MARKERS
 from storylens.functions import is_all_digits, parse_long_date
 from storylens.operators import stories
-from storylens.operators.attribution import TOTAL_COLUMNS
+from storylens.operators.attribution import TOTAL_COLUMNS, purchase_paths_for_days
+from storylens.schemas import RUNNING_TOTALS
 
 
 def ytd_metadata_for(events: DataFrame, needs: DataFrame, markers: Iterable[str] = NONPRODUCTION_MARKERS) -> DataFrame:
@@ -81,8 +82,10 @@ def daily_story_deltas(events: DataFrame, paths: DataFrame, days: DataFrame) ->
     """The story delta of every purchase day in ``days`` (column ``day``), keyed by day.
 
     Equal, day by day, to the delta a daily merge computes from the
-    one-day story report and that day's paths.
+    one-day story report and that day's paths.  A path belongs to its
+    ``purchase_day`` if there is such a column, else to its ``purchase_date``.
     """
+    own_day = F.col("purchase_day") if "purchase_day" in paths.columns else F.to_date("purchase_date", "yyyy-MM-dd")
     bounds = days.agg(F.min("day"), F.max("day")).first()
     first, last = bounds
     # Days of the range that are not merged drop out before the shuffle;
@@ -99,7 +102,7 @@ def daily_story_deltas(events: DataFrame, paths: DataFrame, days: DataFrame) ->
         F.when(known, F.col("sessions")).alias("s_sessions"),
     )
     p = (
-        paths.withColumn("p_day", F.to_date("purchase_date", "yyyy-MM-dd"))
+        paths.withColumn("p_day", own_day)
         .join(days.select(F.col("day").alias("p_day")), "p_day", "left_semi")
         .where(is_all_digits("article_id"))
         .groupBy("p_day", F.col("article_id").alias("p_id"))
@@ -187,3 +190,21 @@ def enrichment_coverage(events: DataFrame, paths: DataFrame) -> DataFrame:
         F.count_if(found & ~F.col("has_headline")).alias("no_headline_rows"),
         F.count_if(found & F.col("has_headline") & ~F.col("good_date")).alias("bad_date_rows"),
     )
+
+
+def rebuilt_totals(events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Running totals of the whole export from its events alone.
+
+    The same as loading each day's purchase paths and merging the days that have
+    any, oldest first, into empty totals.  Needs a checkpoint folder: what the
+    totals need of the paths is written there once.
+    """
+    first, last = events.agg(F.min("event_day"), F.max("event_day")).first()
+    paths = purchase_paths_for_days(events, first, last, lookback_days, keep_day=True)
+    buyers = paths.select("purchase_day", "article_id", "user_id").distinct().checkpoint()
+    days = buyers.select(F.col("purchase_day").alias("day")).distinct()
+    none = events.sparkSession.createDataFrame([], RUNNING_TOTALS).drop("as_of_date")
+    as_of = days.agg(F.max("day")).first()[0]
+    if as_of is None:
+        return events.sparkSession.createDataFrame([], RUNNING_TOTALS)
+    return replay_totals(none, daily_story_deltas(events, buyers, days), as_of)

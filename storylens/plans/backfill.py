@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storylens import schemas
 from storylens.functions import iso_text_to_date
@@ -21,6 +22,8 @@ from storylens.plans import jobs
 from storylens.plans.jobs import StepResult, Warehouse
 from storylens.sources import sinks
 
+PATHS_WITH_ARRIVAL = T.StructType([*schemas.PURCHASE_PATHS.fields, T.StructField("arrival_day", T.DateType())])
+
 
 def _chunks(days: list[dt.date], size: int) -> list[list[dt.date]]:
     return [days[i : i + size] for i in range(0, len(days), size)]
@@ -55,6 +58,51 @@ def paths_backfill(
     return results
 
 
+def late_path_repair(spark: SparkSession, wh: Warehouse) -> list[StepResult]:
+    """Adds to the loaded purchase days the paths whose views arrived too late for them.
+
+    Late rows carry their ``arrival_day``, which the daily loads' rows don't have.
+    So the repair replaces each affected day by its daily rows and all late ones
+    known now, and a rerun adds no row twice.
+    """
+    late = attribution.late_paths(jobs.events(spark, wh), jobs.paths_table(spark, wh), wh.settings.lookback_days).persist()
+    try:
+        # At most one row per loaded day.
+        counts = {r["purchase_date"]: r["count"] for r in late.groupBy("purchase_date").count().collect()}
+        if counts:
+            loads = jobs.read_or_empty(spark, wh.path("purchase_paths"), PATHS_WITH_ARRIVAL)
+            kept = loads.where(F.col("arrival_day").isNull() & F.col("purchase_date").isin(list(counts)))
+            sinks.load_partitions(kept.unionByName(late), wh.path("purchase_paths"), "purchase_date")
+    finally:
+        late.unpersist()
+    days = {dt.date.fromisoformat(day): n for day, n in sorted(counts.items())}
+    return [StepResult("purchase_paths", day + dt.timedelta(days=1), True, "late rows", n) for day, n in days.items()]
+
+
+def attribution_rebuild(spark: SparkSession, wh: Warehouse) -> list[StepResult]:
+    """Purchase paths, enriched paths and running totals of the whole export, from
+    its events alone, in a warehouse of their own.
+
+    Each step goes on from what is stored, so a stopped run can be started again.
+    """
+    first, last = jobs.events(spark, wh).agg(F.min("event_day"), F.max("event_day")).first()
+    runs = first + dt.timedelta(days=1), last + dt.timedelta(days=1)
+    results = paths_backfill(spark, wh, *runs) + enrichment_backfill(spark, wh, *runs)
+    newest = jobs.totals_table(spark, wh).agg(F.max("as_of_date")).first()[0]
+    return results + _merge_loaded_days(spark, wh, newest + dt.timedelta(days=1) if newest else first, last)
+
+
+def _merge_loaded_days(spark: SparkSession, wh: Warehouse, first: dt.date, last: dt.date, table: str = "running_totals") -> list[StepResult]:
+    """Merges each loaded purchase day of a range into the totals, oldest first."""
+    if first > last:
+        return []
+    days = readiness.candidate_days(spark, first, last)
+    loaded = readiness.days_with_data(days, jobs.paths_table(spark, wh), iso_text_to_date("purchase_date"))
+    # At most one row per day of the range.
+    todo = sorted(r["day"] for r in loaded.collect())
+    return [jobs.merge_day(spark, wh, day + dt.timedelta(days=1), table=table) for day in todo]
+
+
 def missing_enrichment_days(spark: SparkSession, wh: Warehouse, first_run: dt.date, last_run: dt.date) -> list[dt.date]:
     days = readiness.candidate_days(spark, first_run - dt.timedelta(days=1), last_run - dt.timedelta(days=1))
     ready = readiness.days_with_data(days, jobs.paths_table(spark, wh), iso_text_to_date("purchase_date"))
@@ -98,13 +146,7 @@ def totals_replay(
     newest = jobs.totals_table(spark, wh, table).agg(F.max("as_of_date")).first()[0]
     if newest is None:
         raise ValueError("totals replay needs a stored snapshot to start from")
-    if end_day <= newest:
-        return []
-    days = readiness.candidate_days(spark, newest + dt.timedelta(days=1), end_day)
-    loaded = readiness.days_with_data(days, jobs.paths_table(spark, wh), iso_text_to_date("purchase_date"))
-    # At most one row per day of the range.
-    todo = sorted(r["day"] for r in loaded.collect())
-    return [jobs.merge_day(spark, wh, day + dt.timedelta(days=1), table=table) for day in todo]
+    return _merge_loaded_days(spark, wh, newest + dt.timedelta(days=1), end_day, table)
 
 
 def replay_table(snapshot: dt.date) -> str:

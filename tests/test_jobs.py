@@ -7,10 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from storylens import catalog
 from storylens.operators import attribution, history
 from storylens.plans import backfill, jobs
 from storylens.plans.jobs import Warehouse
 from storylens.sources import tables
+from tests.events_builder import event, frame, micros
 
 
 def _wh(folder, scratch):
@@ -219,3 +221,41 @@ def test_enrichment_coverage_matches_daily_reports(spark, sf001):
             else:
                 counts["enriched_rows"] += 1
         assert {k: got[day][k] for k in counts} == counts
+
+
+def test_rebuilt_totals_equal_the_day_by_day_rebuild(spark, scratch):
+    page = {"page_level": "story", "subsection": "c7=local", "publish_date": "February 1, 2024", "full_url": "https://www.example.com/a"}
+    rows = []
+    for day, buyers, headline in ((14, ["u", "v"], "Old"), (15, [], "Skipped"), (16, ["u"], "New")):
+        for user in ("u", "v", "w"):
+            for hour, story in ((9, 1), (10, day), (11, None)):
+                values = page | {"article_id": story, "page_name": headline, "ga_session_id": day}
+                rows.append(event(dt.date(2024, 2, day), "page_view", user, micros(dt.datetime(2024, 2, day, hour)), values))
+        rows += [event(dt.date(2024, 2, day), "purchase_complete", user, micros(dt.datetime(2024, 2, day, 12)), {}) for user in buyers]
+    frame(spark, rows).write.parquet(tables.table_path(scratch, "web_events"))
+    rebuilt = catalog.attribution_rebuild(spark, scratch)
+    got = sorted((r["article_id"] or "", r["page_name"] or "", r["sessions"], r["paths"]) for r in rebuilt.collect())
+    # Story 15 was read on the day without purchases only, by a later buyer.
+    assert got == [("", "New", 0, 0), ("", "Old", 0, 0), ("1", "Old", 6, 3), ("14", "Old", 3, 3), ("15", "", 0, 1), ("16", "New", 3, 1)]
+    wh = _wh(scratch, scratch)
+    assert all(s.ran for s in backfill.attribution_rebuild(spark, wh))
+    newest = jobs.totals_table(spark, wh).where("as_of_date = '2024-02-16'").select(*rebuilt.columns)
+    assert sorted(map(repr, rebuilt.collect())) == sorted(map(repr, newest.collect()))
+    assert not any(s.table == "running_totals" and s.ran for s in backfill.attribution_rebuild(spark, wh))
+
+
+def test_late_paths_are_added_once(spark, scratch):
+    day = dt.date(2024, 2, 14)
+    bought = micros(dt.datetime(2024, 2, 14, 12))
+    early = event(day, "page_view", "u", bought - 5_000_000, {"article_id": 1})
+    late = event(day + dt.timedelta(days=2), "page_view", "u", bought - 5_000_000, {"article_id": 1})
+    later = event(day + dt.timedelta(days=2), "page_view", "u", bought + 1, {"article_id": 2})
+    path = os.path.join(scratch, "events")
+    frame(spark, [early, event(day, "purchase_complete", "u", bought, {})]).write.parquet(path)
+    wh = Warehouse(events_path=path, root=os.path.join(scratch, "wh"))
+    assert jobs.run_purchase_paths(spark, wh, day + dt.timedelta(days=1)).rows == 1
+    assert backfill.late_path_repair(spark, wh) == []
+    frame(spark, [late, late, later]).write.mode("append").parquet(path)
+    for _ in range(2):
+        assert [s.rows for s in backfill.late_path_repair(spark, wh)] == [2]
+        assert [r["article_id"] for r in jobs.paths_table(spark, wh).collect()] == ["1"] * 3
