@@ -1,5 +1,4 @@
-"""Queries without a SQL statement still run over the tables with nulls,
-repeated rows and repeated keys."""
+"""Queries over the tables with nulls, repeated rows and repeated keys: one row a key."""
 
 from __future__ import annotations
 
@@ -7,26 +6,35 @@ import pytest
 
 from storylens import catalog
 
-NAMES = [
-    "enrichment_backfill",
-    "totals_replay",
-    "daily_run",
-    "metadata_variant_counts",
-    "article_pagerank",
-    "approx_story_users",
-    "approx_section_sessions",
-    "approx_top_stories",
-    "approx_days_before_quantiles",
-    "markov_path_attribution",
-    "shapley_section_attribution",
-    "reader_segments",
-    "purchase_propensity",
-    "story_traffic_forecast",
-    "enrichment_coverage",
-]
-
-
-@pytest.mark.parametrize("name", NAMES)
-def test_runs_on_odd_rows(spark, odd, name):
-    df = getattr(catalog, name)(spark, odd)
-    assert df.count() >= 0
+KEYS = {
+    "daily_run": ["step"],
+    "metadata_variant_counts": ["article_id"],
+    "article_pagerank": ["article_id"],
+    "approx_story_users": ["article_id"],
+    "approx_section_sessions": ["page_section"],
+    "approx_top_stories": ["rank"],
+    "approx_days_before_quantiles": ["purchase_date"],
+    "markov_path_attribution": ["article_id", "page_section"],
+    "shapley_section_attribution": ["page_section"],
+    "reader_segments": ["user_pseudo_id"],
+    "purchase_propensity": ["user_pseudo_id"],
+    "story_traffic_forecast": ["article_id", "forecast_date"],
+    "enrichment_coverage": ["purchase_date"],
+    "story_reports_daily": ["report", "article_id"],
+}
+
+
+@pytest.mark.parametrize("name", KEYS)
+def test_one_row_a_key_on_odd_rows(spark, odd, name):
+    rows = getattr(catalog, name)(spark, odd).select(*KEYS[name]).collect()
+    assert rows and len(set(rows)) == len(rows)
+
+
+def test_replayed_totals_are_one_snapshot_on_odd_rows(spark, odd):
+    rows = catalog.totals_replay(spark, odd).collect()
+    assert rows and len({r["as_of_date"] for r in rows}) == 1
+
+
+def test_enriched_paths_are_distinct_on_odd_rows(spark, odd):
+    rows = catalog.enrichment_backfill(spark, odd).collect()
+    assert len(set(rows)) == len(rows)
