@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -105,13 +106,24 @@ _RULES = re.compile(
     re.IGNORECASE,
 )
 _SIGNS = {"at": "@", "dot": ".", "plus": "+", "zero": "0", "one": "1"}
-#: What makes a second look worthwhile, in a lowered text between blanks; each starts with a rare sign.
+_NAME = re.compile(rf"(?:{_NAMES})(?![^\W_])", re.IGNORECASE)
+_BETWEEN = r"[\s().,+-]+"
+#: Without any of these in a lowered text between blanks, no rule can complete an identifier.  Each starts with a rare sign.
 _HINTS = (
+    # at and dot: in brackets, as words or beside blanks
     re.compile(rf"[(\[{{<]\s*(?:{_AT}|{_DOT}|@|\.)\s*[)\]}}>]"),
-    re.compile(r"[\s_](?:dot|punto|punkt)[\s_]"),
+    re.compile(r"\s(?:at|arroba|arobase)\s+[a-z0-9_%+-]+\s*(?:\.[a-z0-9-]|[(\[{<]\s*\.|(?:[(\[{<]\s*)?(?:dot|punto|punkt)\b)"),
+    re.compile(r"_(?:at|dot)_"),
+    re.compile(r"\s(?:dot|punto|punkt)\s"),
     re.compile(r"\s@|@\s"),
+    # plus before figures; before a spelled digit, that one has a neighbour too
+    re.compile(r"plus\s*[0-9(]"),
+    # a spelled digit with another digit beside it, or one that no plain address can hold
+    re.compile(rf"[\W_](?:{_NAMES}){_BETWEEN}(?:[0-9]|(?:{_NAMES})(?![^\W_]))"),
+    re.compile(rf"[0-9]{_BETWEEN}(?:{_NAMES})(?![^\W_])"),
+    re.compile("|".join(name for name in _DIGIT_OF if not name.isascii())),
+    # letters for zero and one
     re.compile(r"[0-9][oli|]"),
-    re.compile(rf"[\s,-](?:{_NAMES})[\s,-]{{1,3}}(?:{_NAMES})[\s,-]{{1,3}}(?:{_NAMES})[\s,.-]"),
 )
 
 
@@ -135,24 +147,39 @@ def _plain_sign(sign: str) -> str:
     return folded if len(folded) == 1 and folded.isascii() and not folded.isspace() else sign
 
 
-def normalised(text: str) -> tuple[str, list[Span]]:
-    """The text without disguises, and the source span of each of its characters."""
-    signs, spans = [], []
-    for i, sign in enumerate(text):
-        plain = sign if sign < "\x80" else _plain_sign(sign)
-        if plain:
-            signs.append(plain)
-            spans.append((i, i + 1))
-    cleaned, out, origin, at = "".join(signs), [], [], 0
+def normalised(text: str) -> tuple[str, Callable[[int], Span]]:
+    """The text without disguises, and what gives the source span of each of its characters."""
+    cleaned, spans = text, None
+    if not text.isascii() and any(_plain_sign(c) != c for c in set(text) if c >= "\x80"):
+        signs, spans = [], []
+        for i, sign in enumerate(text):
+            plain = sign if sign < "\x80" else _plain_sign(sign)
+            if plain:
+                signs.append(plain)
+                spans.append((i, i + 1))
+        cleaned = "".join(signs)
+    out, places, stretches, at, length = [], [], [], 0, 0
     for match in _RULES.finditer(cleaned):
         start, end = match.span()
         kind = match.lastgroup
-        sign = _SIGNS.get(kind) or _DIGIT_OF[re.match(rf"(?:{_NAMES})(?![^\W_])", match[0].lower())[0]]
+        sign = _SIGNS.get(kind) or _DIGIT_OF[_NAME.match(match[0])[0].lower()]
         name = end if kind != "digit" else start + len(match[0].rstrip(" \t\r\n,-"))
         out += [cleaned[at:start], sign]
-        origin += [*spans[at:start], (spans[start][0], spans[name - 1][1])]
+        length += start - at + 1
+        places.append(length - 1)
+        stretches.append((start, name, end))
         at = end
-    return "".join([*out, cleaned[at:]]), [*origin, *spans[at:]]
+
+    def origin(place: int) -> Span:
+        last = bisect_right(places, place) - 1
+        if last >= 0 and places[last] == place:
+            start, end, _ = stretches[last]
+        else:
+            start = place if last < 0 else stretches[last][2] + place - places[last] - 1
+            end = start + 1
+        return (start, end) if spans is None else (spans[start][0], spans[end - 1][1])
+
+    return "".join([*out, cleaned[at:]]), origin
 
 
 def disguised_identifiers(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
@@ -162,7 +189,7 @@ def disguised_identifiers(text: str, plain: dict[str, list[Span]]) -> dict[str,
     copy, origin = normalised(text)
     found = {}
     for kind, spans in plain_identifiers(copy).items():
-        source = ((origin[a][0], origin[b - 1][1]) for a, b in spans)
+        source = ((origin(a)[0], origin(b - 1)[1]) for a, b in spans)
         found[kind] = [(a, b) for a, b in source if not any(p <= a and b <= q for p, q in plain[kind])]
     return found
 

@@ -202,6 +202,8 @@ def test_plain_identifiers_equal_the_patterns():
     "kind, text",  # all made up for the test
     [
         ("email", "jane (at) example (dot) org"), ("email", "jane.doe at mail dot example dot org"), ("email", "jоhn@exаmple.com"), ("email", "j​ane@example.com"),
+        ("email", "jane at example.com"), ("email", "jane_at_example.com"), ("email", "jane @example.com"), ("email", "jane@example_dot_com"), ("email", "jane@example punto com"),
+        ("phone", "plus 49 170 1234567"), ("phone", "+49 170 one 234567"), ("phone", "+49 17O 1234567"), ("phone", "+49 1l0 1234567"), ("ip", "192.168.one.20"),
         ("phone", "plus one five five five one two three four five six seven"), ("card", "４１１１ １１１１ １１１１ １１１１"), ("ip", "192[.]168[.]0[.]1"), ("ip", "192 dot 168 dot 1 dot 20"),
     ],
 )
@@ -211,6 +213,17 @@ def test_disguised_identifiers_are_found_in_place(kind, text):
     assert [whole[a:b] for a, b in found[kind]] == [text] and sum(map(len, found.values())) == 1
 
 
+def test_skipped_texts_hide_nothing(monkeypatch):
+    """Texts of made-up pieces that are not normalised have no identifiers when they are."""
+    pieces = "jane example com at dot plus one five un fünf punto 192 4111 1 49 170 1234567 5O l1 @ . , - _ ( ) [ ] + _at_ _dot_ AT home".split() + [" "] * 16 + [".", "@"] * 2
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(3, 20))) for _ in range(20_000)]
+    skipped = [t for t in texts if not identifiers._may_hide(t)]
+    monkeypatch.setattr(identifiers, "_may_hide", lambda text: True)
+    assert len(skipped) > 1000
+    assert not any(any(identifiers.disguised_identifiers(t, identifiers.plain_identifiers(t)).values()) for t in skipped)
+
+
 def test_identifiers_leave_ordinary_text_alone(odd_docs, no_docs):
     text = "Meet me at home. Look at this: one or two dots, three at most. Version 1.2.3 costs 4,000."
     assert not any(identifiers.disguised_identifiers(text, identifiers.plain_identifiers(text)).values())
