@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -95,9 +96,8 @@ def _linked(calls: list[dict], schemas: dict[str, dict]) -> list[dict]:
     """A message's calls in order, each with its arguments, result and errors."""
     found: dict[str, dict] = {}
     for i, call in enumerate(sorted(calls, key=lambda c: c["position"])):
-        errors = [] if call["results"] else ["no result"]
-        if call["results"] and call["results"] > 1:
-            errors.append("several results")
+        results = call["results"] or []
+        errors = ["no result"] if not results else ["several results"] if len(results) > 1 else []
         name = call["call_id"]
         if name is None or name in found:
             errors.append("no identifier" if name is None else "repeated identifier")
@@ -109,13 +109,38 @@ def _linked(calls: list[dict], schemas: dict[str, dict]) -> list[dict]:
         else:
             wrong = violations(arguments, schemas[call["name"]]) if call["name"] in schemas else ["unknown tool"]
         key = name if name is not None and name not in found else f"\0{i}"
-        found[key] = {"arguments": arguments, "errors": errors + wrong, "id": name, "name": call["name"], "result": call["result"]}
+        found[key] = {"arguments": arguments, "errors": errors + wrong, "id": name, "name": call["name"], "result": results[0] if results else None}
+        if results[1:]:
+            found[key]["further_results"] = results[1:]
     order, stuck = in_dependency_order({key: references(call["arguments"]) for key, call in found.items()})
     for key in stuck:
         found[key]["errors"].append("circular reference")
     return [found[key] for key in order]
 
 
+def answered(events: list[dict]) -> Iterator[tuple[dict, list[str | None]]]:
+    """The calls that share an identifier, each with its results.
+
+    ``events`` are the calls, which have a ``position`` in their message, and the
+    results.  By turn, a result answers the oldest call that still waits, or adds
+    to the latest one.  Results told before any call come last.
+    """
+    calls: list[tuple[dict, list[str | None]]] = []
+    waiting: deque[list[str | None]] = deque()
+    early = []
+    for event in sorted(events, key=lambda e: (e["turn"] is None, e["turn"], e["position"] is None, e["text"] is None, e["text"], e["message_id"], e["position"])):
+        if event["position"] is not None:
+            calls.append((event, []))
+            waiting.append(calls[-1][1])
+        elif calls:
+            (waiting.popleft() if waiting else calls[-1][1]).append(event["text"])
+        else:
+            early.append(event["text"])
+    for text in early if calls else ():
+        (waiting.popleft() if waiting else calls[-1][1]).append(text)
+    yield from calls
+
+
 def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """One row a message: ``conv_id, turn, calls, faulty, message``.
 
@@ -124,9 +149,11 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     the call that a message of role ``tool`` answers.  ``schemas`` has the JSON
     schema of each tool's arguments.
 
-    A result moves into the message of its call: the first one by turn, then
-    text, if there are several.  Results that no call of their conversation asks
-    for stay messages of their own.  An argument ``{"$ref": id}`` stands for
+    A result moves into the message of its call.  If there are several, the first
+    one by turn, then text, is its ``result`` and the others are its
+    ``further_results``; calls with the same identifier share them out in order of
+    turn.  Results that no call of their conversation asks for stay messages of
+    their own.  An argument ``{"$ref": id}`` stands for
     another call's result, and calls follow those they need.  ``message`` is
     canonical JSON, ``faulty`` the number of calls with errors.
     """
@@ -134,17 +161,29 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         messages.select("conv_id", "turn", F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"), "tool_calls", "call_id", F.monotonically_increasing_id().alias("message_id")),
         "messages",
     )
-    results = (
-        given.where("role = 'tool' and call_id is not null")
-        .groupBy("conv_id", "call_id")
-        .agg(F.min(F.struct("turn", "text")).alias("first"), F.count("*").alias("results"))
-    )
-    calls = given.where("role is distinct from 'tool'").select("conv_id", "message_id", F.posexplode("tool_calls").alias("position", "call"))
-    calls = calls.select("conv_id", "message_id", "position", "call.call_id", "call.name", "call.arguments")
-    answered = calls.join(results, ["conv_id", "call_id"], "left")
-    per_message = answered.groupBy("message_id").agg(
-        F.collect_list(F.struct("position", "call_id", "name", "arguments", F.col("first.text").alias("result"), "results")).alias("linked")
-    )
+    results = given.where("role = 'tool' and conv_id is not null and call_id is not null")
+    calls = given.where("role is distinct from 'tool'").select("conv_id", "turn", "text", "message_id", F.posexplode("tool_calls").alias("position", "call"))
+    calls = calls.select("conv_id", "turn", "text", "message_id", "position", "call.call_id", "call.name", "call.arguments")
+    linkable = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    events = calls.where(linkable).unionByName(results.drop("role", "tool_calls"), allowMissingColumns=True)
+    fields = ["turn", "text", "message_id", "position", "name", "arguments"]
+    grouped = events.groupBy("conv_id", "call_id").agg(F.collect_list(F.struct(*fields)).alias("events"))
+    kept = ["message_id", "position", "call_id", "name", "arguments", "results"]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.list_(pa.string())]
+        for batch in batches:
+            rows = [
+                (call["message_id"], call["position"], call_id, call["name"], call["arguments"], told)
+                for call_id, own in zip(batch.column("call_id").to_pylist(), batch.column("events").to_pylist())
+                for call, told in answered(own)
+            ]
+            columns = zip(*rows) if rows else [()] * len(kept)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], kept)
+
+    linked = grouped.select("call_id", "events").mapInArrow(link, "message_id bigint, position int, call_id string, name string, arguments string, results array<string>")
+    unlinked = calls.where(~linkable).withColumn("results", F.lit(None).cast("array<string>")).select(kept)
+    per_message = linked.union(unlinked).groupBy("message_id").agg(F.collect_list(F.struct("position", "call_id", "name", "arguments", "results")).alias("linked"))
     asked = calls.select("conv_id", "call_id").where("call_id is not null").distinct()
     told = given.where("role is distinct from 'tool'").join(per_message, "message_id", "left")
     stray = given.where("role = 'tool'").join(asked, ["conv_id", "call_id"], "left_anti").withColumn("linked", F.lit(None).cast(told.schema["linked"].dataType))

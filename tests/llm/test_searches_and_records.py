@@ -120,6 +120,25 @@ def test_calls_get_their_results_in_order(spark):
     assert found[1, 0].message == '{"content":"hi","role":"user"}'
 
 
+def test_no_result_is_lost(spark):
+    """The chat turns are made up for the test."""
+    call = [("a", "t", '{"n": 1}')]
+    rows = [
+        (1, 1, "assistant", None, call, None), (1, 2, "tool", "first", None, "a"), (1, 3, "tool", "more", None, "a"), (1, 4, "assistant", None, call, None), (1, 5, "tool", "second", None, "a"),
+        (2, 1, "assistant", "x", call, None), (2, 1, "assistant", "y", call, None), (2, 1, "tool", "of x", None, "a"), (2, 1, "tool", "of y", None, "a"),
+    ]
+    table = spark.createDataFrame(rows, f"conv_id bigint, turn bigint, role string, text string, tool_calls {CALLS}, call_id string")
+    found = {}
+    for row in chat.format_chats(table, {"t": SCHEMA}).collect():
+        message = json.loads(row.message)
+        own = message["tool_calls"][0]
+        found[row.conv_id, row.turn, message["content"]] = (own["result"], own.get("further_results"), own["errors"])
+    assert found == {
+        (1, 1, None): ("first", ["more"], ["several results"]), (1, 4, None): ("second", None, []),
+        (2, 1, "x"): ("of x", None, []), (2, 1, "y"): ("of y", None, []),
+    }
+
+
 def test_order_and_circles():
     assert chat.in_dependency_order({"a": {"b"}, "b": {"c"}, "c": set()}) == (["c", "b", "a"], set())
     order, stuck = chat.in_dependency_order({"a": {"b"}, "b": {"a"}, "c": {"a"}, "d": {"elsewhere"}})
