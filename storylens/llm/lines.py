@@ -12,7 +12,7 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.06, min_pages: int = 5) -> DataFrame:
     """Per site: the hashes of the lines on more than ``ratio`` of its pages.
 
     A line counts once a page, without surrounding blanks; blank lines don't
@@ -20,6 +20,10 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     that occur once or twice.  A site has at most (mean distinct lines a page) /
     ``ratio`` such lines, so its array stays short however many pages it has.
     A null site is a site of its own.
+
+    The ratio lies between two things that look alike: boilerplate on a tenth of
+    a site's pages, give or take what chance makes of it, and the text of a
+    document that was copied many times, which must stay.
     """
     pages = docs.select(F.col(site).alias("site"), F.split(F.col(text).cast("string"), "\n").alias("lines"))
     blank = F.xxhash64(F.lit(""))
@@ -30,7 +34,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     return frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 5, dropped: str | None = None) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.06, min_pages: int = 5, dropped: str | None = None) -> DataFrame:
     """``docs`` with its boilerplate lines taken out of ``text``.
 
     All rows and columns stay; a page of nothing but boilerplate keeps an empty

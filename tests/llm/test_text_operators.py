@@ -108,6 +108,17 @@ def test_boilerplate_goes_by_share_of_a_sites_pages(spark):
     assert found[20] == ("menu", 0) and found[21] == ("menu", 0) and found[22] == (None, 0)
 
 
+def test_every_site_loses_its_boilerplate_and_keeps_copied_text(spark):
+    rng = random.Random(3)
+    rows = []
+    for site in range(20):
+        menu, copied = set(rng.sample(range(500), 40 + site)), set(rng.sample(range(500), 24))
+        rows += [(f"s{site}", "\n".join([f"own {site} {i}", *["menu"] * (i in menu), *["copied"] * (i in copied)])) for i in range(500)]
+    left = lines.drop_boilerplate(spark.createDataFrame(rows, "source string, text string")).select(F.explode(F.split("text", "\n")).alias("line"))
+    counts = {r.line: r["count"] for r in left.groupBy(F.split("line", " ")[0].alias("line")).count().collect()}
+    assert counts == {"own": 10_000, "copied": 480}
+
+
 def test_line_removal_keeps_odd_rows(odd_docs, no_docs):
     cleaned = lines.drop_boilerplate(odd_docs)
     assert cleaned.columns[:4] == odd_docs.columns[:4] and cleaned.count() == len(ODD)
