@@ -19,8 +19,6 @@ from storylens.llm.storage import stored, unused_name
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source that one task sorts.
 BLOCK_ROWS = 50_000
-#: Documents after the last whole one that may close the gap to a source's target.
-CLOSING = 64
 
 
 def word_count(text: Column) -> Column:
@@ -68,9 +66,9 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 0
     between 0 and 1 for each repeat.
 
     A source is read through in an order drawn by ``seed``: whole passes first,
-    then the part of a pass that its target still needs.  The next documents
-    that fit close the last gap, the longest first.  Documents of no words follow their
-    neighbours in the order.  Sources without a weight are not taken.
+    then the part of a pass that its target still needs.  Of the others, those
+    that fit close the last gap, the longest first, until none fits.  Documents of no
+    words follow their neighbours in the order.  Sources without a weight are not taken.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     sized = stored(
@@ -91,7 +89,7 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 0
     offsets = sums.select("key", "block", (F.sum("words").over(Window.partitionBy("key").orderBy("block")) - F.col("words")).alias("offset"))
     within = F.sum("size").over(Window.partitionBy("key", "block").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
     placed = blocks.withColumn("upto", within).join(stored(offsets, "offsets"), ["key", "block"])
-    placed = placed.select("doc_id", "key", "size", (F.col("offset") + F.col("upto") - F.col("size")).alias("before"))
+    placed = placed.select("doc_id", "key", "size", "block", (F.col("offset") + F.col("upto") - F.col("size")).alias("before"))
 
     passes = F.coalesce(F.floor(F.col("target") / F.expr("nullif(source_size, 0)")), F.lit(0))
     plan = placed.join(targets.drop("weight", "n"), "key").withColumn("passes", passes)
@@ -99,18 +97,30 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 0
     plan = stored(plan.withColumn("again", (F.col("rest") > 0) & (F.col("before") + F.col("size") <= F.col("rest"))), "passes")
 
     gaps = plan.groupBy("key").agg((F.first("rest") - F.sum(F.when(F.col("again"), F.col("size")).otherwise(0))).alias("gap"))
-    next_up = F.row_number().over(Window.partitionBy("key").orderBy("before", "size"))
-    fitting = plan.where(~F.col("again")).join(gaps, "key").where("size > 0 and size <= gap").withColumn("n", next_up).where(F.col("n") <= CLOSING)
+    fitting = plan.where(~F.col("again")).join(gaps, "key").where("size > 0 and size <= gap")
+    counts = stored(fitting.groupBy("key", "size", "block").agg(F.first("gap").alias("gap"), F.count("*").alias("n")), "fitting")
+    # how many of each size: all of a size or as many as the gap holds, so none that fits is left
     fill = F.expr(
-        "aggregate(reverse(array_sort(fitting)), struct(cast(gap as double) as gap, cast(array() as array<bigint>) as took),"
-        " (a, x) -> if(x.size <= a.gap, struct(a.gap - x.size as gap, concat(a.took, array(x.before)) as took), a)).took"
+        "aggregate(sizes, struct(cast(gap as double) as gap, cast(array() as array<struct<size:bigint,take:bigint>>) as took),"
+        " (a, x) -> if(x.size <= a.gap, struct(a.gap - x.size * least(x.n, floor(a.gap / x.size)) as gap,"
+        " concat(a.took, array(struct(x.size as size, least(x.n, floor(a.gap / x.size)) as take))) as took), a)).took"
     )
-    closing = fitting.groupBy("key").agg(F.first("gap").alias("gap"), F.collect_list(F.struct("size", "before")).alias("fitting")).select("key", "gap", fill.alias("closing"))
-    plan = plan.join(stored(closing, "closing"), "key", "left")
-
-    last = (F.col("size") > 0) & F.array_contains("closing", F.col("before"))
+    sizes = counts.groupBy("key", "size").agg(F.first("gap").alias("gap"), F.sum("n").alias("n"))
+    sizes = sizes.groupBy("key").agg(F.first("gap").alias("gap"), F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"))
+    takes = sizes.select("key", F.inline(fill))
+    # which ones: the first in the order, block by block
+    earlier = F.sum("n").over(Window.partitionBy("key", "size").orderBy("block")) - F.col("n")
+    quotas = counts.withColumn("earlier", earlier).join(takes, ["key", "size"]).where("take > earlier").select("key", "size", "block", (F.col("take") - F.col("earlier")).alias("quota"))
+    nth = F.row_number().over(Window.partitionBy("key", "size", "block").orderBy("before"))
+    closing = fitting.join(quotas, ["key", "size", "block"]).withColumn("nth", nth).where("nth <= quota")
+    closing = closing.groupBy("key", "size", "block").agg(F.first("gap").alias("gap"), F.max("before").alias("last"))
+    plan = plan.join(stored(closing, "closing"), ["key", "size", "block"], "left")
+
+    last = ~F.col("again") & (F.col("before") <= F.col("last"))
+    # drawn moments spread them evenly over the gap
+    along = F.shiftrightunsigned(F.xxhash64("key", "before"), 11) / F.lit(2.0**53)
     whole = F.transform(F.sequence(F.lit(0), F.lit(max_repeats)), lambda i: F.when(i < F.col("passes"), i * F.col("source_size") + F.col("before")))
-    partly = F.when(F.col("again"), F.col("passes") * F.col("source_size") + F.col("before")).when(last, F.col("target") - F.col("gap"))
+    partly = F.when(F.col("again"), F.col("passes") * F.col("source_size") + F.col("before")).when(last, F.col("target") - F.col("gap") + along * (F.col("gap") - F.col("size")))
     due = F.array_compact(F.concat(whole, F.array(partly)).cast("array<double>"))
 
     def moment(words: Column) -> Column:

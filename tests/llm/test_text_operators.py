@@ -160,6 +160,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs, table).toPandas().sort_values("doc_id").taken.tolist() == plan.sort_values("doc_id").taken.tolist()
 
 
+def test_short_documents_fill_the_place_of_a_long_one(spark):
+    rows = [(i, "a", "w " * 100) for i in range(300)] + [(300, "a", "w " * 20_000)] + [(1000 + i, "b", "w " * 100) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    table = spark.createDataFrame([("a", 15.0, 15.0), ("b", 85.0, 85.0)], "source string, start_weight double, end_weight double")
+    for seed in range(3):
+        plan = mixing.mix(docs, table, seed=seed).where("source = 'a'").toPandas()
+        assert plan.target.iloc[0] == pytest.approx(15_000) and plan.taken.sum() == 15_000
+        moments = np.sort(np.concatenate(plan.positions.values))
+        assert np.abs(moments - np.linspace(0, 1, len(moments))).max() < 0.15
+
+
 def test_mix_on_odd_rows(spark, odd_docs, no_docs):
     table = spark.createDataFrame([("a", 1.0, 1.0)], "source string, start_weight double, end_weight double")
     plan = mixing.mix(odd_docs, table).collect()
