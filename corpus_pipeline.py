@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.llm import lines, mixing, packing, quality, queries, simhash
-from storylens.llm.storage import stored
+from storylens.llm.storage import keyed, stored, unused_name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,15 +22,20 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, words_per_shingle=4, distance=4)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each group of near duplicates, the one with the smallest id; rows without an id come last."""
+    row = unused_name(docs, "row")
+    rows = keyed(docs, row)
+    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    groups = simhash.near_duplicates(rows.select(by_id.alias("doc_id"), "text"), words_per_shingle=4, distance=4)
+    copies = stored(groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias(row)), "copies")
+    return rows.join(copies, row, "left_anti").drop(row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in training order, as often as the mix of sources takes them."""
-    return mixing.in_training_order(docs, mixing.mix(docs, queries.cycled_weights(docs)))
+    row = unused_name(docs, "row")
+    rows = keyed(docs, row)
+    return mixing.in_training_order(rows, mixing.mix(rows, queries.cycled_weights(rows), row=row), row).drop(row)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -56,14 +56,15 @@ def source_targets(sources: DataFrame, max_repeats: float) -> DataFrame:
         level = (total - closed) / open_weight
 
 
-def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 0, row: str = "doc_id") -> DataFrame:
     """How often and when each document is trained on, one row for each of ``docs``.
 
     ``docs`` has ``doc_id``, ``source``, ``text``; ``weights`` has one row a
     ``source`` (null allowed) with ``start_weight`` and ``end_weight`` above 0.
     Returned: ``doc_id``, ``source``, ``size`` in words, ``source_size``,
     ``target``, ``taken`` (size times repeats) and ``positions``, one moment
-    between 0 and 1 for each repeat.
+    between 0 and 1 for each repeat.  Where ids are missing or repeated, ``row``
+    names a column of ``docs`` that tells rows apart; it is returned as ``doc_id``.
 
     A source is read through in an order drawn by ``seed``: whole passes first,
     then the part of a pass that its target still needs.  Of the others, those
@@ -71,8 +72,9 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 0
     words follow their neighbours in the order.  Sources without a weight are not taken.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    drawn = [] if row == "doc_id" else ["text"]  # rows without an id are dealt out too
     sized = stored(
-        docs.select("doc_id", key.alias("key"), word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")), "sizes"
+        docs.select(F.col(row).alias("doc_id"), key.alias("key"), word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", *drawn).alias("draw")), "sizes"
     )
     schedule = weights.select(key.alias("key"), F.col("start_weight").cast("double").alias("a"), F.col("end_weight").cast("double").alias("b"))
     sources = stored(
@@ -133,12 +135,12 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 0
     return plan.select("doc_id", source, "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions")
 
 
-def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def in_training_order(docs: DataFrame, plan: DataFrame, row: str = "doc_id") -> DataFrame:
     """``docs`` as the mix trains on them: repeated, sorted by position.
 
-    Rows of ``docs`` without a place in the plan go.  ``doc_id`` must be unique
-    in ``docs``.
+    Rows of ``docs`` without a place in the plan go.  ``row`` is the column that
+    the plan was made with and must be unique in ``docs``.
     """
     own, position = unused_name(docs, "due_id"), unused_name(docs, "position")
     due = plan.select(F.col("doc_id").alias(own), F.explode("positions").alias(position))
-    return docs.join(due, F.col("doc_id") == F.col(own)).orderBy(position, "doc_id").drop(own, position)
+    return docs.join(due, F.col(row) == F.col(own)).orderBy(position, row).drop(own, position)

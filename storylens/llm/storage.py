@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storylens.sources.checkpoints import ensure_checkpoint_dir
 
@@ -25,6 +26,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(df: DataFrame, row: str) -> DataFrame:
+    """The stored rows of ``df``, each with a number of its own in the column ``row``."""
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), "keyed")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
