@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences: the pieces of documents, with their token ids."""
-    return packing.pack(docs, queries.tokenizer_path())
+    """Training sequences in training order: the pieces of documents, with their token ids."""
+    return packing.pack(docs, queries.tokenizer_path(), order="position")
 
 
 STAGES = [

@@ -138,9 +138,10 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 0
 def in_training_order(docs: DataFrame, plan: DataFrame, row: str = "doc_id") -> DataFrame:
     """``docs`` as the mix trains on them: repeated, sorted by position.
 
-    Rows of ``docs`` without a place in the plan go.  ``row`` is the column that
+    ``position`` is each row's moment, in place of a column of that name.  Rows of
+    ``docs`` without a place in the plan go.  ``row`` is the column that
     the plan was made with and must be unique in ``docs``.
     """
-    own, position = unused_name(docs, "due_id"), unused_name(docs, "position")
-    due = plan.select(F.col("doc_id").alias(own), F.explode("positions").alias(position))
-    return docs.join(due, F.col(row) == F.col(own)).orderBy(position, row).drop(own, position)
+    own = unused_name(docs, "due_id")
+    due = plan.select(F.col("doc_id").alias(own), F.explode("positions").alias("position"))
+    return docs.drop("position").join(due, F.col(row) == F.col(own)).orderBy("position", row).drop(own)

@@ -6,6 +6,9 @@ answers, for each seed document, which unused documents are closest; they fill
 the seed's sequence one after the other.  The first one that no longer fits is
 cut, and its rest seeds the next sequence, so sequences are full but for the last
 of a task.
+
+Documents with a training order are dealt to shards by that order instead, so
+related ones are only brought together within a short stretch of the training.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ QUERY_TERMS = 32
 NEIGHBOURS = 128
 #: Size of one index shard: whichever comes first.
 SHARD_DOCS, SHARD_TOKENS = 4_096, 8_000_000
+#: A shard of ordered documents has at most this part of them.
+STRETCHES = 64
 #: Tokens that one task packs, about.
 TASK_TOKENS = 16_000_000
 #: Texts whose ids are held before they are passed on.
@@ -132,11 +137,12 @@ def distinct(ids: np.ndarray, last: np.ndarray) -> np.ndarray:
     return ids[last[ids] == places]
 
 
-def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int, order: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` (little-endian unsigned 32-bit), ``tokens``, ``anchor``.
 
     The anchor is a term of the document.  Each term has its draw and the least
-    wins, so documents share anchors as far as their rarer terms are alike.
+    wins, so documents share anchors as far as their rarer terms are alike.  With
+    ``order``, the anchor is the value of that column.
 
     A null text has the end id alone.  The tokenizer must be one that
     ``Encoder`` knows.
@@ -149,13 +155,17 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
             for at in range(0, batch.num_rows, ENCODED_ROWS):
                 part = batch.slice(at, ENCODED_ROWS)
                 ids = [own + end for own in known.encode(part.column("text").to_pylist())]
-                terms = (np.frombuffer(x, "<u4") for x in ids)
-                anchors = [int(hashes[x[np.argmin(draws[x])]]) for x in terms]
-                columns = [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(anchors, pa.int64())]
+                if order:
+                    anchors = part.column("anchor")
+                else:
+                    terms = (np.frombuffer(x, "<u4") for x in ids)
+                    anchors = pa.array([int(hashes[x[np.argmin(draws[x])]]) for x in terms], pa.int64())
+                columns = [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()), anchors]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "tokens", "anchor"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, f"doc_id {kind}, ids binary, tokens bigint, anchor bigint")
+    given, place = ([F.col(order).alias("anchor")], docs.schema[order].dataType.simpleString()) if order else ([], "bigint")
+    return docs.select("doc_id", F.col("text").cast("string").alias("text"), *given).mapInArrow(encode, f"doc_id {kind}, ids binary, tokens bigint, anchor {place}")
 
 
 def document_frequencies(tokens: DataFrame, terms: int) -> np.ndarray:
@@ -259,20 +269,22 @@ class _Packer:
                 shard.unused[seed] = False
 
 
-def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1, order: str | None = None) -> DataFrame:
     """Every token of every row of ``docs(doc_id, text)`` in exactly one sequence.
 
     One row a piece: ``doc_id``, ``start`` and ``length`` within its document,
     its ``ids``, the document's ``doc_tokens``, and its ``sequence_id`` and
     ``offset`` there.  Each document ends with ``end_id``; an empty or null text
     is that id alone.  Equal rows are packed once each.  Only the last sequence
-    of a task can be short.
+    of a task can be short.  ``order`` names a column whose order the sequences
+    follow, stretch by stretch.
     """
-    tokens = stored(tokenised(docs, tokenizer_path, end_id), "tokens")
+    tokens = stored(tokenised(docs, tokenizer_path, end_id, order), "tokens")
     rows, total = tokens.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     counts = document_frequencies(tokens, max(encoder(tokenizer_path).tokenizer.get_vocab_size(), end_id + 1))
     rarity = docs.sparkSession.sparkContext.broadcast(np.log1p((rows - counts + 0.5) / (counts + 0.5)).astype(np.float32))
     mean_tokens = total / max(rows, 1)
+    shard_docs = min(SHARD_DOCS, ceil(rows / STRETCHES)) if order else SHARD_DOCS
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder.cache_clear()  # a worker that encoded before needs its memory for the index now
@@ -295,7 +307,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int =
                 names.append(name)
                 ids.append(np.frombuffer(own, "<u4"))
                 held += len(ids[-1])
-                if len(ids) >= SHARD_DOCS or held >= SHARD_TOKENS:
+                if len(ids) >= shard_docs or held >= SHARD_TOKENS:
                     yield packed()
                     names, ids, held = [], [], 0
         if ids:

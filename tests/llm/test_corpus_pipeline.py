@@ -20,3 +20,15 @@ def test_rows_without_or_with_repeated_ids_are_kept_once(spark):
     # a single source is taken once, row by row
     mixed = corpus_pipeline.mix_sources(spark, docs, "")
     assert mixed.columns[:3] == docs.columns and Counter((r.doc_id, r.text) for r in mixed.collect()) == Counter((i, t) for i, t, _ in rows)
+
+
+def test_sequences_follow_the_training_order(spark):
+    """Two topics in turn, and each document taken twice, early and late."""
+    rows = [(i, " ".join(f"{'sun' if i % 2 else 'rain'} w{i}x{n}" for n in range(20)), (i + 640 * again) / 1280) for i in range(640) for again in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, position double")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0").orderBy("sequence_id", "offset").collect()
+    places: dict[int, list[int]] = {}
+    for place, piece in enumerate(pieces):
+        places.setdefault(piece.doc_id, []).append(place)
+    assert len(pieces) == 1280
+    assert all(abs(first - i) <= 20 and abs(second - i - 640) <= 20 for i, (first, second) in places.items())
