@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylens.llm import archives, exact_search, identifiers, lines, mixing, neighbours, packing, quality, simhash
+from storylens.llm import archives, collocations, exact_search, identifiers, lines, mixing, neighbours, packing, quality, simhash, weak_rules
 from storylens.llm.storage import read_table, shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -112,3 +112,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     to = shared_folder(spark, "warc")
     files = archives.write_archives(read_table(spark, folder, "pages"), to)
     return archives.read_archives(files, to).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it is kept.
+
+    Very short texts and those that mostly repeat themselves go in any case.
+    """
+    found = weak_rules.judged(read_table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "good_probability")
