@@ -16,7 +16,8 @@ whose size is fixed.  Two phrases on one bit cost some counting, never a result.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +30,27 @@ from storylens.llm.storage import stored
 
 #: Bits of the bitmap of proposed phrases (8 MB).
 BITS = 1 << 26
-#: Words of one language that a task counts at a time.
-BLOCK_WORDS = 2_000_000
+#: Words that a task holds before it counts those of the commonest language among them.
+BLOCK_WORDS = 1_500_000
 #: Share of the documents in the sample, and how frequent a phrase must be there, of what would be expected.
-SAMPLE, SLACK = 0.1, 0.4
+SAMPLE, SLACK = 0.05, 0.4
 
 #: Bytes that end a piece of text become a full stop, a tab becomes a space, A to Z are lowered.
 _SIGNS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"." * 9 + b" abcdefghijklmnopqrstuvwxyz")
 _STOP = b"."
-_FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
-COUNTS = "lang string, phrase string, words int, code bigint, n bigint"
+_FACTOR, _MIX = 0x9E3779B97F4A7C15, 29
+COUNTS = "lang string, phrase string, n bigint"
+
+
+def _codes(lang: str, words: Collection[bytes]) -> np.ndarray:
+    seed = xxhash.xxh64_intdigest(lang.encode())
+    return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
+
+
+def _longer(codes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The codes of phrases with one more word at their end."""
+    found = (codes * np.uint64(_FACTOR)) ^ words
+    return found ^ (found >> np.uint64(_MIX))
 
 
 def _known(bitmap: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
@@ -61,7 +73,7 @@ class _Block:
     def add(self, text: bytes) -> None:
         words = text.translate(_SIGNS).replace(_STOP, b" . ").split()
         words.append(_STOP)
-        self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
+        self.parts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
         self.size += len(words)
 
     def counts(self, longest: int, proposed: np.ndarray | None, counted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -70,20 +82,20 @@ class _Block:
         In an expansion pass, ``counted`` is what the full pass had for ``proposed``;
         what that pass counted is left out, and all else counts as proposed.
         """
-        at = np.concatenate(self.parts)
+        at = np.concatenate(self.parts).astype(np.int64)
+        self.parts = []
         words = pa.array(list(self.numbers), pa.binary()).cast(pa.string())
-        seed = xxhash.xxh64_intdigest(self.lang.encode())
-        word_codes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.numbers), np.uint64, len(self.numbers))
+        word_codes = _codes(self.lang, self.numbers)
         times = np.bincount(at, minlength=len(words))
         times[0] = 0
         first = counted is None
         if first:
-            yield self._batch([""], 0, np.zeros(1, np.uint64), np.array([times.sum()]))
-            yield self._batch(words.slice(1), 1, word_codes[1:], times[1:])
+            yield self._batch(pa.array([""]), times.sum(keepdims=True))
+            yield self._batch(words.slice(1), times[1:])
         phrases, codes, last = words, word_codes, np.arange(len(words))
         old = np.ones(len(words), bool)  # whether the full pass counts the phrase
         real = np.arange(len(words)) > 0
-        for size in range(2, longest + 1):
+        for _ in range(2, longest + 1):
             use, before = real & (_known(proposed, codes) | ~old), old & _known(proposed if first else counted, codes)
             ok = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0))
             ok = ok[use[at[ok]] & use[at[ok + 1]]]
@@ -95,18 +107,15 @@ class _Block:
             at[ok] = place
             old = before[head] & before[tail]
             last = last[tail]
-            codes = (codes[head] * _FACTOR) ^ word_codes[last]
-            codes ^= codes >> _MIX
+            codes = _longer(codes[head], word_codes[last])
             phrases = pc.binary_join_element_wise(phrases.take(pa.array(head)), words.take(pa.array(last)), " ")
             real = np.ones(len(codes), bool)
             new = np.flatnonzero(old if first else ~old)
-            yield self._batch(phrases.take(pa.array(new)), size, codes[new], times[new])
+            yield self._batch(phrases.take(pa.array(new)), times[new])
 
-    def _batch(self, phrases, size: int, codes: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-        n = len(codes)
-        columns = [pa.array([self.lang] * n, pa.string()), pa.array(phrases, pa.string()) if isinstance(phrases, list) else phrases]
-        columns += [pa.array(np.full(n, size, np.int32)), pa.array(codes.view(np.int64)), pa.array(times.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "code", "n"])
+    def _batch(self, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        langs = pa.repeat(pa.scalar(self.lang), len(times))
+        return pa.RecordBatch.from_arrays([langs, phrases, pa.array(times.astype(np.int64))], ["lang", "phrase", "n"])
 
 
 def _counted(texts: DataFrame, longest: int, proposed: np.ndarray | None, counted: np.ndarray | None = None) -> DataFrame:
@@ -116,23 +125,35 @@ def _counted(texts: DataFrame, longest: int, proposed: np.ndarray | None, counte
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[str, _Block] = {}
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                if lang not in blocks:
-                    blocks[lang] = _Block(lang)
-                blocks[lang].add(text)
-                if blocks[lang].size >= BLOCK_WORDS:
-                    yield from blocks.pop(lang).counts(longest, *shared.value)
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
+                for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
+                    if lang not in blocks:
+                        blocks[lang] = _Block(lang)
+                    blocks[lang].add(text)
+                while sum(b.size for b in blocks.values()) >= BLOCK_WORDS:
+                    largest = max(blocks, key=lambda lang: blocks[lang].size)
+                    yield from blocks.pop(largest).counts(longest, *shared.value)
         for block in blocks.values():
             yield from block.counts(longest, *shared.value)
 
-    return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "words", "code").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _with_phrases(bitmap: np.ndarray, phrases: DataFrame) -> np.ndarray:
     """``bitmap`` with the bits of ``phrases`` set; only words of the bitmap come to the driver."""
-    at = F.col("code").bitwiseAND(F.lit(64 * len(bitmap) - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), at.bitwiseAND(F.lit(63)).cast("int"))
-    found = phrases.groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    size = len(bitmap)
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own: dict[int, int] = {}
+        for batch in batches:
+            for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist()):
+                at = int(reduce(_longer, _codes(lang, phrase.encode().split(b" "))[:, None])[0]) % (64 * size)
+                own[at >> 6] = own.get(at >> 6, 0) | 1 << (at & 63)
+        values = np.fromiter(own.values(), np.uint64, len(own)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.int64()), pa.array(values)], ["at", "bits"])
+
+    found = phrases.select("lang", "phrase").mapInArrow(bits, "at bigint, bits bigint").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
     bitmap = bitmap.copy()
     bitmap[found.column("at").to_numpy()] |= found.column("bits").to_numpy().view(np.uint64)
     return bitmap
@@ -148,14 +169,16 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sa
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
     least = max(1, round(min_count * sample * SLACK))
-    proposals = _counted(texts.sample(sample, seed), longest - 1, None).where((F.col("n") >= least) & (F.col("words") > 0))
-    proposed = _with_phrases(np.zeros(BITS // 64, np.uint64), proposals)
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))).alias("words")
 
-    found = stored(_counted(texts, longest, proposed).where((F.col("n") >= min_count) | (F.col("words") == 0)), "phrases")
+    def frequent(counts: DataFrame) -> DataFrame:
+        return stored(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")).select("lang", "phrase", words, "n"), "phrases")
+
+    proposals = _counted(texts.sample(sample, seed), longest - 1, None).where((F.col("n") >= least) & (F.col("phrase") != ""))
+    proposed = _with_phrases(np.zeros(BITS // 64, np.uint64), proposals)
+    found = frequent(_counted(texts, longest, proposed))
     grown = _with_phrases(proposed, found.where(F.col("words").between(1, longest - 1)))
-    if (grown != proposed).any():
-        found = found.union(stored(_counted(texts, longest, grown, proposed).where(F.col("n") >= min_count), "phrases"))
-    return found.drop("code")
+    return found if (grown == proposed).all() else found.union(frequent(_counted(texts, longest, grown, proposed)))
 
 
 def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:
