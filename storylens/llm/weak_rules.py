@@ -46,7 +46,7 @@ RULES: dict[str, tuple[str, str]] = {
     "exclamations": ("false", "n_exclamations > 0.15 * n_words"),
 }
 #: To what each rule shows, this many texts of either kind are added, so a few texts decide nothing.
-PRIOR_TEXTS, PRIOR_GOOD = 500.0, 0.8
+PRIOR_TEXTS, PRIOR_GOOD = 100.0, 0.8
 #: How those vote: against, not at all, in favour; first the good ones.
 PRIOR_VOTES = ((0.01, 0.55, 0.44), (0.3, 0.5, 0.2))
 
