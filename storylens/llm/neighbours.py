@@ -74,21 +74,24 @@ class CentroidGraph:
     def nearest(self, x: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The lists found nearest to each row, with their distances, in order.
 
-        The walk keeps the best ``width`` lists seen and moves to their links
-        until none is better.
+        The walk keeps the best ``width`` lists seen and moves to their links as
+        long as any distance gets less.  Distances only ever fall, so it ends, also
+        where many lists are equally near.
         """
         x = x.astype(np.float32)
         width = min(width, len(self.centroids))
         beam = np.broadcast_to(self.doors, (len(x), len(self.doors)))
+        reached = np.full((len(x), width), np.inf, np.float32)
         while True:
             seen = np.sort(np.concatenate([beam, self.links[beam].reshape(len(x), -1)], axis=1), axis=1)
             near = self._distances(x, seen)
             near[:, 1:][seen[:, 1:] == seen[:, :-1]] = np.inf
             best = np.argpartition(near, width - 1, axis=1)[:, :width]
-            new = np.sort(np.take_along_axis(seen, best, 1), axis=1)
-            if beam.shape == new.shape and (new == beam).all():
+            beam = np.take_along_axis(seen, best, 1)
+            closest = np.sort(np.take_along_axis(near, best, 1), axis=1)
+            if not (closest < reached).any():
                 break
-            beam = new
+            reached = np.minimum(closest, reached)
         near = self._distances(x, beam)
         order = np.argsort(near, axis=1)
         near = np.take_along_axis(near, order, 1) + (x**2).sum(1, keepdims=True)

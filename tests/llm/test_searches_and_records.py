@@ -143,3 +143,25 @@ def test_order_and_circles():
     assert chat.in_dependency_order({"a": {"b"}, "b": {"c"}, "c": set()}) == (["c", "b", "a"], set())
     order, stuck = chat.in_dependency_order({"a": {"b"}, "b": {"a"}, "c": {"a"}, "d": {"elsewhere"}})
     assert order == ["d", "a", "b", "c"] and stuck == {"a", "b", "c"}
+
+
+@pytest.mark.parametrize("shape", ["log-normal lengths", "one very long vector", "many equal vectors"])
+def test_neighbours_of_unlike_lengths(spark, shape):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(6000, 16))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    if shape == "log-normal lengths":
+        rows *= rng.lognormal(0, 0.7, (6000, 1))
+    elif shape == "one very long vector":
+        rows[17] *= 1000
+    else:
+        rows[1000:5000] = rows[0]
+    rows = rows.astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], VECTORS)
+    found = neighbours.nearest_neighbours(table, F.col("id") % 100 == 0, 10, neighbours.Settings(list_rows=50)).toPandas()
+    hits = 0
+    for q, own in found.groupby("query_id"):
+        scores = rows.astype(np.float64) @ rows[q]
+        scores[q] = -np.inf
+        hits += (own.score >= np.sort(scores)[-10] - 1e-9).sum()
+    assert len(found) == 600 and hits / 600 >= 0.9
