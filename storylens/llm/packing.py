@@ -65,7 +65,7 @@ class Encoder:
     whole tokenizer.
     """
 
-    LIMIT = 500_000
+    LIMIT = 1_000_000
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -146,22 +146,34 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int, order: str | No
 
     A null text has the end id alone.  The tokenizer must be one that
     ``Encoder`` knows.
+
+    Each task adds a row with -1 ``tokens`` whose ``ids`` say in how many of its
+    documents each id occurs; ``document_frequencies`` adds them up.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        draws, hashes = _term_draws(max(known.tokenizer.get_vocab_size(), end_id + 1))
+        terms = max(known.tokenizer.get_vocab_size(), end_id + 1)
+        draws, hashes = _term_draws(terms)
+        seen, last = np.zeros(terms, "<u4"), np.zeros(terms, np.int64)
+        names = ["doc_id", "ids", "tokens", "anchor"]
+        kinds = None
         for batch in batches:
             for at in range(0, batch.num_rows, ENCODED_ROWS):
                 part = batch.slice(at, ENCODED_ROWS)
                 ids = [own + end for own in known.encode(part.column("text").to_pylist())]
+                own = [distinct(np.frombuffer(x, "<u4"), last) for x in ids]
+                for x in own:
+                    seen[x] += 1
                 if order:
                     anchors = part.column("anchor")
                 else:
-                    terms = (np.frombuffer(x, "<u4") for x in ids)
-                    anchors = pa.array([int(hashes[x[np.argmin(draws[x])]]) for x in terms], pa.int64())
+                    anchors = pa.array([int(hashes[x[np.argmin(draws[x])]]) for x in own], pa.int64())
                 columns = [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()), anchors]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "tokens", "anchor"])
+                kinds = [c.type for c in columns]
+                yield pa.RecordBatch.from_arrays(columns, names)
+        if kinds:
+            yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip((None, seen.tobytes(), -1, None), kinds)], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     given, place = ([F.col(order).alias("anchor")], docs.schema[order].dataType.simpleString()) if order else ([], "bigint")
@@ -169,17 +181,17 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int, order: str | No
 
 
 def document_frequencies(tokens: DataFrame, terms: int) -> np.ndarray:
-    """In how many documents each of the token ids below ``terms`` occurs."""
+    """In how many documents each of the token ids below ``terms`` occurs, from the tasks' own counts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, last = np.zeros(terms, np.int64), np.zeros(terms, np.int64)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(terms, np.int64)
         for batch in batches:
-            for ids in batch.column("ids").to_pylist():
-                seen[distinct(np.frombuffer(ids, "<u4"), last)] += 1
+            for counts in batch.column("ids").to_pylist():
+                seen += np.frombuffer(counts, "<u4")
         found = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["term", "docs"])
 
-    found = tokens.select("ids").mapInArrow(count, "term bigint, docs bigint").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    found = tokens.where("tokens < 0").select("ids").mapInArrow(add, "term bigint, docs bigint").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
     counts = np.zeros(terms)
     counts[found.column("term").to_numpy()] = found.column("docs").to_numpy()
     return counts
@@ -280,8 +292,9 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int =
     follow, stretch by stretch.
     """
     tokens = stored(tokenised(docs, tokenizer_path, end_id, order), "tokens")
-    rows, total = tokens.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     counts = document_frequencies(tokens, max(encoder(tokenizer_path).tokenizer.get_vocab_size(), end_id + 1))
+    tokens = tokens.where("tokens >= 0")
+    rows, total = tokens.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
     rarity = docs.sparkSession.sparkContext.broadcast(np.log1p((rows - counts + 0.5) / (counts + 0.5)).astype(np.float32))
     mean_tokens = total / max(rows, 1)
     shard_docs = min(SHARD_DOCS, ceil(rows / STRETCHES)) if order else SHARD_DOCS
