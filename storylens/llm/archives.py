@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storylens.llm.storage import stored
+from storylens.llm.storage import keyed, stored
 
 MAGIC = b"\x1f\x8b\x08"
 BLOCK = 1 << 20
@@ -35,6 +35,11 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def arrow_uri(uri: str) -> str:
+    """Arrow's name for a place that Spark calls ``s3a://``."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def _uri(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -79,22 +84,23 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
     """Write ``pages(page_id, url, html)`` under ``folder``; return the files' ``path`` and ``bytes``.
 
     Of pages with equal html of at least ``min_bytes``, the one with the largest
-    id is stored and the others refer to it.  A null html counts as empty.
+    id is stored and the others refer to it; of several rows with that id, one is
+    stored.  A null html counts as empty, and extra columns are ignored.
     ``folder`` is a URI or path that all machines reach.  Only the files that are
     returned count: a task that was repeated may have left another one.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    own = pages.select("page_id", F.col("url").cast("string").alias("url"), html.alias("html"))
-    keyed = own.withColumns({"sha": F.sha1("html"), "size": F.octet_length("html").cast("bigint")})
-    groups = keyed.where(F.col("size") >= min_bytes).groupBy("sha").agg(F.max("page_id").alias("latest"), F.count("*").alias("n"))
-    repeated = stored(groups.where("n > 1").select(F.col("sha").alias("repeated"), "latest"), "repeated")
-    revisit = F.coalesce(F.col("latest") != F.col("page_id"), F.col("latest").isNotNull())
-    linked = keyed.join(repeated, (F.col("sha") == F.col("repeated")) & (F.col("size") >= min_bytes), "left")
+    own = keyed(pages.select("page_id", F.col("url").cast("string").alias("url"), html.alias("html")), "row")
+    sized = own.withColumns({"sha": F.sha1("html"), "size": F.octet_length("html").cast("bigint")})
+    groups = sized.where(F.col("size") >= min_bytes).groupBy("sha").agg(F.max(F.struct("page_id", "row")).alias("latest"), F.count("*").alias("n"))
+    repeated = stored(groups.where("n > 1").select(F.col("sha").alias("repeated"), "latest.page_id", "latest.row").toDF("repeated", "latest", "kept"), "repeated")
+    revisit = F.coalesce(F.col("kept") != F.col("row"), F.lit(False))
+    linked = sized.join(repeated, (F.col("sha") == F.col("repeated")) & (F.col("size") >= min_bytes), "left")
     rows = linked.select("page_id", "url", F.when(~revisit, F.col("html")).alias("html"), "sha", "size", F.when(revisit, F.col("latest")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = fs.FileSystem.from_uri(arrow_uri(folder))
         store.create_dir(base, recursive=True)
         path = f"{base}/pages-{task.partitionId():06d}-{task.taskAttemptId()}.warc.gz"
         size = 0
@@ -159,7 +165,7 @@ def read_archives(files: DataFrame, scheme: str = "file:///", range_bytes: int =
     ranges = files.where("bytes > 0").select("path", "bytes", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("bytes") - 1, F.lit(range_bytes).cast("bigint"))).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(scheme)
+        store, _ = fs.FileSystem.from_uri(arrow_uri(scheme))
         names = [c.split()[0] for c in RECORDS.split(", ")]
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary(), pa.int64(), pa.string()]
 

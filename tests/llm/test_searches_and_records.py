@@ -84,6 +84,20 @@ def test_archives_give_back_what_was_written(spark, range_bytes):
         assert row.payload is None if row.record_type == "revisit" else bytes(row.payload) == payload
 
 
+def test_repeated_pages_have_one_response(spark):
+    rows = [(7, "u", "same", 1), (7, "u", "same", 1), (3, "v", "same", 1), (None, "w", "same", 1), (None, None, "x", 1), (None, None, "x", 1)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, row int").repartition(3)
+    to = shared_folder(spark, "warc")
+    found = sorted((r.page_id or 0, r.record_type, r.refers_to or 0) for r in archives.read_archives(archives.write_archives(pages, to), to).collect())
+    kinds = [(page_id, kind) for page_id, kind, _ in found]
+    assert kinds == [(0, "response"), (0, "revisit"), (0, "revisit"), (3, "revisit"), (7, "response"), (7, "revisit")]
+    assert sorted(r[2] for r in found if r[1] == "revisit") == [0, 7, 7, 7]
+
+
+def test_stores_have_arrows_names():
+    assert [archives.arrow_uri(u) for u in ("s3a://bucket/a", "s3://bucket/a", "/a/s3a://", "gs://b")] == ["s3://bucket/a", "s3://bucket/a", "/a/s3a://", "gs://b"]
+
+
 def test_archives_of_no_pages(spark):
     to = shared_folder(spark, "warc")
     none = spark.createDataFrame([], "page_id bigint, url string, html string")
