@@ -10,10 +10,13 @@ from storylens.llm.storage import keyed, stored, unused_name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
-    model = queries.fitted_classifier(spark, docs, folder)
-    rejected = stored(quality.score(docs, model).where("score < 0.5").select("doc_id").distinct(), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """Rows that the quality classifier doesn't reject, each judged by its own text, whatever its id."""
+    row = unused_name(docs, "row")
+    rows = keyed(docs, row)
+    model = queries.fitted_classifier(spark, rows, folder)
+    scores = quality.score(rows.select(F.col(row).alias("doc_id"), "text"), model)
+    rejected = stored(scores.where("score < 0.5").select(F.col("doc_id").alias(row)), "rejected")
+    return rows.join(rejected, row, "left_anti").drop(row)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
