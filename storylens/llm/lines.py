@@ -12,12 +12,12 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.06, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.06, min_pages: int = 3) -> DataFrame:
     """Per site: the hashes of the lines on more than ``ratio`` of its pages.
 
     A line counts once a page, without surrounding blanks; blank lines don't
-    count.  ``min_pages`` keeps sites with a handful of pages from losing lines
-    that occur once or twice.  A site has at most (mean distinct lines a page) /
+    count.  A line on one or two pages (``min_pages``) stays on any site: two pages
+    that share a line may be copies of each other.  A site has at most (mean distinct lines a page) /
     ``ratio`` such lines, so its array stays short however many pages it has.
     A null site is a site of its own.
 
@@ -34,7 +34,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
     return frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.06, min_pages: int = 5, dropped: str | None = None) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.06, min_pages: int = 3, dropped: str | None = None) -> DataFrame:
     """``docs`` with its boilerplate lines taken out of ``text``.
 
     All rows and columns stay; a page of nothing but boilerplate keeps an empty
