@@ -32,6 +32,8 @@ from storylens.llm.storage import stored
 BITS = 1 << 26
 #: Words that a task holds before it counts those of the commonest language among them.
 BLOCK_WORDS = 1_500_000
+#: Up to so many languages, each task gets all their totals.
+BROADCAST_LANGS = 100_000
 #: Share of the documents in the sample, and how frequent a phrase must be there, of what would be expected.
 SAMPLE, SLACK = 0.05, 0.4
 
@@ -204,6 +206,8 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     cuts = own.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
     cuts = cuts.select("lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("left"), part(F.col("k") + 1, F.col("words") - F.col("k")).alias("right"))
     sides = [counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(side[0])) for side in ("left", "right")]
+    if totals.count() <= BROADCAST_LANGS:
+        totals = F.broadcast(totals)
     both = cuts.join(sides[0], ["lang", "left"]).join(sides[1], ["lang", "right"]).join(totals, "lang")
     exact = [F.col(c).cast("decimal(19,0)") for c in ("a", "total", "l", "r")]
     score = F.call_function("div", F.lit(1000).cast("decimal(4,0)") * exact[0] * exact[1], exact[2] * exact[3])
