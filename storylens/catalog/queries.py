@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from storylens.config import NONPRODUCTION_MARKERS
 from storylens.functions import host_only_url, iso_text_to_date
 from storylens.operators import (
+    anomalies,
     approx,
     attribution,
+    audiences,
     audits,
     credit_models,
     forecast,
@@ -24,6 +26,7 @@ from storylens.operators import (
     readiness,
     sessions,
     stories,
+    subscribing,
     totals,
     traffic,
 )
@@ -33,6 +36,7 @@ from storylens.operators.events import day_window
 from storylens.sources import export_load, tables
 from storylens.sources.checkpoints import ensure_checkpoint_dir
 from storylens.streaming import paths as stream_paths
+from storylens.streaming import sessions as stream_sessions
 from storylens.streaming import sources as stream_sources
 from storylens.streaming import totals as stream_totals
 from storylens.streaming import traffic as stream_traffic
@@ -682,3 +686,58 @@ def story_traffic_forecast(spark: SparkSession, folder: str, run_date: dt.date |
 def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored purchase day: path rows the enrichment keeps, and why it drops the rest."""
     return history.enrichment_coverage(tables.web_events(spark, folder), tables.path_loads(spark, folder))
+
+
+# ---------------------------------------------------------------- audiences
+
+
+def exact_reach_any_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Each section's distinct readers for every range of days."""
+    return audiences.exact_reach_any_window(tables.web_events(spark, folder))
+
+
+def audience_overlap(spark: SparkSession, folder: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Readers that each two sections share, by default over the newest 30 days.
+
+    All days are summarised and stored; the answer comes from the stored summaries.
+    """
+    events = tables.web_events(spark, folder)
+    stored = os.path.join(ensure_checkpoint_dir(spark), f"section-readers-{uuid.uuid4().hex}")
+    audiences.store_daily_summaries(events, stored)
+    last = last or tables.latest_value(events, "event_day")
+    return audiences.audience_overlap(spark.read.parquet(stored), first or last - dt.timedelta(days=29), last)
+
+
+def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a section's traffic left its usual level."""
+    return anomalies.traffic_anomalies(tables.web_events(spark, folder))
+
+
+def live_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Reading sessions kept current from the event stream, and whether each has ended."""
+    root = _stream_root(spark, "live_sessions")
+    _drain(stream_sessions.start_live_sessions(stream_sources.event_stream(spark, folder), root, _ALL_AVAILABLE))
+    return stream_sessions.live_sessions_result(spark, root)
+
+
+# ---------------------------------------------------------------- subscribing
+
+
+def time_to_purchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of readers not yet subscribed, by days since their first story."""
+    return subscribing.time_to_purchase_curve(tables.web_events(spark, folder))
+
+
+def paywall_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Readers and views that each monthly limit of free stories would stop."""
+    return subscribing.paywall_simulation(tables.web_events(spark, folder))
+
+
+def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, readers and purchases of each campaign link."""
+    return subscribing.campaign_attribution(tables.web_events(spark, folder))
+
+
+def reading_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders in which buyers discover sections before they subscribe."""
+    return subscribing.reading_patterns(tables.web_events(spark, folder))

@@ -211,11 +211,11 @@ def story_metadata(
 ) -> DataFrame:
     """The report's metadata columns (top variant per story) without traffic,
     optionally only for the stories in ``only_articles`` (column ``article_id``,
-    long).  Page views are reduced to variants before that join."""
-    variants = metadata_variants(variant_rows(events, first, last, url_rule, markers))
+    long).  Views of other stories go before anything is counted."""
+    rows = variant_rows(events, first, last, url_rule, markers)
     if only_articles is not None:
-        variants = variants.join(only_articles.select("article_id").distinct(), "article_id", "left_semi")
-    return dominant_variant(variants).drop("views")
+        rows = rows.join(only_articles.select("article_id").distinct(), "article_id", "left_semi")
+    return dominant_variant(metadata_variants(rows)).drop("views")
 
 
 def story_metadata_ytd(events: DataFrame, run_date: dt.date, **kw) -> DataFrame:

@@ -27,7 +27,7 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
+def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -51,10 +51,10 @@ def _newest(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
 def latest(spark: SparkSession, log_path: str, schema, keys: list[str]) -> DataFrame:
     """Newest logged row of every key (keys may be NULL; NULL is one key)."""
     values = [c for c in schema.fieldNames() if c not in keys and c != "batch_id"]
-    bases = _numbered_children(spark, os.path.join(log_path, "bases"), "upto=")
+    bases = numbered_children(spark, os.path.join(log_path, "bases"), "upto=")
     batches_path = os.path.join(log_path, "batches")
     with_id = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if _numbered_children(spark, batches_path, "batch_id="):
+    if numbered_children(spark, batches_path, "batch_id="):
         batches = spark.read.schema(with_id).parquet(batches_path)
     else:
         batches = spark.createDataFrame([], with_id)
@@ -72,7 +72,7 @@ def latest(spark: SparkSession, log_path: str, schema, keys: list[str]) -> DataF
 def compact(spark: SparkSession, log_path: str, schema, keys: list[str]) -> int | None:
     """Writes the newest value of every key up to the newest logged batch as
     a base; returns that batch id (``None`` when nothing is logged)."""
-    ids = _numbered_children(spark, os.path.join(log_path, "batches"), "batch_id=")
+    ids = numbered_children(spark, os.path.join(log_path, "batches"), "batch_id=")
     if not ids:
         return None
     upto = ids[-1]

@@ -13,6 +13,7 @@ from storylens.operators import traffic
 from storylens.schemas import WEB_EVENTS
 from storylens.sources import tables
 from storylens.streaming import paths as stream_paths
+from storylens.streaming import sessions
 from storylens.streaming import sources as stream_sources
 from storylens.streaming import traffic as stream_traffic
 from tests.compare import duckdb_rows, normalized
@@ -153,3 +154,23 @@ def test_pairs_reach_back_720_hours_across_a_clock_change(spark, zone):
         assert stream_paths.purchase_path_pairs(events).count() == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_live_sessions_in_batches(spark, sf001, scratch):
+    """Days arrive newest first and one file at a time; logged batches are put together half-way."""
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "sessions")
+    os.makedirs(inbox)
+    staged = _split_export(spark, sf001, scratch)
+    for i, path in enumerate(reversed(staged)):
+        _publish(path, inbox, i)
+        sessions.start_live_sessions(stream_sources.event_stream(spark, inbox), root, ALL).awaitTermination()
+        if i == 1:
+            before = _rows(sessions.live_sessions_result(spark, root))
+            sessions.compact_sessions(spark, root)
+            assert _rows(sessions.live_sessions_result(spark, root)) == before
+    found = sessions.live_sessions_result(spark, root)
+    assert found.columns[-1] == "closed"
+    _, expected = duckdb_rows(sf001, catalog.sql_statements()["live_sessions"])
+    assert _rows(found) == normalized(expected)
+    sessions.start_live_sessions(stream_sources.event_stream(spark, inbox), root, ALL).awaitTermination()
+    assert _rows(sessions.live_sessions_result(spark, root)) == normalized(expected)
