@@ -35,7 +35,9 @@ BLOCK_WORDS = 1_500_000
 #: Up to so many languages, each task gets all their totals.
 BROADCAST_LANGS = 100_000
 #: Share of the documents in the sample, and how frequent a phrase must be there, of what would be expected.
-SAMPLE, SLACK = 0.05, 0.4
+SAMPLE, SLACK = 0.05, 0.8
+#: Words of the longest phrases that the sample proposes; longer ones are rare and left to the expansion pass.
+PROPOSED_WORDS = 3
 
 #: Bytes that end a piece of text become a full stop, a tab becomes a space, A to Z are lowered.
 _SIGNS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"." * 9 + b" abcdefghijklmnopqrstuvwxyz")
@@ -176,7 +178,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5, sa
     def frequent(counts: DataFrame) -> DataFrame:
         return stored(counts.where((F.col("n") >= min_count) | (F.col("phrase") == "")).select("lang", "phrase", words, "n"), "phrases")
 
-    proposals = _counted(texts.sample(sample, seed), longest - 1, None).where((F.col("n") >= least) & (F.col("phrase") != ""))
+    proposals = _counted(texts.sample(sample, seed), min(PROPOSED_WORDS, longest - 1), None).where((F.col("n") >= least) & (F.col("phrase") != ""))
     proposed = _with_phrases(np.zeros(BITS // 64, np.uint64), proposals)
     found = frequent(_counted(texts, longest, proposed))
     grown = _with_phrases(proposed, found.where(F.col("words").between(1, longest - 1)))
