@@ -37,7 +37,7 @@ BROADCAST_LANGS = 100_000
 #: Share of the documents in the sample, and how frequent a phrase must be there, of what would be expected.
 SAMPLE, SLACK = 0.05, 0.8
 #: Words of the longest phrases that the sample proposes; longer ones are rare and left to the expansion pass.
-PROPOSED_WORDS = 2
+PROPOSED_WORDS = 3
 
 #: Bytes that end a piece of text become a full stop, a tab becomes a space, A to Z are lowered.
 _SIGNS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"." * 9 + b" abcdefghijklmnopqrstuvwxyz")
