@@ -17,13 +17,16 @@ from storylens.operators import (
     attribution,
     audiences,
     audits,
+    communities,
     credit_models,
     forecast,
     graph,
     headlines,
     history,
+    identities,
     readers,
     readiness,
+    recommendations,
     sessions,
     stories,
     subscribing,
@@ -33,8 +36,9 @@ from storylens.operators import (
 from storylens.operators import paths as paths_ops
 from storylens.operators import events as events_ops
 from storylens.operators.events import day_window
+from storylens.plans.erasure import erase_readers
 from storylens.sources import export_load, tables
-from storylens.sources.checkpoints import ensure_checkpoint_dir
+from storylens.sources.checkpoints import ensure_checkpoint_dir, shared_folder, stored
 from storylens.streaming import paths as stream_paths
 from storylens.streaming import sessions as stream_sessions
 from storylens.streaming import sources as stream_sources
@@ -741,3 +745,36 @@ def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def reading_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Orders in which buyers discover sections before they subscribe."""
     return subscribing.reading_patterns(tables.web_events(spark, folder))
+
+
+# ---------------------------------------------------------------- readers and stories
+
+
+def reader_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each browser, by shared subscriber accounts."""
+    return identities.reader_identities(tables.web_events(spark, folder))
+
+
+def reader_erasure(spark: SparkSession, folder: str, readers: DataFrame | None = None, target: str | None = None) -> DataFrame:
+    """What erasing readers takes from each table; by default, readers who stayed away for 60 days.
+
+    The tables without them are written to ``target``, by default a new folder.
+    """
+    return erase_readers(spark, folder, target or shared_folder(spark, "erased"), readers)
+
+
+def story_communities(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Groups of stories that readers open one after another."""
+    moves = stored(story_next_article(spark, folder, run_date), "story-moves")
+    groups = communities.communities(moves.select("from_article", "to_article", "transitions"))
+    return groups.withColumnRenamed("node", "article_id")
+
+
+def story_recommendations(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Ten unread stories for every reader of the last 30 days."""
+    return recommendations.story_recommendations(tables.web_events(spark, folder), _report_date(spark, folder, run_date))
+
+
+def recommendation_quality(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
+    """Held-out share of readers that recommendations hit, beside the most-read stories."""
+    return recommendations.recommendation_quality(tables.web_events(spark, folder), _report_date(spark, folder, run_date))

@@ -1,6 +1,6 @@
-"""PageRank over the story-to-story reading graph.
+"""Graphs given as tables of links: PageRank and connected components.
 
-Power iteration on DataFrames.  Transition probabilities are computed and
+PageRank is a power iteration on DataFrames.  Transition probabilities are computed and
 partitioned by source once; every iteration joins the rank vector to them,
 sums contributions per target and adds the teleport and dangling mass.
 Each iteration writes the new rank vector (one row per node) with
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylens.sources.checkpoints import ensure_checkpoint_dir
+from storylens.sources.checkpoints import ensure_checkpoint_dir, stored
 
 
 def pagerank(
@@ -69,3 +69,42 @@ def pagerank(
         if stats["change"] < tol:
             return ranks.select("node", "rank")
     raise RuntimeError(f"ranks did not settle in {max_iter} iterations")
+
+
+def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected to.
+
+    ``links`` has two columns of one comparable type; nodes without a link to
+    another node don't appear, and links with a null end are ignored.  Each
+    round hangs every node's larger neighbours, then its smaller ones, on the
+    smallest node next to it, until every component is a star.  The links stay
+    in Spark; the driver sees their number and checksum only.
+    """
+    a, b = links.columns
+    tree = stored(
+        links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("high") > F.col("low")))
+        .distinct(),
+        "links",
+    )
+    before = None
+    for _ in range(max_rounds):
+        now = tree.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if now == before or not now[0]:
+            return tree.select(F.col("high").alias("node"), F.col("low").alias("root")).union(
+                tree.select("low", "low").distinct()
+            )
+        before = now
+        both = tree.select(F.col("high").alias("at"), F.col("low").alias("near")).union(tree.select("low", "high"))
+        nearest = both.groupBy("at").agg(F.least(F.min("near"), F.first("at")).alias("least"))
+        large = both.join(nearest, "at").where("near > at").select(F.col("near").alias("high"), F.col("least").alias("low")).distinct()
+        least = large.groupBy("high").agg(F.min("low").alias("least"))
+        small = (
+            large.join(least, "high")
+            .select(F.explode(F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("x"))
+            .select("x.high", "x.low")
+            .where("high > low")
+            .distinct()
+        )
+        tree = stored(small, "links")
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -21,6 +21,8 @@ KEYS = {
     "story_traffic_forecast": ["article_id", "forecast_date"],
     "enrichment_coverage": ["purchase_date"],
     "story_reports_daily": ["report", "article_id"],
+    "story_communities": ["article_id"],
+    "story_recommendations": ["user_pseudo_id", "rank"],
 }
 
 
