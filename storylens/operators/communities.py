@@ -1,8 +1,8 @@
 """Groups of stories that readers read together, by modularity.
 
 Parallel Louvain method.  In each sweep every story looks for the neighbouring
-group it fits best, first one half of the stories, then the other, so that two
-neighbours don't trade places for ever.  Once sweeps stop helping, groups become the
+group it fits best, first one half of the stories, then the other.  Each sweep draws
+new halves, so that neighbours don't trade places for ever.  Once sweeps stop helping, groups become the
 nodes of a smaller graph, and the search goes on there.  All sums are sums of
 integers, so the same links always give the same groups.
 """
@@ -16,14 +16,12 @@ from storylens.operators.graph import connected_components
 from storylens.sources.checkpoints import stored
 
 #: A sweep or level counts as a gain if modularity rises by this much.
-LEAST_GAIN = 1e-4
-#: Sweeps without a gain before a level ends.
-PATIENCE = 2
+LEAST_GAIN = 1e-3
 
 
-def _half_sweep(links: DataFrame, nodes: DataFrame, weight: int, half: int) -> DataFrame:
-    """``nodes(node, strength, grp)`` after one half of them chose their best groups."""
-    turn = F.pmod(F.xxhash64("node"), F.lit(2)) == half
+def _half_sweep(links: DataFrame, nodes: DataFrame, weight: int, sweep: int, half: int) -> DataFrame:
+    """``nodes(node, strength, grp)`` after one of the sweep's halves chose its best groups."""
+    turn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2)) == half
     totals = nodes.groupBy("grp").agg(F.sum("strength").alias("total"))
     near = links.where("src <> dst").join(nodes.select(F.col("node").alias("dst"), "grp"), "dst").groupBy(F.col("src").alias("node"), "grp").agg(F.sum("w").alias("w"))
     moving = nodes.where(turn)
@@ -57,14 +55,15 @@ def communities(pairs: DataFrame) -> DataFrame:
     both = both.union(both.select("dst", "src", "w")).groupBy("src", "dst").agg(F.sum("w").alias("w"))
     original = links = stored(both, "story-links")
     weight = links.agg(F.sum("w")).first()[0] or 1
-    member, reached = None, -1.0
+    member, reached, sweep = None, -1.0, 0
     while True:
         nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("strength")).withColumn("grp", F.col("node"))
-        best, start, idle = None, reached, 0
-        while idle < PATIENCE:
-            nodes = stored(_half_sweep(links, _half_sweep(links, nodes, weight, 0), weight, 1), "story-groups")
+        best, start, gaining = None, reached, True
+        while gaining:
+            sweep += 1
+            nodes = stored(_half_sweep(links, _half_sweep(links, nodes, weight, sweep, 0), weight, sweep, 1), "story-groups")
             now = modularity(links, nodes, weight)
-            idle = 0 if now > reached + LEAST_GAIN else idle + 1
+            gaining = now > reached + LEAST_GAIN
             if now > reached:
                 best, reached = nodes, now
         if best is None:

@@ -99,6 +99,26 @@ def test_groups_find_planted_communities(spark):
     assert all(r["size"] == sizes[r["community"]] and min(n for n, c in found.items() if c == r["community"]) == r["community"] for r in rows)
 
 
+def _merged_greedily(links):
+    """Groups from merging, again and again, the two whose union raises modularity most."""
+    group = {x: x for a, b, _ in links for x in (a, b)}
+    best = _modularity(links, group)
+    while True:
+        tries = {(group[a], group[b]) for a, b, _ in links if group[a] != group[b]}
+        options = [{n: (x if g == y else g) for n, g in group.items()} for x, y in tries]
+        value, _, group_ = max(((_modularity(links, o), i, o) for i, o in enumerate(options)), default=(best, 0, group))
+        if value <= best:
+            return best
+        best, group = value, group_
+
+
+def test_groups_without_clear_communities_are_as_good_as_greedy_merging(spark):
+    rng = random.Random(11)
+    links = list({(a, b): (a, b, rng.randrange(1, 3)) for a, b in ((rng.randrange(90), rng.randrange(90)) for _ in range(180)) if a < b}.values())
+    rows = communities.communities(spark.createDataFrame(links, "a bigint, b bigint, w bigint")).collect()
+    assert _modularity(links, {r["node"]: r["community"] for r in rows}) >= 0.95 * _merged_greedily(links)
+
+
 def test_no_links_give_no_groups(spark):
     assert communities.communities(spark.createDataFrame([], "a bigint, b bigint, w bigint")).collect() == []
 
