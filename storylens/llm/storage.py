@@ -2,28 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylens.sources.checkpoints import ensure_checkpoint_dir
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """The path of a new folder for one run's intermediate files."""
-    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df``, written once and read back.
+from storylens.sources.checkpoints import shared_folder, stored
 
-    Later steps start from the files, so a lost executor costs no recomputation
-    of what came before and several steps can share one result.
-    """
-    path = shared_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["keyed", "read_table", "shared_folder", "stored", "unused_name"]
 
 
 def keyed(df: DataFrame, row: str) -> DataFrame:
