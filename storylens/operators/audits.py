@@ -83,10 +83,21 @@ def nonproduction_traffic(events: DataFrame, markers=NONPRODUCTION_MARKERS) -> D
     )
 
 
+def row_digest(rows: DataFrame) -> F.Column:
+    """SHA-256 of a whole row of texts, whole numbers and dates: nested values,
+    their order and nulls count."""
+    text = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(text, 256))
+
+
 def duplicate_event_audit(events: DataFrame) -> DataFrame:
     """Per export day: rows, distinct rows (every column, nested values
-    included) and the rows repeating an earlier one."""
-    copies = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
+    included) and the rows repeating an earlier one.
+
+    Rows are told apart by their digests, so that a task holds 32 bytes of each
+    distinct row instead of all its parameters.
+    """
+    copies = events.groupBy("event_day", row_digest(events).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     return copies.groupBy("event_day").agg(
         F.sum("n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     ).withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
