@@ -141,6 +141,12 @@ def test_recommendations_are_the_best_unread_stories(spark):
         assert found[user] == [a for a in ranked[len(user) % 2] if (user, a) not in reads][:10]
 
 
+def test_readers_and_stories_are_not_broadcast(spark, sf0001, capsys):
+    catalog.recommendation_quality(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_recommendations_hit_at_least_as_often_as_the_most_read(spark, sf001):
     share = {r["method"]: r["hit_share"] for r in catalog.recommendation_quality(spark, sf001).collect()}
     assert share["segments"] >= 0.9 * share["most_read"] > 0
