@@ -4,7 +4,7 @@ Every source has a weight that moves linearly from the start of training to its
 end.  The integral of the weight is the source's share of all words; the
 integral up to a moment is the share of its words due by then.  Turning that
 around gives each document the moment it is due, and sorting by moment gives the
-training order.
+training order, in which each document is then found as often as it is taken.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storylens.llm.storage import stored, unused_name
+from storylens.llm.storage import keyed, stored, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source that one task sorts.
@@ -56,15 +56,34 @@ def source_targets(sources: DataFrame, max_repeats: float) -> DataFrame:
         level = (total - closed) / open_weight
 
 
+def sorted_by_moment(plan: DataFrame) -> DataFrame:
+    """``plan`` with each document's ``taken`` words and ``places`` in the training order.
+
+    All repeats of all documents are sorted by their ``positions``; both columns are
+    read off the sorted rows.  Documents that aren't taken come after the others.
+    """
+    rows = keyed(plan, "row")
+    repeats = rows.select("row", F.struct(*plan.columns).alias("doc"), F.explode_outer("positions").alias("position"))
+    order = numbered(repeats, F.col("position").asc_nulls_last(), F.col("doc.doc_id"), F.col("row"))
+    due = F.col("position").isNotNull()
+    found = order.groupBy("row").agg(
+        F.first("doc").alias("doc"),
+        F.sum(F.when(due, F.col("doc.size")).otherwise(0)).alias("taken"),
+        F.sort_array(F.collect_list(F.when(due, F.col("number")))).alias("places"),
+    )
+    return found.select("doc.*", "taken", "places")
+
+
 def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 0, row: str = "doc_id") -> DataFrame:
     """How often and when each document is trained on, one row for each of ``docs``.
 
     ``docs`` has ``doc_id``, ``source``, ``text``; ``weights`` has one row a
     ``source`` (null allowed) with ``start_weight`` and ``end_weight`` above 0.
     Returned: ``doc_id``, ``source``, ``size`` in words, ``source_size``,
-    ``target``, ``taken`` (size times repeats) and ``positions``, one moment
-    between 0 and 1 for each repeat.  Where ids are missing or repeated, ``row``
-    names a column of ``docs`` that tells rows apart; it is returned as ``doc_id``.
+    ``target``, ``taken`` (size times repeats), ``positions``, one moment between 0
+    and 1 for each repeat, and ``places``, where the repeats stand in the training
+    order, from 0.  Where ids are missing or repeated, ``row`` names a column of
+    ``docs`` that tells rows apart; it is returned as ``doc_id``.
 
     A source is read through in an order drawn by ``seed``: whole passes first,
     then the part of a pass that its target still needs.  Of the others, those
@@ -132,7 +151,8 @@ def mix(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, seed: int = 0
 
     plan = plan.withColumn("positions", F.when(F.col("target") > 0, F.transform(due, moment)).otherwise(F.array().cast("array<double>")))
     source = F.when(F.col("key") != "", F.substring("key", 2, 2**31 - 1)).alias("source")
-    return plan.select("doc_id", source, "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions")
+    mixed = sorted_by_moment(plan.select("doc_id", source, "size", "source_size", "target", "positions"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken", "positions", "places")
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame, row: str = "doc_id") -> DataFrame:

@@ -69,7 +69,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, and when."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     plan = mixing.mix(docs, cycled_weights(docs))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "positions", "places")
 
 
 def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:

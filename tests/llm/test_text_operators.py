@@ -160,6 +160,18 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs, table).toPandas().sort_values("doc_id").taken.tolist() == plan.sort_values("doc_id").taken.tolist()
 
 
+def test_mix_is_sorted_by_moment(spark):
+    rng = random.Random(6)
+    rows = [(i, rng.choice(["a", "b", None]), "w " * rng.randint(0, 40)) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    table = spark.createDataFrame([("a", 6.0, 4.0), ("b", 2.0, 2.0), (None, 0.5, 1.5)], "source string, start_weight double, end_weight double")
+    plan = mixing.mix(docs, table).collect()
+    order = sorted((place, moment, r.doc_id) for r in plan for place, moment in zip(r.places, r.positions, strict=True))
+    assert [place for place, _, _ in order] == list(range(len(order)))
+    assert [x[1:] for x in order] == sorted(x[1:] for x in order)
+    assert all(r.taken == len(r.places) * r.size for r in plan) and len(plan) == len(rows)
+
+
 def test_short_documents_fill_the_place_of_a_long_one(spark):
     rows = [(i, "a", "w " * 100) for i in range(300)] + [(300, "a", "w " * 20_000)] + [(1000 + i, "b", "w " * 100) for i in range(500)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
